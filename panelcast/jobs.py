@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from . import config
-from .operators import analyses, entities, growth, lookups, panel as panel_ops, search, serving
+from .operators import analyses, entities, growth, loads, lookups, panel as panel_ops, quality, search, serving
+from .sources import responses as R
+from .sources.tables import scratch_dir, write_table
 from .plans.models import Models
 from .sources.tables import Tables
 
@@ -245,3 +247,160 @@ def lookup_leaderboard(spark, tables_dir, pattern: str = DENYLIST):
 
 def lookup_genres(spark, tables_dir):
     return lookups.lookup_genres(_requests(spark, tables_dir), models(spark, tables_dir).genre_overview)
+
+
+# --- landed responses and loads -----------------------------------------------------
+def classify_responses(spark, tables_dir):
+    return R.classify_responses(Tables(spark, tables_dir).api_responses)
+
+
+def resolve_fetch_outcomes(spark, tables_dir):
+    return R.resolve_fetch_outcomes(Tables(spark, tables_dir).api_responses)
+
+
+def decode_tag_vocabulary(spark, tables_dir):
+    return R.decode_tag_vocabulary(Tables(spark, tables_dir).api_responses)
+
+
+def decode_chart_pages(spark, tables_dir):
+    return R.decode_chart_pages(Tables(spark, tables_dir).api_responses)
+
+
+def decode_genre_members(spark, tables_dir):
+    return R.decode_genre_members(Tables(spark, tables_dir).api_responses)
+
+
+def decode_similar_edges(spark, tables_dir):
+    return R.decode_similar_edges(Tables(spark, tables_dir).api_responses)
+
+
+def upsert_artists_from_mentions(spark, tables_dir, out_dir: str | None = None):
+    """Resolve every mentioned name to an id; the updated artists table and the rejected
+    mentions are written under ``out_dir`` (a new folder in the checkpoint folder by default)."""
+    t = Tables(spark, tables_dir)
+    artists, id_map, rejects = loads.upsert_artists(t.artists, loads.mentions_from_responses(t.api_responses))
+    out = out_dir or scratch_dir(spark, "artists-upsert")
+    write_table(artists, f"{out}/artists", ["id"])
+    write_table(rejects, f"{out}/rejects")
+    return id_map
+
+
+def tracked_population(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return loads.tracked_population(t.artists, t.weekly_charts, t.genre_artists, t.country_artists,
+                                    t.artist_snapshots)
+
+
+def snapshot_worklist(spark, tables_dir, snapshot_date: dt.date = RUN_DATE, limit: int | None = None):
+    t = Tables(spark, tables_dir)
+    return loads.snapshot_worklist(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
+                                   t.country_artists, snapshot_date, limit)
+
+
+def similarity_worklist(spark, tables_dir, limit: int | None = None):
+    t = Tables(spark, tables_dir)
+    return loads.similarity_worklist(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
+                                     t.country_artists, t.artist_similarities, limit)
+
+
+def weekly_snapshot_load(spark, tables_dir, run_date: dt.date = RUN_DATE, state_dir: str | None = None):
+    """One weekly load: outcomes per artist; appended snapshot rows and dead flags are
+    written to ``state_dir`` (see ``panelcast.plans.ingest``)."""
+    from .plans.ingest import run_weekly_load
+    t = Tables(spark, tables_dir)
+    return run_weekly_load(spark, t, run_date, state_dir or scratch_dir(spark, "weekly-load"))
+
+
+def seed_chart_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
+    t = Tables(spark, tables_dir)
+    rows, _ = loads.seed_chart_artists(t.api_responses, t.artists, t.weekly_charts, run_date)
+    return rows
+
+
+def seed_genre_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
+    t = Tables(spark, tables_dir)
+    rows, _, _ = loads.seed_genre_artists(t.api_responses, t.artists, t.genres, t.genre_artists, run_date)
+    return rows
+
+
+def seed_country_artists(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    rows, _ = loads.seed_country_artists(t.api_responses, t.artists, t.countries, t.country_artists)
+    return rows
+
+
+def seed_similar_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
+    t = Tables(spark, tables_dir)
+    rows, _ = loads.seed_similar_artists(t.api_responses, t.artists, t.artist_similarities, run_date)
+    return rows
+
+
+def dedupe_artists(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return loads.dedupe_artists(t.artists, t.artist_snapshots, t.artist_similarities, t.weekly_charts,
+                                t.genre_artists, t.country_artists)["dupes"]
+
+
+def prune_orphan_artists(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return loads.prune_orphan_artists(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
+                                      t.country_artists, t.artist_similarities)["orphans"]
+
+
+# --- data quality ----------------------------------------------------------------------
+def _base_tables(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return {name: getattr(t, name) for name in ("artists", "artist_snapshots", "weekly_charts",
+                                                "artist_similarities", "genres", "genre_artists",
+                                                "countries", "country_artists")}
+
+
+def check_not_null(spark, tables_dir):
+    return quality.check_not_null(_base_tables(spark, tables_dir))
+
+
+def check_unique_keys(spark, tables_dir):
+    return quality.check_unique_keys(_base_tables(spark, tables_dir))
+
+
+def check_accepted_values(spark, tables_dir, pattern: str = DENYLIST):
+    m = models(spark, tables_dir, pattern)
+    bands = config.BAND_LABELS
+    return quality.check_accepted_values([
+        ("artist_profile.size_band", m.artist_profile, "size_band", bands),
+        ("leaderboards.slice_key", m.leaderboards, "slice_key", ("all",) + bands),
+        ("cohort_membership.cohort_type", m.cohort_membership, "cohort_type", config.COHORT_TYPES),
+        ("leaderboards.slice_type", m.leaderboards, "slice_type", config.LEADERBOARD_METRICS),
+    ])
+
+
+def check_relationships(spark, tables_dir):
+    t = _base_tables(spark, tables_dir)
+    a = t["artists"]
+    return quality.check_relationships([
+        ("artist_snapshots.artist_id", t["artist_snapshots"], "artist_id", a, "id"),
+        ("weekly_charts.artist_id", t["weekly_charts"], "artist_id", a, "id"),
+        ("artist_similarities.artist_id", t["artist_similarities"], "artist_id", a, "id"),
+        ("artist_similarities.similar_artist_id", t["artist_similarities"], "similar_artist_id", a, "id"),
+        ("genre_artists.artist_id", t["genre_artists"], "artist_id", a, "id"),
+        ("country_artists.artist_id", t["country_artists"], "artist_id", a, "id"),
+        ("genre_artists.genre_id", t["genre_artists"], "genre_id", t["genres"], "id"),
+        ("country_artists.country_id", t["country_artists"], "country_id", t["countries"], "id"),
+    ])
+
+
+def check_grain(spark, tables_dir):
+    m = models(spark, tables_dir)
+    return quality.check_grain([
+        ("indexed_timeseries", m.indexed_timeseries, ["artist_id", "snapshot_date"]),
+        ("cohort_weekly", m.cohort_weekly, ["cohort_type", "cohort_key", "snapshot_date"]),
+    ])
+
+
+def check_single_row(spark, tables_dir, pattern: str = DENYLIST, as_of: dt.date = RUN_DATE):
+    return quality.check_single_row(models(spark, tables_dir, pattern, as_of=as_of).data_health)
+
+
+def load_diagnostics(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return quality.load_diagnostics(t.artists, t.weekly_charts, t.genres)
