@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from . import config
-from .operators import analyses, entities, growth, loads, lookups, panel as panel_ops, quality, search, serving
+from .operators import analyses, entities, growth, loads, lookups, panel as panel_ops, quality, ratelimit, search, serving
 from .sources import responses as R
-from .sources.tables import scratch_dir, write_table
+from .sources.tables import scratch_dir, stream_path, write_table
 from .plans.models import Models
 from .sources.tables import Tables
 
@@ -404,3 +404,24 @@ def check_single_row(spark, tables_dir, pattern: str = DENYLIST, as_of: dt.date
 def load_diagnostics(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return quality.load_diagnostics(t.artists, t.weekly_charts, t.genres)
+
+
+# --- request log and streams -----------------------------------------------------------
+# Salt of the client-key hash of this deployment.
+CLIENT_SALT = "panelcast"
+
+
+def request_rate_audit(spark, tables_dir, salt: str = CLIENT_SALT):
+    return ratelimit.request_rate_audit(Tables(spark, tables_dir).request_log, salt)
+
+
+def stream_request_rate(spark, tables_dir, salt: str = CLIENT_SALT, out_dir: str | None = None):
+    from .streaming.ratelimit import run_rate_stream
+    return run_rate_stream(spark, stream_path(tables_dir, "request_log"), out_dir or scratch_dir(spark, "rate"), salt)
+
+
+def stream_snapshot_ingest(spark, tables_dir, state_dir: str | None = None):
+    from .streaming.snapshots import stream_snapshot_ingest as run
+    t = Tables(spark, tables_dir)
+    return run(spark, stream_path(tables_dir, "api_responses"), t.artist_snapshots,
+               state_dir or scratch_dir(spark, "ingest"))

@@ -58,6 +58,16 @@ def table_path(base: str, table: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{table}"
 
 
+def stream_path(base: str, table: str, fmt: str = "parquet") -> str:
+    """Path for a file-stream source of ``table``: its folder of landed files, or, when the
+    table is a single file, a glob matching just that file (a file source needs a folder
+    or a glob)."""
+    path = table_path(base, table, fmt)
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def scan_table(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one base table with its declared schema (Parquet, CSV with header, or JSON lines)."""
     schema = SCHEMAS[table]
