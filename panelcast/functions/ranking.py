@@ -62,7 +62,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], partition_co
     indexed = ordered.select("*", F.spark_partition_id().alias("_pid"),
                              F.monotonically_increasing_id().alias("_pos"))
     offsets = _partition_offsets(indexed, pcols, None)
-    joined = indexed.join(broadcast_if_small(offsets), ["_pid", *pcols])
+    offsets = F.broadcast(offsets) if not pcols else broadcast_if_small(offsets)
+    joined = indexed.join(offsets, ["_pid", *pcols])
     rn = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
     return joined.withColumn(out, rn).drop("_pid", "_pos", "_first", "_before")
 
@@ -78,7 +79,8 @@ def running_total(df: DataFrame, order_col: str, partition_cols: Sequence[str],
     offsets = _partition_offsets(indexed, pcols, weight)
     w = Window.partitionBy("_pid", *pcols).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     local = indexed.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
-    joined = local.join(broadcast_if_small(offsets), ["_pid", *pcols])
+    offsets = F.broadcast(offsets) if not pcols else broadcast_if_small(offsets)
+    joined = local.join(offsets, ["_pid", *pcols])
     return joined.withColumn(out, F.col("_before") + F.col("_local")).drop(
         "_pid", "_pos", "_first", "_before", "_local")
 
@@ -89,9 +91,9 @@ def value_counts_with_rank(df: DataFrame, value_col: str, partition_cols: Sequen
     pcols = list(partition_cols)
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(*pcols, value_col).agg(F.count(F.lit(1)).alias("_count")))
-    ranked = running_total(counts, value_col, pcols, "_count", "_less")
-    totals = counts.groupBy(*pcols).agg(F.sum("_count").alias("_total")) if pcols else \
-        counts.agg(F.sum("_count").alias("_total"))
+    ranked = checkpointed(running_total(counts, value_col, pcols, "_count", "_less"))
+    totals = ranked.groupBy(*pcols).agg(F.sum("_count").alias("_total")) if pcols else \
+        ranked.agg(F.sum("_count").alias("_total"))
     if pcols:
         return ranked.join(broadcast_if_small(totals), pcols)
     return ranked.crossJoin(F.broadcast(totals))
@@ -103,6 +105,7 @@ def percent_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] =
     rows with a strictly smaller value, ties sharing, 0 for a lone row; rounded half away
     from zero.  Rows with a null value get null."""
     pcols = list(partition_cols)
+    df = checkpointed(df)  # read twice: for the counts and for the join back
     ranks = value_counts_with_rank(df, value_col, pcols)
     pr = F.when(F.col("_total") <= 1, F.lit(0.0)).otherwise(
         round_ratio(F.col("_less"), F.col("_total") - 1, places, scale=1).cast("double"))

@@ -425,3 +425,25 @@ def stream_snapshot_ingest(spark, tables_dir, state_dir: str | None = None):
     t = Tables(spark, tables_dir)
     return run(spark, stream_path(tables_dir, "api_responses"), t.artist_snapshots,
                state_dir or scratch_dir(spark, "ingest"))
+
+
+# --- whole builds -------------------------------------------------------------------------
+def model_rebuild(spark, tables_dir, pattern: str = DENYLIST, out_dir: str | None = None):
+    from .plans.rebuild import model_rebuild as run
+    return run(spark, Tables(spark, tables_dir), pattern, out_dir or scratch_dir(spark, "rebuild"), as_of=RUN_DATE)
+
+
+def stats_report(spark, tables_dir, pattern: str = DENYLIST):
+    from .plans.rebuild import stats_report as build
+    return build(models(spark, tables_dir, pattern))
+
+
+def weekly_refresh(spark, tables_dir, pattern: str = DENYLIST, run_date: dt.date = RUN_DATE,
+                   state_dir: str | None = None):
+    from .plans.rebuild import weekly_refresh as run
+    return run(spark, Tables(spark, tables_dir), pattern, run_date, state_dir or scratch_dir(spark, "refresh"))
+
+
+def artist_page_bundle(spark, tables_dir, pattern: str = DENYLIST):
+    from .plans.rebuild import artist_page_bundle as build
+    return build(_requests(spark, tables_dir), models(spark, tables_dir, pattern))

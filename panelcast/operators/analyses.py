@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 
 from .. import config
 from ..functions.numeric import exact_mean, exact_ratio, round_half_up
-from ..functions.ranking import exact_quantiles, global_row_number, ntile_from_row_number
+from ..functions.ranking import checkpointed, exact_quantiles, global_row_number, ntile_from_row_number
 from ..functions.text import matches_denylist, require_pattern
 
 
@@ -53,7 +53,7 @@ def growth_by_quintile(panel: DataFrame, series_start: dt.date = config.SERIES_S
         F.max_by("listeners", "snapshot_date").alias("end"),
         F.count(F.lit(1)).alias("weeks"))
     per = per.where((F.col("start") > 0) & (F.col("weeks") >= min_weeks))
-    per = per.withColumn("growth", exact_ratio(F.col("end") - F.col("start"), "start", 100))
+    per = checkpointed(per.withColumn("growth", exact_ratio(F.col("end") - F.col("start"), "start", 100)))
     numbered = global_row_number(per, ["start", "artist_id"], (), "_rn")
     total = per.agg(F.count(F.lit(1)).alias("_n"))
     tiled = numbered.crossJoin(F.broadcast(total)).withColumn(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import exact_mean, pct_change, round_half_up, round_ratio
-from ..functions.ranking import exact_quantiles, percent_rank
+from ..functions.ranking import checkpointed, exact_quantiles, percent_rank
 from .panel import artist_window
 
 
@@ -69,6 +69,7 @@ def artist_profile(base: DataFrame, series: DataFrame, chart: DataFrame, genres_
             .join(genres_ranked, "artist_id", "left")
             .join(series_growth(series), "artist_id", "left")
             .withColumn("genres", F.coalesce("genres", F.array().cast("array<string>"))))
+    core = checkpointed(core)  # read by both peer ranks and the final join
     ranks = peer_percent_ranks(core)
     return core.join(ranks, "artist_id", "left").select(*PROFILE_COLUMNS)
 
@@ -140,7 +141,7 @@ def cohort_weekly(membership: DataFrame, series: DataFrame, min_size: int = conf
                         "artist_id")
     counts = j.groupBy(*keys).agg(F.count_distinct("artist_id").alias("artist_count")).where(
         F.col("artist_count") >= min_size)
-    j = j.join(counts.select(*keys), keys, "left_semi")
+    j = checkpointed(j.join(counts.select(*keys), keys, "left_semi"))
     idx = exact_quantiles(j.withColumn("_v", F.col("listeners_indexed").cast("decimal(38,2)")), "_v", keys,
                           [0.25, 0.5, 0.75], ["_p25", "_p50", "_p75"])
     chg = exact_quantiles(j.withColumn("_v", F.col("listener_pct_change").cast("decimal(38,2)")), "_v", keys,
