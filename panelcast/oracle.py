@@ -8,7 +8,7 @@ from importlib import resources
 
 def oracle_queries() -> dict[str, str]:
     out = {}
-    for f in resources.files("panelcast.sql").iterdir():
+    for f in resources.files("panelcast.operators").iterdir():
         if f.name.endswith(".sql"):
             out[f.name[:-4]] = f.read_text()
     return out
