@@ -100,23 +100,25 @@ def upsert_artists(artists: DataFrame, mentions: DataFrame) -> tuple[DataFrame,
     """
     m = mentions.withColumn("name_key", identity_key("name")).where(F.length("name_key") > 0)
     order = F.struct("seq", "position")
+    a = artists.withColumn("name_key", identity_key("name"))
+    owned = a.where(F.col("mbid").isNotNull()).groupBy(F.col("mbid").alias("mbid")).agg(
+        F.min("name_key").alias("_owner"))
+    m = m.join(owned, "mbid", "left")
+    # A mention can give its key an mbid only if no other identity already holds it.
+    eligible = F.when(F.col("mbid").isNotNull() & (F.col("_owner").isNull() | (F.col("_owner") == F.col("name_key"))),
+                      order)
     keys = m.groupBy("name_key").agg(
         F.min(order).alias("_first"),
         F.min_by("name", order).alias("_name"),
-        F.min_by(F.struct(F.col("mbid"), order.alias("_o")), F.when(F.col("mbid").isNotNull(), order)).alias("_mb"))
-    a = artists.withColumn("name_key", identity_key("name"))
+        F.min_by(F.struct(F.col("mbid"), order.alias("_o")), eligible).alias("_mb"))
     existing = a.groupBy("name_key").agg(F.min("id").alias("_eid"))
-    owned = a.where(F.col("mbid").isNotNull()).select(F.col("mbid").alias("_mbid"), F.col("name_key").alias("_owner"))
     k = keys.join(existing, "name_key", "left").select(
         "name_key", "_first", "_name", "_eid", F.col("_mb.mbid").alias("_cand"), F.col("_mb._o").alias("_cand_at"))
     # The current mbid of existing keys (lowest id row of the key).
     cur = a.join(existing, "name_key").where(F.col("id") == F.col("_eid")).select("name_key", F.col("mbid").alias("_cur"))
     k = k.join(cur, "name_key", "left")
-    # A candidate mbid is taken when the key lacks one and nobody else owns it; among keys
-    # claiming the same free mbid, the earliest claim wins.
-    claim = k.where(F.col("_cur").isNull() & F.col("_cand").isNotNull()).join(
-        owned.withColumnRenamed("_mbid", "_cand"), "_cand", "left").where(
-        F.col("_owner").isNull() | (F.col("_owner") == F.col("name_key")))
+    # Among keys claiming the same free mbid, the earliest claim wins.
+    claim = k.where(F.col("_cur").isNull() & F.col("_cand").isNotNull())
     w = Window.partitionBy("_cand").orderBy("_cand_at", "name_key")
     granted = claim.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
         "name_key", F.col("_cand").alias("_granted"))
@@ -137,10 +139,11 @@ def upsert_artists(artists: DataFrame, mentions: DataFrame) -> tuple[DataFrame,
         F.col("_eid").alias("id"), F.col("_granted").alias("_fill"))
     updated = artists.join(fills, "id", "left").withColumn("mbid", F.coalesce("mbid", "_fill")).drop("_fill")
     new_artists = updated.select(*artists.columns).unionByName(new_rows.select(*artists.columns))
-    final_mbid = id_map.select("name_key", F.col("mbid").alias("_final"))
-    rejects = (m.where(F.col("mbid").isNotNull()).join(final_mbid, "name_key")
-               .where(~F.col("mbid").eqNullSafe(F.col("_final")))
-               .select("seq", "position", "name", "mbid", "name_key"))
+    holders = owned.select("mbid", "_owner").unionByName(
+        granted.select(F.col("_granted").alias("mbid"), F.col("name_key").alias("_owner")))
+    rejects = (m.drop("_owner").where(F.col("mbid").isNotNull()).join(holders, "mbid")
+               .where(F.col("_owner") != F.col("name_key"))
+               .select("seq", "position", "name", "mbid", "name_key").distinct())
     return new_artists, id_map, rejects
 
 
