@@ -131,7 +131,11 @@ class _Overlay(Tables):
 def artist_page_bundle(requests: DataFrame, m: Models) -> DataFrame:
     """For each profile request's slug, everything the artist page needs in one row:
     profile, series, neighbours and both comparisons."""
+    from ..functions.ranking import checkpointed
     from ..operators import lookups
+    # The five answers read the same serving tables; materialize them once.
+    for name in ("artist_profile", "indexed_timeseries", "top_neighbors", "cohort_weekly"):
+        m.__dict__[name] = checkpointed(getattr(m, name))
     slugs = requests.where(F.col("endpoint") == "profile").select("request_id", "slug")
     fan = slugs.select("request_id", "slug", F.explode(F.array(*[F.struct(F.lit(e).alias("endpoint"), F.lit(v).alias("vs"))
                        for e, v in (("profile", None), ("timeseries", None), ("similar", None),
