@@ -5,13 +5,14 @@ holding most artists) moves all of its rows into one task.  These helpers instea
 
 * range-sort the rows over the whole cluster (Spark samples the sort key, so even a
   hot leading key is split across partitions when the full key is unique),
-* count rows per sorted partition (a table with one row per partition and group),
-* add each partition's running offset back with a broadcast join.
+* record each row's sorted partition and position in that same stage, and write the
+  result once as a table in the session's shared checkpoint folder (so every later
+  pass sees the same numbering, even if an executor is lost),
+* count rows per sorted partition (a table with one row per partition and group) and
+  add each partition's running offset back with a join.
 
 Ties are first collapsed to one row per distinct value with its count (a map-side
 combined aggregate), so a value shared by a third of all rows costs one row.
-The sorted input is written with ``checkpoint()`` to the session's shared checkpoint
-folder, so both passes see the same partition layout even if an executor is lost.
 """
 
 from __future__ import annotations
@@ -21,27 +22,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.tables import ensure_checkpoint_dir
+from ..sources.tables import ensure_checkpoint_dir, scratch_dir
 from .numeric import round_ratio
 
-# Largest small side (rows) that is broadcast; larger sides use a shuffle join.
+# Largest side (rows) that ``broadcast_if_small`` broadcasts after counting it.
 BROADCAST_ROWS = 2_000_000
 _FRAC_SCALE = 10_000
+_POS_BITS = (1 << 33) - 1
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` once and cut its lineage: written as a Parquet table in the
+    session's shared checkpoint folder and read back."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` when its row count is at most ``limit``; otherwise leave the
-    choice to the planner (sort-merge join, with adaptive skew splitting)."""
+    choice to the planner (sort-merge join, with adaptive skew splitting).  Used where
+    a broadcast decides the shape of the plan (a request batch against a large table)."""
     n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= limit else df
 
 
+def _sorted_index(df: DataFrame, keys: list[Column]) -> DataFrame:
+    """``df`` range-sorted by ``keys`` with ``_pid`` (sorted partition) and ``_pos`` (position
+    within it), computed in the sorting stage and materialised."""
+    ordered = df.orderBy(*keys)
+    indexed = ordered.select("*", F.spark_partition_id().alias("_pid"),
+                             F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_BITS)).alias("_pos"))
+    return checkpointed(indexed)
+
+
 def _partition_offsets(indexed: DataFrame, partition_cols: Sequence[str], weight: str | None) -> DataFrame:
     """Rows (or weight) of each group in earlier sorted partitions: one row per (partition, group)."""
     agg = [F.min("_pos").alias("_first")]
@@ -49,7 +65,9 @@ def _partition_offsets(indexed: DataFrame, partition_cols: Sequence[str], weight
     per = indexed.groupBy("_pid", *partition_cols).agg(*agg)
     w = Window.partitionBy(*partition_cols).orderBy("_pid") if partition_cols else Window.orderBy("_pid")
     before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return per.select("_pid", *partition_cols, "_first", before.alias("_before"))
+    out = per.select("_pid", *partition_cols, "_first", before.alias("_before"))
+    # Without groups there is one row per sorted partition: always small.
+    return F.broadcast(out) if not partition_cols else out
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], partition_cols: Sequence[str] = (),
@@ -58,11 +76,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], partition_co
     within a partition.  Exact, with no single-task window however large a group is."""
     pcols = list(partition_cols)
     keys = [F.col(c) for c in pcols] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ordered = checkpointed(df.orderBy(*keys))
-    indexed = ordered.select("*", F.spark_partition_id().alias("_pid"),
-                             F.monotonically_increasing_id().alias("_pos"))
+    indexed = _sorted_index(df, keys)
     offsets = _partition_offsets(indexed, pcols, None)
-    offsets = F.broadcast(offsets) if not pcols else broadcast_if_small(offsets)
     joined = indexed.join(offsets, ["_pid", *pcols])
     rn = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
     return joined.withColumn(out, rn).drop("_pid", "_pos", "_first", "_before")
@@ -73,13 +88,10 @@ def running_total(df: DataFrame, order_col: str, partition_cols: Sequence[str],
     """Sum of ``weight`` over rows of the same partition with a smaller ``order_col``
     (``order_col`` unique within a partition).  Exact and balanced however large a group is."""
     pcols = list(partition_cols)
-    ordered = checkpointed(df.orderBy(*pcols, order_col))
-    indexed = ordered.select("*", F.spark_partition_id().alias("_pid"),
-                             F.monotonically_increasing_id().alias("_pos"))
+    indexed = _sorted_index(df, [F.col(c) for c in pcols] + [F.col(order_col)])
     offsets = _partition_offsets(indexed, pcols, weight)
     w = Window.partitionBy("_pid", *pcols).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     local = indexed.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
-    offsets = F.broadcast(offsets) if not pcols else broadcast_if_small(offsets)
     joined = local.join(offsets, ["_pid", *pcols])
     return joined.withColumn(out, F.col("_before") + F.col("_local")).drop(
         "_pid", "_pos", "_first", "_before", "_local")
@@ -91,12 +103,12 @@ def value_counts_with_rank(df: DataFrame, value_col: str, partition_cols: Sequen
     pcols = list(partition_cols)
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(*pcols, value_col).agg(F.count(F.lit(1)).alias("_count")))
-    ranked = checkpointed(running_total(counts, value_col, pcols, "_count", "_less"))
-    totals = ranked.groupBy(*pcols).agg(F.sum("_count").alias("_total")) if pcols else \
-        ranked.agg(F.sum("_count").alias("_total"))
+    ranked = running_total(counts, value_col, pcols, "_count", "_less")
     if pcols:
-        return ranked.join(broadcast_if_small(totals), pcols)
-    return ranked.crossJoin(F.broadcast(totals))
+        # One row per group; the planner broadcasts it when small (estimated or measured).
+        totals = ranked.groupBy(*pcols).agg(F.sum("_count").alias("_total"))
+        return ranked.join(totals, pcols)
+    return ranked.crossJoin(F.broadcast(ranked.agg(F.sum("_count").alias("_total"))))
 
 
 def percent_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] = (),
@@ -110,7 +122,7 @@ def percent_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] =
     pr = F.when(F.col("_total") <= 1, F.lit(0.0)).otherwise(
         round_ratio(F.col("_less"), F.col("_total") - 1, places, scale=1).cast("double"))
     lookup = ranks.select(*pcols, value_col, pr.alias(out))
-    return df.join(broadcast_if_small(lookup), [*pcols, value_col], "left")
+    return df.join(lookup, [*pcols, value_col], "left")
 
 
 def ntile_from_row_number(rn: Column, n: Column, tiles: int) -> Column:
@@ -159,7 +171,7 @@ def exact_quantiles(df: DataFrame, value_col: str, group_cols: Sequence[str], pr
         *gcols, "qi", "frac", "e.hi", "e.rn")
     cond = [ranks[c] == ends[c] for c in gcols] + [
         ends["rn"] > ranks["_less"], ends["rn"] <= ranks["_less"] + ranks["_count"]]
-    hit = broadcast_if_small(ends).join(ranks, cond).select(
+    hit = ends.join(ranks, cond).select(
         *[ends[c] for c in gcols], "qi", "frac", "hi", F.col(value_col).cast(value_type).alias("_v"))
     per_q = hit.groupBy(*gcols, "qi", "frac").agg(
         F.max(F.when(F.col("hi") == 0, F.col("_v"))).alias("_lo"),

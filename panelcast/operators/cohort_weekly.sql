@@ -1,0 +1,39 @@
+-- Weekly quartiles of the index and median weekly change per cohort of the fixed panel.
+-- Quantiles are taken over integer hundredths, so interpolation and rounding are exact.
+WITH panel AS (
+  SELECT artist_id, snapshot_date, arg_min(listeners, id) AS listeners
+  FROM artist_snapshots GROUP BY artist_id, snapshot_date),
+s AS (SELECT *, lag(listeners) OVER w AS prev, first_value(listeners) OVER w AS f
+      FROM panel WHERE snapshot_date >= DATE '2026-05-10'
+      WINDOW w AS (PARTITION BY artist_id ORDER BY snapshot_date)),
+ts AS (SELECT artist_id, snapshot_date,
+         CASE WHEN prev IS NULL OR prev = 0 THEN NULL
+              ELSE (sign(listeners - prev) * ((2 * abs(listeners - prev)::HUGEINT * 10000 + prev) // (2 * prev)))::BIGINT
+         END AS pct100,
+         CASE WHEN f = 0 THEN NULL ELSE ((2 * listeners::HUGEINT * 10000 + f) // (2 * f))::BIGINT END AS idx100
+       FROM s),
+fixed AS (SELECT artist_id FROM (SELECT artist_id, min(snapshot_date) AS d FROM ts GROUP BY artist_id)
+          WHERE d = (SELECT min(snapshot_date) FROM ts)),
+base AS (
+  SELECT e.artist_id,
+    CASE WHEN st >= 1000000 THEN '1M+' WHEN st >= 500000 THEN '500k-1M' WHEN st >= 250000 THEN '250k-500k'
+         WHEN st >= 100000 THEN '100k-250k' WHEN st >= 50000 THEN '50k-100k' WHEN st >= 10000 THEN '10k-50k'
+         ELSE '<10k' END AS size_band
+  FROM (SELECT artist_id, arg_min(listeners, snapshot_date) AS st FROM panel GROUP BY artist_id) e
+  JOIN artists a ON a.id = e.artist_id),
+m AS (SELECT ga.artist_id, g.genre, min(ga.rank_in_genre) AS r
+      FROM genre_artists ga JOIN genres g ON g.id = ga.genre_id GROUP BY ga.artist_id, g.genre),
+pg AS (SELECT artist_id, first(genre ORDER BY r, genre) AS primary_genre FROM m GROUP BY artist_id),
+mem AS (SELECT artist_id, 'all' AS cohort_type, 'all' AS cohort_key FROM fixed JOIN base USING (artist_id)
+        UNION ALL SELECT artist_id, 'size_band', size_band FROM fixed JOIN base USING (artist_id)
+        UNION ALL SELECT artist_id, 'genre', primary_genre FROM fixed JOIN base USING (artist_id) JOIN pg USING (artist_id)),
+g AS (SELECT cohort_type, cohort_key, snapshot_date, count(DISTINCT artist_id) AS artist_count,
+        quantile_cont(idx100, 0.25) AS p25, quantile_cont(idx100, 0.5) AS p50, quantile_cont(idx100, 0.75) AS p75,
+        quantile_cont(pct100, 0.5) AS mp
+      FROM mem JOIN ts USING (artist_id) GROUP BY cohort_type, cohort_key, snapshot_date
+      HAVING count(DISTINCT artist_id) >= 20)
+SELECT cohort_type, cohort_key, snapshot_date,
+  dense_rank() OVER (PARTITION BY cohort_type, cohort_key ORDER BY snapshot_date)::INTEGER AS week_number,
+  artist_count, round(p25, 0) / 100.0 AS p25_indexed, round(p50, 0) / 100.0 AS median_indexed,
+  round(p75, 0) / 100.0 AS p75_indexed, round(mp, 0) / 100.0 AS median_pct_change
+FROM g

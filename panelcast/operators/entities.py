@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.ranking import broadcast_if_small, percent_rank
+from ..functions.ranking import percent_rank
 from ..functions.text import matches_denylist, normalize_name, require_pattern, slug
 from .panel import series_endpoints
 
@@ -97,9 +97,9 @@ def chart_position(artists: DataFrame, charts: DataFrame) -> DataFrame:
 def genre_memberships(genre_artists: DataFrame, genres: DataFrame) -> DataFrame:
     """(artist_id, genre_id, genre, rank_in_genre), one row per artist and genre text,
     lowest rank kept; memberships of unknown genres are dropped.  The genre vocabulary is
-    bounded, so it is broadcast after a size check."""
+    small, so the planner broadcasts it."""
     g = genres.select(F.col("id").alias("genre_id"), "genre")
-    joined = genre_artists.select("genre_id", "artist_id", "rank_in_genre").join(broadcast_if_small(g), "genre_id")
+    joined = genre_artists.select("genre_id", "artist_id", "rank_in_genre").join(g, "genre_id")
     return joined.groupBy("artist_id", "genre").agg(
         F.min("rank_in_genre").alias("rank_in_genre"), F.min("genre_id").alias("genre_id"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import exact_mean, exact_ratio, pct_change, round_half_up
-from ..functions.ranking import broadcast_if_small, exact_quantiles
+from ..functions.ranking import exact_quantiles
 from .entities import chart_position, genre_memberships, size_bands, with_size_band
 from .panel import artist_window, series_endpoints
 
@@ -125,4 +125,4 @@ def similarity_network(edges: DataFrame, base: DataFrame) -> DataFrame:
 
 
 __all__ = ["listener_growth", "artist_growth_summary", "band_weekly_growth", "genre_stats", "genre_growth",
-           "similarity_network", "series_endpoints", "with_size_band", "broadcast_if_small"]
+           "similarity_network", "series_endpoints", "with_size_band"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.ranking import broadcast_if_small, global_row_number
+from ..functions.ranking import global_row_number
 from ..functions.text import identity_key
 from ..sources import responses as R
 
@@ -269,7 +269,7 @@ def seed_country_artists(responses: DataFrame, artists: DataFrame, countries: Da
                          country_artists: DataFrame):
     """(new memberships country, artist_id, rank_in_country; artists after)."""
     names = countries.select(F.col("country").alias("subject"))
-    members = _member_rows(responses, "geo.getTopArtists", broadcast_if_small(names))
+    members = _member_rows(responses, "geo.getTopArtists", names)
     new_artists, id_map, _ = upsert_artists(artists, members.select("seq", "position", "name", "mbid"))
     rows = resolve_names(id_map, members).groupBy(F.col("subject").alias("country"), "artist_id").agg(
         F.min("rank").alias("rank_in_country"))
@@ -315,7 +315,7 @@ def dedupe_artists(artists: DataFrame, snapshots: DataFrame, edges: DataFrame, c
     removed = snapshots.groupBy(F.col("artist_id").alias("loser_id")).agg(F.count(F.lit(1)).alias("snapshots_removed"))
     report = dupe_map.join(removed, "loser_id", "left").select(
         "loser_id", "survivor_id", F.coalesce("snapshots_removed", F.lit(0)).cast("bigint").alias("snapshots_removed"))
-    m = broadcast_if_small(dupe_map)
+    m = dupe_map
 
     def repoint(df: DataFrame, col: str) -> DataFrame:
         j = df.join(m.withColumnRenamed("loser_id", col), col, "left")
@@ -345,7 +345,7 @@ def prune_orphan_artists(artists: DataFrame, snapshots: DataFrame, charts: DataF
     them.  Returns the report (``orphans``: id, edges_removed) and the new tables."""
     used = _tracked_ids(charts, genre_artists, country_artists, snapshots)
     orphans = artists.select("id").join(used, "id", "left_anti")
-    o = broadcast_if_small(orphans)
+    o = orphans
     touch = edges.select("id", "artist_id", "similar_artist_id")
     src = touch.join(o.select(F.col("id").alias("artist_id"), F.col("id").alias("_o")), "artist_id")
     dst = touch.join(o.select(F.col("id").alias("similar_artist_id"), F.col("id").alias("_o")), "similar_artist_id")

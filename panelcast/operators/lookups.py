@@ -104,7 +104,7 @@ def compare_to_cohort(requests: DataFrame, profile: DataFrame, series: DataFrame
     c = cohorts.select(F.col("cohort_type").alias("_ctype"), F.col("cohort_key").alias("_ckey"), "snapshot_date",
                        F.col("artist_count").alias("cohort_count"), F.col("p25_indexed").alias("p25"),
                        F.col("median_indexed").alias("median"), F.col("p75_indexed").alias("p75"))
-    pts = ok.join(s, "artist_id").join(broadcast_if_small(c), ["_ctype", "_ckey", "snapshot_date"], "left")
+    pts = ok.join(s, "artist_id").join(c, ["_ctype", "_ckey", "snapshot_date"], "left")
     pts = pts.withColumn("band_width", F.round(F.col("p75") - F.col("p25"), 2))
     return _compare_output(j, pts)
 
