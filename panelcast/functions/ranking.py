@@ -27,6 +27,8 @@ from .numeric import round_ratio
 
 # Largest side (rows) that ``broadcast_if_small`` broadcasts after counting it.
 BROADCAST_ROWS = 2_000_000
+# A key holding more rows than this is joined by broadcast instead of by shuffle.
+HOT_KEY_ROWS = 1_000_000
 _FRAC_SCALE = 10_000
 _POS_BITS = (1 << 33) - 1
 
@@ -49,6 +51,21 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS, rows: int | N
     return F.broadcast(df) if n <= limit else df
 
 
+def join_by_hotness(big: DataFrame, lookup: DataFrame, keys: list[str], weight: str,
+                    hot_rows: int = HOT_KEY_ROWS, how: str = "left") -> DataFrame:
+    """Join ``big`` to ``lookup`` (one row per key, ``weight`` = rows of ``big`` holding the key).
+
+    Keys holding more than ``hot_rows`` rows are joined by broadcast, so a key held by a
+    third of all rows never lands in one task; there are fewer than total / ``hot_rows``
+    of them, which bounds the broadcast.  All other keys go through an ordinary join."""
+    hot = F.broadcast(lookup.where(F.col(weight) > hot_rows).drop(weight))
+    cold = lookup.where(F.col(weight) <= hot_rows).drop(weight)
+    hot_keys = F.broadcast(lookup.where(F.col(weight) > hot_rows).select(*keys))
+    part_hot = big.join(hot, keys, "inner")
+    part_cold = big.join(hot_keys, keys, "left_anti").join(cold, keys, how)
+    return part_hot.unionByName(part_cold)
+
+
 def _sorted_index(df: DataFrame, keys: list[Column]) -> DataFrame:
     """``df`` range-sorted by ``keys`` with ``_pid`` (sorted partition) and ``_pos`` (position
     within it), computed in the sorting stage and materialised."""
@@ -105,9 +122,9 @@ def value_counts_with_rank(df: DataFrame, value_col: str, partition_cols: Sequen
               .groupBy(*pcols, value_col).agg(F.count(F.lit(1)).alias("_count")))
     ranked = running_total(counts, value_col, pcols, "_count", "_less")
     if pcols:
-        # One row per group; the planner broadcasts it when small (estimated or measured).
+        # One row per group, broadcast after a count so a hot group is never shuffled to one task.
         totals = ranked.groupBy(*pcols).agg(F.sum("_count").alias("_total"))
-        return ranked.join(totals, pcols)
+        return ranked.join(broadcast_if_small(totals), pcols)
     return ranked.crossJoin(F.broadcast(ranked.agg(F.sum("_count").alias("_total"))))
 
 
@@ -121,8 +138,8 @@ def percent_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] =
     ranks = value_counts_with_rank(df, value_col, pcols)
     pr = F.when(F.col("_total") <= 1, F.lit(0.0)).otherwise(
         round_ratio(F.col("_less"), F.col("_total") - 1, places, scale=1).cast("double"))
-    lookup = ranks.select(*pcols, value_col, pr.alias(out))
-    return df.join(lookup, [*pcols, value_col], "left")
+    lookup = ranks.select(*pcols, value_col, pr.alias(out), "_count")
+    return join_by_hotness(df, lookup, [*pcols, value_col], "_count")
 
 
 def ntile_from_row_number(rn: Column, n: Column, tiles: int) -> Column:
@@ -171,7 +188,8 @@ def exact_quantiles(df: DataFrame, value_col: str, group_cols: Sequence[str], pr
         *gcols, "qi", "frac", "e.hi", "e.rn")
     cond = [ranks[c] == ends[c] for c in gcols] + [
         ends["rn"] > ranks["_less"], ends["rn"] <= ranks["_less"] + ranks["_count"]]
-    hit = ends.join(ranks, cond).select(
+    # ``ends`` holds a few rows per group; broadcast, each row of ``ranks`` probes its group.
+    hit = broadcast_if_small(ends).join(ranks, cond).select(
         *[ends[c] for c in gcols], "qi", "frac", "hi", F.col(value_col).cast(value_type).alias("_v"))
     per_q = hit.groupBy(*gcols, "qi", "frac").agg(
         F.max(F.when(F.col("hi") == 0, F.col("_v"))).alias("_lo"),

@@ -60,3 +60,16 @@ def test_exact_quantiles_survive_a_hot_group(spark):
     got = {r.g: float(r.m) for r in exact_quantiles(df, "x", ["g"], [0.5], ["m"]).collect()}
     want = {r.g: r.m for r in df.groupBy("g").agg(F.percentile("x", 0.5).alias("m")).collect()}
     assert got == want
+
+
+def test_percent_rank_with_hot_values(spark, monkeypatch):
+    import panelcast.functions.ranking as R
+    # Treat any value held by more than 50 rows as hot, so both join paths run.
+    rows = [(i, "x", 0 if i % 3 == 0 else i % 40) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, g string, v long")
+    got = R.join_by_hotness(df, R.value_counts_with_rank(df, "v", ["g"]).select("g", "v", "_less", "_count"),
+                            ["g", "v"], "_count", hot_rows=50)
+    assert got.count() == 900
+    want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy("v")).alias("r"))
+    bad = got.select("id", (F.col("_less") + 1).alias("r1")).join(want, "id").where("r1 != r")
+    assert bad.count() == 0
