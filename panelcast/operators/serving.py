@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import exact_mean, pct_change, round_half_up, round_ratio
-from ..functions.ranking import checkpointed, exact_quantiles, percent_rank
+from ..functions.ranking import checkpointed, exact_quantiles, join_by_hotness, percent_rank
 from .panel import artist_window
 
 
@@ -105,7 +105,12 @@ def top_neighbors(sym: DataFrame, profile: DataFrame, search: DataFrame,
                         "latest_listeners")
           .join(safe.select(F.col("artist_id").alias("similar_artist_id"), "total_pct_growth", "weeks_tracked"),
                 "similar_artist_id"))
-    pairs = sym.join(src, "artist_id", "left_semi").join(nb, "similar_artist_id")
+    # A popular artist is an end of many pairs: degrees let both joins send it by broadcast.
+    deg = sym.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_deg"))
+    src = src.join(deg, "artist_id")
+    nb = nb.join(deg.withColumnRenamed("artist_id", "similar_artist_id"), "similar_artist_id")
+    pairs = join_by_hotness(sym, src, ["artist_id"], "_deg", how="inner")
+    pairs = join_by_hotness(pairs, nb, ["similar_artist_id"], "_deg", how="inner")
     w = Window.partitionBy("artist_id").orderBy(F.desc("similarity_score"), F.desc_nulls_last("latest_listeners"),
                                                 F.asc("similar_artist_id"))
     ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
