@@ -20,6 +20,19 @@ from ..functions.text import identity_key
 from ..sources import responses as R
 
 
+# --- generic idempotent insert -------------------------------------------------------------
+def insert_if_absent(table: DataFrame, rows: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
+    """Rows to append so that ``table`` gains each new key once: the first row per key by
+    ``order`` (landing order such as seq, list position), minus keys already present.
+    Existing rows are never updated, so inserting the same rows twice adds nothing."""
+    if order:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        rows = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    else:
+        rows = rows.dropDuplicates(keys)
+    return rows.join(table.select(*keys), keys, "left_anti")
+
+
 # --- tracked population and worklists --------------------------------------------------
 def _ids(df: DataFrame) -> DataFrame:
     return df.select(F.col("artist_id").alias("id")).where(F.col("id").isNotNull()).distinct()
@@ -197,8 +210,7 @@ def weekly_snapshot_load(artists: DataFrame, snapshots: DataFrame, responses: Da
 def new_snapshot_rows(outcomes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Snapshot rows to append: loaded outcomes whose (artist_id, date) is absent, with ids
     continuing from the current maximum in artist order."""
-    fresh = (outcomes.where(F.col("outcome") == "loaded")
-             .join(snapshots.select("artist_id", "snapshot_date"), ["artist_id", "snapshot_date"], "left_anti"))
+    fresh = insert_if_absent(snapshots, outcomes.where(F.col("outcome") == "loaded"), ["artist_id", "snapshot_date"])
     max_id = snapshots.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     numbered = global_row_number(fresh, ["artist_id", "snapshot_date"], (), "_rn")
     return numbered.crossJoin(F.broadcast(max_id)).select(
@@ -227,9 +239,7 @@ def seed_chart_artists(responses: DataFrame, artists: DataFrame, charts: DataFra
     new_artists, id_map, _ = upsert_artists(artists, mentions)
     rows = resolve_names(id_map, entries).select(
         "artist_id", "page", "rank", F.lit(run_date).alias("snapshot_date"), F.col("_is_new").alias("is_new_artist"))
-    rows = rows.dropDuplicates(["artist_id", "page", "rank"])
-    out = rows.join(charts.select("artist_id", "page", "rank", "snapshot_date"),
-                    ["artist_id", "page", "rank", "snapshot_date"], "left_anti")
+    out = insert_if_absent(charts, rows, ["artist_id", "page", "rank", "snapshot_date"])
     return out, new_artists
 
 
@@ -261,7 +271,7 @@ def seed_genre_artists(responses: DataFrame, artists: DataFrame, genres: DataFra
         F.min("rank").alias("rank_in_genre"))
     existing = genre_artists.join(genres.select(F.col("id").alias("genre_id"), "genre"), "genre_id").select(
         "genre", "artist_id")
-    out = rows.join(existing, ["genre", "artist_id"], "left_anti")
+    out = insert_if_absent(existing, rows, ["genre", "artist_id"])
     return out.select("genre", "artist_id", F.col("rank_in_genre").cast("int")), new_genres, new_artists
 
 
@@ -275,7 +285,7 @@ def seed_country_artists(responses: DataFrame, artists: DataFrame, countries: Da
         F.min("rank").alias("rank_in_country"))
     existing = country_artists.join(countries.select(F.col("id").alias("country_id"), "country"), "country_id").select(
         "country", "artist_id")
-    out = rows.join(existing, ["country", "artist_id"], "left_anti")
+    out = insert_if_absent(existing, rows, ["country", "artist_id"])
     return out.select("country", "artist_id", F.col("rank_in_country").cast("int")), new_artists
 
 
@@ -297,7 +307,7 @@ def seed_similar_artists(responses: DataFrame, artists: DataFrame, edges: DataFr
     rows = resolve_names(id_map, first, "similar_name", "similar_artist_id").select(
         "artist_id", "similar_artist_id", "similar_name", "similar_mbid", "similarity_score",
         F.lit(run_date).alias("fetched_at"))
-    out = rows.join(edges.select("artist_id", "similar_name"), ["artist_id", "similar_name"], "left_anti")
+    out = insert_if_absent(edges, rows, ["artist_id", "similar_name"])
     return out, new_artists
 
 

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _S, _D, _TS, _F = (T.LongType(), T.IntegerType(), T.StringType(), T.DateType(),
@@ -97,12 +98,27 @@ class Tables:
         return self._cache[table]
 
 
+def stage_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Staging views of the base tables: surrogate ``id`` columns named for their table
+    (artist_id, snapshot_id, chart_id, similarity_id, genre_id, genre_artist_id), the
+    artist ``name`` as ``artist_name``, and the artists' error columns dropped."""
+    out = {}
+    if "artists" in raw:
+        out["artists"] = raw["artists"].select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"),
+                                               "mbid", "created_at")
+    renames = {"artist_snapshots": "snapshot_id", "weekly_charts": "chart_id",
+               "artist_similarities": "similarity_id", "genres": "genre_id", "genre_artists": "genre_artist_id"}
+    for table, new_id in renames.items():
+        if table in raw:
+            df = raw[table]
+            out[table] = df.select(F.col("id").alias(new_id), *[c for c in df.columns if c != "id"])
+    return out
+
+
 def conform_schema(df: DataFrame, table: str) -> DataFrame:
     """Bring an older extract of ``table`` to the current schema: add missing nullable
     columns as nulls, cast to the declared types, and order columns as declared.
     Applying it twice changes nothing."""
-    from pyspark.sql import functions as F
-
     cols = []
     for field in SCHEMAS[table].fields:
         if field.name in df.columns:
