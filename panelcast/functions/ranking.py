@@ -124,8 +124,10 @@ def value_counts_with_rank(df: DataFrame, value_col: str, partition_cols: Sequen
     if pcols:
         # One row per group, broadcast after a count so a hot group is never shuffled to one task.
         totals = ranked.groupBy(*pcols).agg(F.sum("_count").alias("_total"))
-        return ranked.join(broadcast_if_small(totals), pcols)
-    return ranked.crossJoin(F.broadcast(ranked.agg(F.sum("_count").alias("_total"))))
+        out = ranked.join(broadcast_if_small(totals), pcols)
+    else:
+        out = ranked.crossJoin(F.broadcast(ranked.agg(F.sum("_count").alias("_total"))))
+    return checkpointed(out)  # read several times by callers
 
 
 def percent_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] = (),

@@ -292,13 +292,12 @@ def seed_country_artists(responses: DataFrame, artists: DataFrame, countries: Da
 def seed_similar_artists(responses: DataFrame, artists: DataFrame, edges: DataFrame, run_date: dt.date):
     """(new edges artist_id, similar_artist_id, similar_name, similar_mbid, similarity_score,
     fetched_at; artists after): the deciding similar-artist response per source artist."""
-    r = R.distinct_responses(responses.where(F.col("method") == "artist.getSimilar"))
-    r = r.withColumn("_b", R.parse_body())
-    code = R.body_error_code(F.col("_b"))
-    classified = r.select("artist_id", "lookup", "attempt", "seq", "http_status", "_b",
-                          R.outcome(F.col("http_status"), code).alias("outcome"))
-    d = R.deciding_responses(classified.where(F.col("artist_id").isNotNull()))
-    d = d.where((F.col("http_status") == 200) & (F.col("outcome") == "ok"))
+    # Successful responses only (HTTP 200, no error field); per source artist the last
+    # attempt of each lookup, the mbid lookup preferred (a not-found mbid has no such row).
+    ok = R._ok_bodies(responses, ("artist.getSimilar",)).where(F.col("artist_id").isNotNull())
+    last = R._last_per(ok, ["artist_id", "lookup"])
+    w = Window.partitionBy("artist_id").orderBy(F.when(F.col("lookup") == "mbid", 0).otherwise(1), F.desc("seq"))
+    d = last.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
     entries = R.similar_entries(d)
     first = entries.withColumn("_r", F.row_number().over(
         Window.partitionBy("artist_id", "similar_name").orderBy("position"))).where(F.col("_r") == 1)

@@ -146,12 +146,16 @@ def cohort_weekly(membership: DataFrame, series: DataFrame, min_size: int = conf
                         "artist_id")
     counts = j.groupBy(*keys).agg(F.count_distinct("artist_id").alias("artist_count")).where(
         F.col("artist_count") >= min_size)
-    j = checkpointed(j.join(counts.select(*keys), keys, "left_semi"))
-    idx = exact_quantiles(j.withColumn("_v", F.col("listeners_indexed").cast("decimal(38,2)")), "_v", keys,
-                          [0.25, 0.5, 0.75], ["_p25", "_p50", "_p75"])
-    chg = exact_quantiles(j.withColumn("_v", F.col("listener_pct_change").cast("decimal(38,2)")), "_v", keys,
-                          [0.5], ["_m"])
-    out = (counts.join(idx.drop("n"), keys, "left").join(chg.drop("n"), keys, "left"))
+    j = j.join(counts.select(*keys), keys, "left_semi")
+    # Both metrics in one pass: the metric name is one more group key.
+    stacked = j.select(*keys, F.explode(F.array(
+        F.struct(F.lit("idx").alias("metric"), F.col("listeners_indexed").cast("decimal(38,2)").alias("v")),
+        F.struct(F.lit("chg").alias("metric"), F.col("listener_pct_change").cast("decimal(38,2)").alias("v")))
+    ).alias("s")).select(*keys, "s.metric", "s.v")
+    q = exact_quantiles(stacked, "v", [*keys, "metric"], [0.25, 0.5, 0.75], ["_p25", "_p50", "_p75"])
+    idx = q.where(F.col("metric") == "idx").select(*keys, "_p25", "_p50", "_p75")
+    chg = q.where(F.col("metric") == "chg").select(*keys, F.col("_p50").alias("_m"))
+    out = (counts.join(idx, keys, "left").join(chg, keys, "left"))
     wk = F.dense_rank().over(Window.partitionBy("cohort_type", "cohort_key").orderBy("snapshot_date"))
     return out.select(
         "cohort_type", "cohort_key", "snapshot_date", wk.cast("int").alias("week_number"), "artist_count",

@@ -109,3 +109,26 @@ def test_weekly_load_is_idempotent(spark, tmp_path):
                            dt.date(2026, 8, 23), state2)
     assert {(r.artist_id, r.outcome) for r in out2.collect()} == {(241, "dead")}
     assert appended_snapshots(spark, state2).count() == 0
+
+
+def test_seeds_rerun_add_nothing(spark, sf001):
+    from panelcast.sources.tables import Tables
+    t = Tables(spark, sf001)
+    run = dt.date(2026, 8, 23)
+    rows, artists2 = loads.seed_chart_artists(t.api_responses, t.artists, t.weekly_charts, run)
+    rows = rows.collect()
+    assert rows
+    charts2 = t.weekly_charts.unionByName(spark.createDataFrame(
+        [(10_000_000 + i, r.artist_id, r.rank, r.page, r.snapshot_date) for i, r in enumerate(rows)],
+        SCHEMAS["weekly_charts"]))
+    again, _ = loads.seed_chart_artists(t.api_responses, artists2, charts2, run)
+    assert again.count() == 0
+
+    edges, artists3 = loads.seed_similar_artists(t.api_responses, t.artists, t.artist_similarities, run)
+    edges = edges.withColumn("id", F.monotonically_increasing_id() + 10_000_000)
+    edges2 = t.artist_similarities.unionByName(edges.select(*t.artist_similarities.columns))
+    again, _ = loads.seed_similar_artists(t.api_responses, artists3, edges2, run)
+    assert again.count() == 0
+    # Every new edge target resolves to an artist of the updated table.
+    ids = artists3.select(F.col("id").alias("similar_artist_id"))
+    assert edges.join(ids, "similar_artist_id", "left_anti").count() == 0
