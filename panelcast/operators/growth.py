@@ -12,12 +12,13 @@ from .entities import chart_position, genre_memberships, size_bands, with_size_b
 from .panel import artist_window, series_endpoints
 
 
-def listener_growth(panel: DataFrame) -> DataFrame:
-    """Week-over-week change per artist, excluding the panel's first global date.
+def listener_growth(panel: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Week-over-week change per artist, excluding the panel's first global date
+    (``first``: a one-row ``_d0`` table, see ``panel.first_date``; else taken from ``panel``).
 
     The date filter runs before ``lag``, so each artist's first kept row has null
     changes; a gap is bridged (the previous kept row is compared, however old)."""
-    first_date = panel.agg(F.min("snapshot_date").alias("_d0"))
+    first_date = first if first is not None else panel.agg(F.min("snapshot_date").alias("_d0"))
     kept = panel.crossJoin(F.broadcast(first_date)).where(F.col("snapshot_date") > F.col("_d0"))
     prev = F.lag("listeners").over(artist_window())
     return kept.select(
@@ -29,16 +30,17 @@ def listener_growth(panel: DataFrame) -> DataFrame:
         F.col("_pct").cast("double").alias("listener_pct_change"))
 
 
-def _growth_rows(artists: DataFrame, panel: DataFrame) -> DataFrame:
+def _growth_rows(artists: DataFrame, panel: DataFrame, first: DataFrame | None) -> DataFrame:
     """listener_growth rows of artists present in ``artists``, with the exact 2-place change."""
-    g = listener_growth(panel)
+    g = listener_growth(panel, first)
     return g.join(artists.select(F.col("id").alias("artist_id")), "artist_id", "left_semi")
 
 
-def artist_growth_summary(artists: DataFrame, panel: DataFrame, charts: DataFrame) -> DataFrame:
+def artist_growth_summary(artists: DataFrame, panel: DataFrame, charts: DataFrame,
+                          first: DataFrame | None = None) -> DataFrame:
     """Per artist: endpoints, total growth and the mean of the rounded weekly changes
     over the DROP-FIRST window, with the size band (all dates) and best chart page."""
-    rows = _growth_rows(artists, panel)
+    rows = _growth_rows(artists, panel, first)
     per = rows.groupBy("artist_id").agg(
         F.min_by("listeners", "snapshot_date").alias("starting_count"),
         F.max_by("listeners", "snapshot_date").alias("ending_count"),
@@ -57,9 +59,9 @@ def artist_growth_summary(artists: DataFrame, panel: DataFrame, charts: DataFram
                     "weeks_tracked"))
 
 
-def band_weekly_growth(artists: DataFrame, panel: DataFrame) -> DataFrame:
+def band_weekly_growth(artists: DataFrame, panel: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """Change of each size band's summed listeners, date over date (not a fixed panel)."""
-    rows = _growth_rows(artists, panel)
+    rows = _growth_rows(artists, panel, first)
     bands = size_bands(panel).select("artist_id", "size_band")
     per = rows.join(bands, "artist_id").groupBy("snapshot_date", "size_band").agg(
         F.sum("listeners").alias("total_listeners"), F.count(F.lit(1)).alias("artist_count"))

@@ -51,5 +51,15 @@ def latest_snapshot(panel: DataFrame) -> DataFrame:
     )
 
 
+def first_date(snapshots: DataFrame, on_or_after=None) -> DataFrame:
+    """One row, ``_d0``: the panel's earliest date (optionally from ``on_or_after``), read from
+    the raw table's date column with a partial aggregate; the same dates as the panel's,
+    without shuffling the panel a second time."""
+    s = snapshots.where(F.col("artist_id").isNotNull() & F.col("snapshot_date").isNotNull())
+    if on_or_after is not None:
+        s = s.where(F.col("snapshot_date") >= F.lit(on_or_after))
+    return s.agg(F.min("snapshot_date").alias("_d0"))
+
+
 def artist_window() -> Window:
     return Window.partitionBy("artist_id").orderBy("snapshot_date")

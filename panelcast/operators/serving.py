@@ -118,10 +118,11 @@ def top_neighbors(sym: DataFrame, profile: DataFrame, search: DataFrame,
                          "display_name", "size_band", "latest_listeners", "total_pct_growth", "weeks_tracked")
 
 
-def fixed_panel(series: DataFrame) -> DataFrame:
-    """Artists whose series starts on the earliest series date of all."""
+def fixed_panel(series: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Artists whose series starts on the earliest series date of all (``first``: a one-row
+    ``_d0`` table, see ``panel.first_date``; else taken from ``series``)."""
     starts = series.groupBy("artist_id").agg(F.min("snapshot_date").alias("_s"))
-    d0 = series.agg(F.min("snapshot_date").alias("_d0"))
+    d0 = first if first is not None else series.agg(F.min("snapshot_date").alias("_d0"))
     return starts.crossJoin(F.broadcast(d0)).where(F.col("_s") == F.col("_d0")).select("artist_id")
 
 

@@ -31,6 +31,14 @@ class Models:
     def panel(self) -> DataFrame:
         return panel.snapshot_panel(self.t.artist_snapshots)
 
+    @cached_property
+    def first_date(self) -> DataFrame:
+        return panel.first_date(self.t.artist_snapshots)
+
+    @cached_property
+    def first_series_date(self) -> DataFrame:
+        return panel.first_date(self.t.artist_snapshots, self.series_start)
+
     @cached_property
     def artist_base(self) -> DataFrame:
         return entities.artist_base(self.t.artists, self.panel, self.pattern)
@@ -46,15 +54,15 @@ class Models:
     # --- growth marts -----------------------------------------------------
     @cached_property
     def listener_growth(self) -> DataFrame:
-        return growth.listener_growth(self.panel)
+        return growth.listener_growth(self.panel, self.first_date)
 
     @cached_property
     def artist_growth_summary(self) -> DataFrame:
-        return growth.artist_growth_summary(self.t.artists, self.panel, self.t.weekly_charts)
+        return growth.artist_growth_summary(self.t.artists, self.panel, self.t.weekly_charts, self.first_date)
 
     @cached_property
     def band_weekly_growth(self) -> DataFrame:
-        return growth.band_weekly_growth(self.t.artists, self.panel)
+        return growth.band_weekly_growth(self.t.artists, self.panel, self.first_date)
 
     @cached_property
     def genre_stats(self) -> DataFrame:
@@ -92,7 +100,7 @@ class Models:
 
     @cached_property
     def fixed_panel(self) -> DataFrame:
-        return serving.fixed_panel(self.indexed_timeseries)
+        return serving.fixed_panel(self.indexed_timeseries, self.first_series_date)
 
     @cached_property
     def cohort_membership(self) -> DataFrame:
