@@ -128,6 +128,10 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Intermediate stage tables written by this process, removable once results are written.
+_STAGES: list[str] = []
+
+
 def scratch_dir(spark: SparkSession, label: str = "run") -> str:
     """A new, unique folder under the session's shared checkpoint folder.
 
@@ -141,7 +145,22 @@ def scratch_dir(spark: SparkSession, label: str = "run") -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="panelcast-")
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/panelcast-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{base.rstrip('/')}/panelcast-{label}-{uuid.uuid4().hex[:12]}"
+    if label == "stage":
+        _STAGES.append(path)
+    return path
+
+
+def remove_stages(spark: SparkSession) -> int:
+    """Delete the intermediate stage tables this process wrote (call once the results that
+    read them have been written or collected).  Returns how many folders were removed."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGES:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGES.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
