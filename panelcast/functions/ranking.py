@@ -57,7 +57,10 @@ def join_by_hotness(big: DataFrame, lookup: DataFrame, keys: list[str], weight:
 
     Keys holding more than ``hot_rows`` rows are joined by broadcast, so a key held by a
     third of all rows never lands in one task; there are fewer than total / ``hot_rows``
-    of them, which bounds the broadcast.  All other keys go through an ordinary join."""
+    of them, which bounds the broadcast.  All other keys go through an ordinary join.
+    When no key is hot (checked on ``lookup``), it is one ordinary join."""
+    if lookup.where(F.col(weight) > hot_rows).limit(1).count() == 0:
+        return big.join(lookup.drop(weight), keys, how)
     hot = F.broadcast(lookup.where(F.col(weight) > hot_rows).drop(weight))
     cold = lookup.where(F.col(weight) <= hot_rows).drop(weight)
     hot_keys = F.broadcast(lookup.where(F.col(weight) > hot_rows).select(*keys))
