@@ -146,15 +146,15 @@ def data_health(spark, tables_dir, pattern: str = DENYLIST, as_of: dt.date = RUN
 
 # --- analyses and report sections ------------------------------------------------
 def band_engagement(spark, tables_dir):
-    return analyses.band_engagement(models(spark, tables_dir).artist_base)
+    return analyses.band_engagement(models(spark, tables_dir).artist_core)
 
 
 def band_listener_quantiles(spark, tables_dir):
-    return analyses.band_listener_quantiles(models(spark, tables_dir).artist_base)
+    return analyses.band_listener_quantiles(models(spark, tables_dir).artist_core)
 
 
 def band_ratio_quantiles(spark, tables_dir):
-    return analyses.band_ratio_quantiles(models(spark, tables_dir).artist_base)
+    return analyses.band_ratio_quantiles(models(spark, tables_dir).artist_core)
 
 
 def growth_by_quintile(spark, tables_dir):
@@ -198,7 +198,7 @@ def approx_listener_percentile(spark, tables_dir):
 
 
 def approx_band_quantiles(spark, tables_dir):
-    return analyses.approx_band_quantiles(models(spark, tables_dir).artist_base)
+    return analyses.approx_band_quantiles(models(spark, tables_dir).artist_core)
 
 
 # --- batch request answers ------------------------------------------------------

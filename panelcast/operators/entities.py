@@ -60,8 +60,11 @@ def listener_percentile(panel: DataFrame) -> DataFrame:
     return ranked.select("artist_id", "latest_listeners", "listener_percentile")
 
 
-def artist_base(artists: DataFrame, panel: DataFrame, pattern: str) -> DataFrame:
-    """One attribute row per artist with snapshot history (window: all dates)."""
+def artist_base(artists: DataFrame, panel: DataFrame, pattern: str, with_percentile: bool = True) -> DataFrame:
+    """One attribute row per artist with snapshot history (window: all dates).
+
+    ``with_percentile=False`` leaves out ``listener_percentile`` (a global rank), for the
+    many readers that only need names, endpoints and bands."""
     require_pattern(pattern)
     ends = series_endpoints(panel)
     a = artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"), "mbid")
@@ -76,6 +79,8 @@ def artist_base(artists: DataFrame, panel: DataFrame, pattern: str) -> DataFrame
         "first_snapshot_date", "latest_snapshot_date", "weeks_tracked", "starting_listeners",
         "latest_listeners", "latest_playcount", safe.alias("is_display_safe"))
     base = with_size_band(base)
+    if not with_percentile:
+        return base
     ranked = percent_rank(base, "latest_listeners", (), "listener_percentile", places=4)
     return ranked.select(
         "artist_id", "artist_name", "display_name", "mbid", "name_norm", "slug", "first_snapshot_date",

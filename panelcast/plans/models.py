@@ -43,6 +43,13 @@ class Models:
     def artist_base(self) -> DataFrame:
         return entities.artist_base(self.t.artists, self.panel, self.pattern)
 
+    @cached_property
+    def artist_core(self) -> DataFrame:
+        """``artist_base`` without the global listener percentile."""
+        if "artist_base" in self.__dict__:
+            return self.artist_base
+        return entities.artist_base(self.t.artists, self.panel, self.pattern, with_percentile=False)
+
     @cached_property
     def chart_position(self) -> DataFrame:
         return entities.chart_position(self.t.artists, self.t.weekly_charts)
@@ -66,7 +73,7 @@ class Models:
 
     @cached_property
     def genre_stats(self) -> DataFrame:
-        return growth.genre_stats(self.t.genres, self.t.genre_artists, self.artist_base)
+        return growth.genre_stats(self.t.genres, self.t.genre_artists, self.artist_core)
 
     @cached_property
     def genre_growth(self) -> DataFrame:
@@ -74,7 +81,7 @@ class Models:
 
     @cached_property
     def similarity_network(self) -> DataFrame:
-        return growth.similarity_network(self.t.artist_similarities, self.artist_base)
+        return growth.similarity_network(self.t.artist_similarities, self.artist_core)
 
     # --- serving tables ---------------------------------------------------
     @cached_property
@@ -104,7 +111,7 @@ class Models:
 
     @cached_property
     def cohort_membership(self) -> DataFrame:
-        return serving.cohort_membership(self.artist_base, self.fixed_panel, self.ranked_genres)
+        return serving.cohort_membership(self.artist_core, self.fixed_panel, self.ranked_genres)
 
     @cached_property
     def cohort_weekly(self) -> DataFrame:
