@@ -208,28 +208,28 @@ def _requests(spark, tables_dir):
 
 def lookup_profiles(spark, tables_dir, pattern: str = DENYLIST):
     m = models(spark, tables_dir, pattern)
-    return lookups.lookup_profiles(_requests(spark, tables_dir), m.artist_profile)
+    return lookups.lookup_profiles(_requests(spark, tables_dir), m.profile_core)
 
 
 def lookup_timeseries(spark, tables_dir, pattern: str = DENYLIST):
     m = models(spark, tables_dir, pattern)
-    return lookups.lookup_timeseries(_requests(spark, tables_dir), m.artist_profile, m.indexed_timeseries)
+    return lookups.lookup_timeseries(_requests(spark, tables_dir), m.profile_core, m.indexed_timeseries)
 
 
 def lookup_neighbors(spark, tables_dir, pattern: str = DENYLIST):
     m = models(spark, tables_dir, pattern)
-    return lookups.lookup_neighbors(_requests(spark, tables_dir), m.artist_profile, m.top_neighbors)
+    return lookups.lookup_neighbors(_requests(spark, tables_dir), m.profile_core, m.top_neighbors)
 
 
 def compare_to_cohort(spark, tables_dir, pattern: str = DENYLIST):
     m = models(spark, tables_dir, pattern)
-    return lookups.compare_to_cohort(_requests(spark, tables_dir), m.artist_profile, m.indexed_timeseries,
+    return lookups.compare_to_cohort(_requests(spark, tables_dir), m.profile_core, m.indexed_timeseries,
                                      m.cohort_weekly)
 
 
 def compare_to_peers(spark, tables_dir, pattern: str = DENYLIST):
     m = models(spark, tables_dir, pattern)
-    return lookups.compare_to_peers(_requests(spark, tables_dir), m.artist_profile, m.indexed_timeseries,
+    return lookups.compare_to_peers(_requests(spark, tables_dir), m.profile_core, m.indexed_timeseries,
                                     m.top_neighbors)
 
 
@@ -367,7 +367,7 @@ def check_accepted_values(spark, tables_dir, pattern: str = DENYLIST):
     m = models(spark, tables_dir, pattern)
     bands = config.BAND_LABELS
     return quality.check_accepted_values([
-        ("artist_profile.size_band", m.artist_profile, "size_band", bands),
+        ("artist_profile.size_band", m.profile_core, "size_band", bands),
         ("leaderboards.slice_key", m.leaderboards, "slice_key", ("all",) + bands),
         ("cohort_membership.cohort_type", m.cohort_membership, "cohort_type", config.COHORT_TYPES),
         ("leaderboards.slice_type", m.leaderboards, "slice_type", config.LEADERBOARD_METRICS),

@@ -61,14 +61,21 @@ PROFILE_COLUMNS = (
     "total_pct_growth", "avg_weekly_pct_change", "pct_rank_in_size_band", "pct_rank_in_genre")
 
 
-def artist_profile(base: DataFrame, series: DataFrame, chart: DataFrame, genres_ranked: DataFrame) -> DataFrame:
-    """One serving profile per artist with history (series columns from the SERIES window)."""
-    core = (base.select("artist_id", "slug", "display_name", "name_norm", "mbid", "is_display_safe", "size_band",
-                        "size_band_sort", "listener_percentile")
+def artist_profile(base: DataFrame, series: DataFrame, chart: DataFrame, genres_ranked: DataFrame,
+                   with_ranks: bool = True) -> DataFrame:
+    """One serving profile per artist with history (series columns from the SERIES window).
+
+    ``with_ranks=False`` leaves out the peer percent ranks (and uses ``base`` as given, with or
+    without ``listener_percentile``), for readers that need neither."""
+    cols = [c for c in ("artist_id", "slug", "display_name", "name_norm", "mbid", "is_display_safe", "size_band",
+                        "size_band_sort", "listener_percentile") if c in base.columns]
+    core = (base.select(*cols)
             .join(chart.select("artist_id", "min_page", "global_rank"), "artist_id", "left")
             .join(genres_ranked, "artist_id", "left")
             .join(series_growth(series), "artist_id", "left")
             .withColumn("genres", F.coalesce("genres", F.array().cast("array<string>"))))
+    if not with_ranks:
+        return core.select(*[c for c in PROFILE_COLUMNS if c in core.columns])
     core = checkpointed(core)  # read by both peer ranks and the final join
     ranks = peer_percent_ranks(core)
     return core.join(ranks, "artist_id", "left").select(*PROFILE_COLUMNS)

@@ -93,6 +93,14 @@ class Models:
         return serving.artist_profile(self.artist_base, self.indexed_timeseries, self.chart_position,
                                       self.ranked_genres)
 
+    @cached_property
+    def profile_core(self) -> DataFrame:
+        """``artist_profile`` without listener and peer percentiles."""
+        if "artist_profile" in self.__dict__:
+            return self.artist_profile
+        return serving.artist_profile(self.artist_core, self.indexed_timeseries, self.chart_position,
+                                      self.ranked_genres, with_ranks=False)
+
     @cached_property
     def search_table(self) -> DataFrame:
         return serving.search_table(self.artist_base)
@@ -103,7 +111,8 @@ class Models:
 
     @cached_property
     def top_neighbors(self) -> DataFrame:
-        return serving.top_neighbors(self.symmetric_edges, self.artist_profile, self.search_table)
+        safe_core = self.artist_core.where("is_display_safe")
+        return serving.top_neighbors(self.symmetric_edges, self.profile_core, safe_core)
 
     @cached_property
     def fixed_panel(self) -> DataFrame:
@@ -119,7 +128,7 @@ class Models:
 
     @cached_property
     def leaderboards(self) -> DataFrame:
-        return serving.leaderboards(self.artist_profile)
+        return serving.leaderboards(self.profile_core)
 
     @cached_property
     def genre_overview(self) -> DataFrame:
@@ -128,7 +137,7 @@ class Models:
     @cached_property
     def data_health(self) -> DataFrame:
         as_of = self.as_of or dt.date.today()
-        return serving.data_health(self.artist_base, self.artist_profile, self.top_neighbors, self.t.genres,
+        return serving.data_health(self.artist_core, self.profile_core, self.top_neighbors, self.t.genres,
                                    self.panel, self.indexed_timeseries, as_of)
 
     # --- analyses and report sections --------------------------------------

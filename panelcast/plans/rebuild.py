@@ -134,19 +134,19 @@ def artist_page_bundle(requests: DataFrame, m: Models) -> DataFrame:
     from ..functions.ranking import checkpointed
     from ..operators import lookups
     # The five answers read the same serving tables; materialize them once.
-    for name in ("artist_profile", "indexed_timeseries", "top_neighbors", "cohort_weekly"):
+    for name in ("profile_core", "indexed_timeseries", "top_neighbors", "cohort_weekly"):
         m.__dict__[name] = checkpointed(getattr(m, name))
     slugs = requests.where(F.col("endpoint") == "profile").select("request_id", "slug")
     fan = slugs.select("request_id", "slug", F.explode(F.array(*[F.struct(F.lit(e).alias("endpoint"), F.lit(v).alias("vs"))
                        for e, v in (("profile", None), ("timeseries", None), ("similar", None),
                                     ("compare", "genre"), ("compare", "similar"))])).alias("e")).select(
         "request_id", "slug", "e.endpoint", F.col("e.vs").cast("string").alias("vs"))
-    prof = lookups.lookup_profiles(fan, m.artist_profile)
-    ts = lookups.lookup_timeseries(fan, m.artist_profile, m.indexed_timeseries).select("request_id", "points")
-    nb = lookups.lookup_neighbors(fan, m.artist_profile, m.top_neighbors).select("request_id", "neighbors")
-    coh = lookups.compare_to_cohort(fan, m.artist_profile, m.indexed_timeseries, m.cohort_weekly).select(
+    prof = lookups.lookup_profiles(fan, m.profile_core)
+    ts = lookups.lookup_timeseries(fan, m.profile_core, m.indexed_timeseries).select("request_id", "points")
+    nb = lookups.lookup_neighbors(fan, m.profile_core, m.top_neighbors).select("request_id", "neighbors")
+    coh = lookups.compare_to_cohort(fan, m.profile_core, m.indexed_timeseries, m.cohort_weekly).select(
         "request_id", F.struct("cohort_available", "points").alias("genre_cohort"))
-    peers = lookups.compare_to_peers(fan, m.artist_profile, m.indexed_timeseries, m.top_neighbors).select(
+    peers = lookups.compare_to_peers(fan, m.profile_core, m.indexed_timeseries, m.top_neighbors).select(
         "request_id", F.struct("cohort_available", "points").alias("similar_artists"))
     return (prof.join(ts, "request_id", "left").join(nb, "request_id", "left").join(coh, "request_id", "left")
             .join(peers, "request_id", "left"))
