@@ -233,12 +233,17 @@ def compare_to_peers(spark, tables_dir, pattern: str = DENYLIST):
                                     m.top_neighbors)
 
 
+def _searchable(m):
+    """Display-safe artists with the columns search answers carry (no percentile needed)."""
+    return m.artist_core.where("is_display_safe")
+
+
 def search_artists(spark, tables_dir, pattern: str = DENYLIST):
-    return search.search_artists(_requests(spark, tables_dir), models(spark, tables_dir, pattern).search_table)
+    return search.search_artists(_requests(spark, tables_dir), _searchable(models(spark, tables_dir, pattern)))
 
 
 def suggest_artists(spark, tables_dir, pattern: str = DENYLIST):
-    return search.suggest_artists(_requests(spark, tables_dir), models(spark, tables_dir, pattern).search_table)
+    return search.suggest_artists(_requests(spark, tables_dir), _searchable(models(spark, tables_dir, pattern)))
 
 
 def lookup_leaderboard(spark, tables_dir, pattern: str = DENYLIST):
