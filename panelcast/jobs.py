@@ -31,173 +31,215 @@ def models(spark: SparkSession, tables_dir: str, pattern: str = DENYLIST,
 
 # --- entity attributes ---------------------------------------------------------
 def series_endpoints(spark, tables_dir):
+    """First and latest snapshot dates and values per artist, by date."""
     return panel_ops.series_endpoints(models(spark, tables_dir).panel)
 
 
 def latest_snapshot(spark, tables_dir):
+    """Each artist's newest listener and play counts."""
     return panel_ops.latest_snapshot(models(spark, tables_dir).panel)
 
 
 def normalized_names(spark, tables_dir):
+    """Trimmed, accent-free, lower-case search key of every artist."""
     return entities.normalized_names(Tables(spark, tables_dir).artists)
 
 
 def redacted_names(spark, tables_dir, pattern: str = DENYLIST):
+    """Display-safety flag and display name of every artist under the denylist."""
     return entities.redacted_names(Tables(spark, tables_dir).artists, pattern)
 
 
 def artist_slugs(spark, tables_dir, pattern: str = DENYLIST):
+    """Public URL slug of every artist, hiding unsafe names."""
     return entities.artist_slugs(Tables(spark, tables_dir).artists, pattern)
 
 
 def size_bands(spark, tables_dir):
+    """Size band of every artist from its first recorded listeners."""
     return entities.size_bands(models(spark, tables_dir).panel)
 
 
 def listener_percentile(spark, tables_dir):
+    """Exact global percentile of every artist's latest listeners."""
     return entities.listener_percentile(models(spark, tables_dir).panel)
 
 
 def artist_base(spark, tables_dir, pattern: str = DENYLIST):
+    """One attribute row per artist with history: names, slug, endpoints, band, percentile."""
     return models(spark, tables_dir, pattern).artist_base
 
 
 def chart_position(spark, tables_dir):
+    """Best chart page and overall chart position of every artist."""
     return models(spark, tables_dir).chart_position
 
 
 def ranked_genres(spark, tables_dir):
+    """Each artist's genres in rank order and its primary genre."""
     return models(spark, tables_dir).ranked_genres
 
 
 # --- growth marts --------------------------------------------------------------
 def listener_growth(spark, tables_dir):
+    """Week-over-week listener change after the panel's first date."""
     return models(spark, tables_dir).listener_growth
 
 
 def artist_growth_summary(spark, tables_dir):
+    """Per-artist total and mean weekly growth after the panel's first date."""
     return models(spark, tables_dir).artist_growth_summary
 
 
 def band_weekly_growth(spark, tables_dir):
+    """Week-over-week change of each size band's summed listeners."""
     return models(spark, tables_dir).band_weekly_growth
 
 
 def genre_stats(spark, tables_dir):
+    """Per-genre member counts, mean listeners and plays per listener."""
     return models(spark, tables_dir).genre_stats
 
 
 def genre_growth(spark, tables_dir):
+    """Growth statistics of genres with enough long-tracked artists."""
     return models(spark, tables_dir).genre_growth
 
 
 def similarity_network(spark, tables_dir):
+    """Similarity edges between artists with history, same-band or cross-band."""
     return models(spark, tables_dir).similarity_network
 
 
 # --- serving tables ------------------------------------------------------------
 def indexed_timeseries(spark, tables_dir):
+    """Each artist's series from the series start, rebased to 100."""
     return models(spark, tables_dir).indexed_timeseries
 
 
 def artist_profile(spark, tables_dir, pattern: str = DENYLIST):
+    """Serving profile per artist: identity, chart, band, genres, growth, peer ranks."""
     return models(spark, tables_dir, pattern).artist_profile
 
 
 def peer_percent_ranks(spark, tables_dir):
+    """Percentile of each artist's growth within its band and its primary genre."""
     return models(spark, tables_dir).artist_profile.select("artist_id", "pct_rank_in_size_band", "pct_rank_in_genre")
 
 
 def search_table(spark, tables_dir, pattern: str = DENYLIST):
+    """Display-safe artists with the fields name search needs."""
     return models(spark, tables_dir, pattern).search_table
 
 
 def symmetric_edges(spark, tables_dir):
+    """Undirected similarity with the higher score per ordered pair."""
     return models(spark, tables_dir).symmetric_edges
 
 
 def top_neighbors(spark, tables_dir, pattern: str = DENYLIST):
+    """Up to twenty most similar display-safe neighbours per artist."""
     return models(spark, tables_dir, pattern).top_neighbors
 
 
 def fixed_panel(spark, tables_dir):
+    """Artists whose series starts on the earliest series date."""
     return models(spark, tables_dir).fixed_panel
 
 
 def cohort_membership(spark, tables_dir):
+    """Cohorts of each fixed-panel artist: everyone, its band, its primary genre."""
     return models(spark, tables_dir).cohort_membership
 
 
 def cohort_weekly(spark, tables_dir):
+    """Weekly quartiles of the index per cohort of the fixed panel."""
     return models(spark, tables_dir).cohort_weekly
 
 
 def leaderboards(spark, tables_dir, pattern: str = DENYLIST):
+    """Top fifty artists by growth, gain and listeners, overall and per band."""
     return models(spark, tables_dir, pattern).leaderboards
 
 
 def genre_overview(spark, tables_dir):
+    """Every genre's statistics with growth figures where it qualifies."""
     return models(spark, tables_dir).genre_overview
 
 
 def data_health(spark, tables_dir, pattern: str = DENYLIST, as_of: dt.date = RUN_DATE):
+    """One row of freshness and coverage counts for monitoring."""
     return serving.assert_single_row(models(spark, tables_dir, pattern, as_of=as_of).data_health, "data_health")
 
 
 # --- analyses and report sections ------------------------------------------------
 def band_engagement(spark, tables_dir):
+    """Per band, mean plays per listener and mean listeners at the latest snapshot."""
     return analyses.band_engagement(models(spark, tables_dir).artist_core)
 
 
 def band_listener_quantiles(spark, tables_dir):
+    """Per band, exact quartiles and 90th percentile of latest listeners."""
     return analyses.band_listener_quantiles(models(spark, tables_dir).artist_core)
 
 
 def band_ratio_quantiles(spark, tables_dir):
+    """Per band, exact quartiles of plays per listener."""
     return analyses.band_ratio_quantiles(models(spark, tables_dir).artist_core)
 
 
 def growth_by_quintile(spark, tables_dir):
+    """Do small artists grow faster? Series growth by quintile of starting listeners."""
     return models(spark, tables_dir).growth_by_quintile
 
 
 def report_quintiles(spark, tables_dir):
+    """The published quintile table, over artists with six or more series weeks."""
     return models(spark, tables_dir).report_quintiles
 
 
 def band_growth(spark, tables_dir):
+    """Per band growth statistics of artists tracked six weeks or more."""
     return analyses.band_growth(models(spark, tables_dir).artist_growth_summary)
 
 
 def band_growth_trend(spark, tables_dir):
+    """Band weekly growth as a trend table ordered by band and date."""
     return analyses.band_growth_trend(models(spark, tables_dir).band_weekly_growth)
 
 
 def fastest_small_growers(spark, tables_dir):
+    """The 25 fastest growers below 250k starting listeners."""
     return analyses.fastest_small_growers(models(spark, tables_dir).artist_growth_summary)
 
 
 def genre_growth_ranking(spark, tables_dir):
+    """Qualifying genres from slowest to fastest median growth."""
     return analyses.genre_growth_ranking(models(spark, tables_dir).genre_growth)
 
 
 def report_summary(spark, tables_dir):
+    """Headline numbers of the published report."""
     return models(spark, tables_dir).report_summary
 
 
 def report_top_growers(spark, tables_dir, pattern: str = DENYLIST):
+    """Top ten small fast growers for the report, unsafe names redacted in place."""
     return models(spark, tables_dir, pattern).report_top_growers
 
 
 def report_top_genres(spark, tables_dir):
+    """The five qualifying genres with the highest median growth."""
     return models(spark, tables_dir).report_top_genres
 
 
 def approx_listener_percentile(spark, tables_dir):
+    """Global listener percentile from one quantile sketch (error under 0.001)."""
     return analyses.approx_listener_percentile(models(spark, tables_dir).panel)
 
 
 def approx_band_quantiles(spark, tables_dir):
+    """Per band quartiles of latest listeners from mergeable sketches."""
     return analyses.approx_band_quantiles(models(spark, tables_dir).artist_core)
 
 
@@ -207,27 +249,32 @@ def _requests(spark, tables_dir):
 
 
 def lookup_profiles(spark, tables_dir, pattern: str = DENYLIST):
+    """Answers a batch of profile requests by slug."""
     m = models(spark, tables_dir, pattern)
     return lookups.lookup_profiles(_requests(spark, tables_dir), m.profile_core)
 
 
 def lookup_timeseries(spark, tables_dir, pattern: str = DENYLIST):
+    """Answers a batch of series requests with each artist's indexed series."""
     m = models(spark, tables_dir, pattern)
     return lookups.lookup_timeseries(_requests(spark, tables_dir), m.profile_core, m.indexed_timeseries)
 
 
 def lookup_neighbors(spark, tables_dir, pattern: str = DENYLIST):
+    """Answers a batch of similar-artist requests with ranked neighbours."""
     m = models(spark, tables_dir, pattern)
     return lookups.lookup_neighbors(_requests(spark, tables_dir), m.profile_core, m.top_neighbors)
 
 
 def compare_to_cohort(spark, tables_dir, pattern: str = DENYLIST):
+    """Each requested artist's series beside its genre or band cohort quartiles."""
     m = models(spark, tables_dir, pattern)
     return lookups.compare_to_cohort(_requests(spark, tables_dir), m.profile_core, m.indexed_timeseries,
                                      m.cohort_weekly)
 
 
 def compare_to_peers(spark, tables_dir, pattern: str = DENYLIST):
+    """Each requested artist's series beside quartiles of its neighbours."""
     m = models(spark, tables_dir, pattern)
     return lookups.compare_to_peers(_requests(spark, tables_dir), m.profile_core, m.indexed_timeseries,
                                     m.top_neighbors)
@@ -239,43 +286,53 @@ def _searchable(m):
 
 
 def search_artists(spark, tables_dir, pattern: str = DENYLIST):
+    """Answers a batch of fuzzy name searches: trigram similarity or prefix match."""
     return search.search_artists(_requests(spark, tables_dir), _searchable(models(spark, tables_dir, pattern)))
 
 
 def suggest_artists(spark, tables_dir, pattern: str = DENYLIST):
+    """Up to five loose matches for valid searches that found nothing."""
     return search.suggest_artists(_requests(spark, tables_dir), _searchable(models(spark, tables_dir, pattern)))
 
 
 def lookup_leaderboard(spark, tables_dir, pattern: str = DENYLIST):
+    """Answers a batch of leaderboard requests, one slice each."""
     return lookups.lookup_leaderboard(_requests(spark, tables_dir), models(spark, tables_dir, pattern).leaderboards)
 
 
 def lookup_genres(spark, tables_dir):
+    """Answers genre requests: the whole overview or one genre by name."""
     return lookups.lookup_genres(_requests(spark, tables_dir), models(spark, tables_dir).genre_overview)
 
 
 # --- landed responses and loads -----------------------------------------------------
 def classify_responses(spark, tables_dir):
+    """Labels every landed API response ok, retryable, not found or fatal."""
     return R.classify_responses(Tables(spark, tables_dir).api_responses)
 
 
 def resolve_fetch_outcomes(spark, tables_dir):
+    """Reduces each artist's info responses to counters, dead or retry."""
     return R.resolve_fetch_outcomes(Tables(spark, tables_dir).api_responses)
 
 
 def decode_tag_vocabulary(spark, tables_dir):
+    """The cleaned, ordered genre vocabulary from the top-tags response."""
     return R.decode_tag_vocabulary(Tables(spark, tables_dir).api_responses)
 
 
 def decode_chart_pages(spark, tables_dir):
+    """Ranked chart entries from landed chart pages."""
     return R.decode_chart_pages(Tables(spark, tables_dir).api_responses)
 
 
 def decode_genre_members(spark, tables_dir):
+    """Ranked genre and country members from landed top-artist lists."""
     return R.decode_genre_members(Tables(spark, tables_dir).api_responses)
 
 
 def decode_similar_edges(spark, tables_dir):
+    """Scored candidate edges from landed similar-artist lists."""
     return R.decode_similar_edges(Tables(spark, tables_dir).api_responses)
 
 
@@ -291,18 +348,21 @@ def upsert_artists_from_mentions(spark, tables_dir, out_dir: str | None = None):
 
 
 def tracked_population(spark, tables_dir):
+    """The tracked artists and which tables make them tracked."""
     t = Tables(spark, tables_dir)
     return loads.tracked_population(t.artists, t.weekly_charts, t.genre_artists, t.country_artists,
                                     t.artist_snapshots)
 
 
 def snapshot_worklist(spark, tables_dir, snapshot_date: dt.date = RUN_DATE, limit: int | None = None):
+    """Artists still to fetch for a week, so a stopped load can resume."""
     t = Tables(spark, tables_dir)
     return loads.snapshot_worklist(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
                                    t.country_artists, snapshot_date, limit)
 
 
 def similarity_worklist(spark, tables_dir, limit: int | None = None):
+    """Tracked artists without outgoing edges, charted first, for the backfill."""
     t = Tables(spark, tables_dir)
     return loads.similarity_worklist(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
                                      t.country_artists, t.artist_similarities, limit)
@@ -317,36 +377,42 @@ def weekly_snapshot_load(spark, tables_dir, run_date: dt.date = RUN_DATE, state_
 
 
 def seed_chart_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
+    """New chart rows for the run date from landed chart pages."""
     t = Tables(spark, tables_dir)
     rows, _ = loads.seed_chart_artists(t.api_responses, t.artists, t.weekly_charts, run_date)
     return rows
 
 
 def seed_genre_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
+    """New genre memberships from landed top-tag and per-genre lists."""
     t = Tables(spark, tables_dir)
     rows, _, _ = loads.seed_genre_artists(t.api_responses, t.artists, t.genres, t.genre_artists, run_date)
     return rows
 
 
 def seed_country_artists(spark, tables_dir):
+    """New country memberships from landed per-country lists."""
     t = Tables(spark, tables_dir)
     rows, _ = loads.seed_country_artists(t.api_responses, t.artists, t.countries, t.country_artists)
     return rows
 
 
 def seed_similar_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
+    """New similarity edges from landed similar-artist lists."""
     t = Tables(spark, tables_dir)
     rows, _ = loads.seed_similar_artists(t.api_responses, t.artists, t.artist_similarities, run_date)
     return rows
 
 
 def dedupe_artists(spark, tables_dir):
+    """Artists merged into the lowest id sharing their name up to case and spaces."""
     t = Tables(spark, tables_dir)
     return loads.dedupe_artists(t.artists, t.artist_snapshots, t.artist_similarities, t.weekly_charts,
                                 t.genre_artists, t.country_artists)["dupes"]
 
 
 def prune_orphan_artists(spark, tables_dir):
+    """Artists with no history, chart, genre or country row, and their edges."""
     t = Tables(spark, tables_dir)
     return loads.prune_orphan_artists(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
                                       t.country_artists, t.artist_similarities)["orphans"]
@@ -361,14 +427,17 @@ def _base_tables(spark, tables_dir):
 
 
 def check_not_null(spark, tables_dir):
+    """Required base-table columns holding nulls."""
     return quality.check_not_null(_base_tables(spark, tables_dir))
 
 
 def check_unique_keys(spark, tables_dir):
+    """Repeated values of declared unique keys."""
     return quality.check_unique_keys(_base_tables(spark, tables_dir))
 
 
 def check_accepted_values(spark, tables_dir, pattern: str = DENYLIST):
+    """Enumerated serving columns holding values outside their lists."""
     m = models(spark, tables_dir, pattern)
     bands = config.BAND_LABELS
     return quality.check_accepted_values([
@@ -380,6 +449,7 @@ def check_accepted_values(spark, tables_dir, pattern: str = DENYLIST):
 
 
 def check_relationships(spark, tables_dir):
+    """Child rows whose key has no parent row."""
     t = _base_tables(spark, tables_dir)
     a = t["artists"]
     return quality.check_relationships([
@@ -395,6 +465,7 @@ def check_relationships(spark, tables_dir):
 
 
 def check_grain(spark, tables_dir):
+    """Repeated grain keys of the series and cohort tables."""
     m = models(spark, tables_dir)
     return quality.check_grain([
         ("indexed_timeseries", m.indexed_timeseries, ["artist_id", "snapshot_date"]),
@@ -403,10 +474,12 @@ def check_grain(spark, tables_dir):
 
 
 def check_single_row(spark, tables_dir, pattern: str = DENYLIST, as_of: dt.date = RUN_DATE):
+    """Fails when the health table does not have exactly one row."""
     return quality.check_single_row(models(spark, tables_dir, pattern, as_of=as_of).data_health)
 
 
 def load_diagnostics(spark, tables_dir):
+    """Runbook findings after a load."""
     t = Tables(spark, tables_dir)
     return quality.load_diagnostics(t.artists, t.weekly_charts, t.genres)
 
@@ -417,15 +490,18 @@ CLIENT_SALT = "panelcast"
 
 
 def request_rate_audit(spark, tables_dir, salt: str = CLIENT_SALT):
+    """The per-client sliding-window request limit replayed over the whole log."""
     return ratelimit.request_rate_audit(Tables(spark, tables_dir).request_log, salt)
 
 
 def stream_request_rate(spark, tables_dir, salt: str = CLIENT_SALT, out_dir: str | None = None):
+    """The request limit as a stream with per-client state."""
     from .streaming.ratelimit import run_rate_stream
     return run_rate_stream(spark, stream_path(tables_dir, "request_log"), out_dir or scratch_dir(spark, "rate"), salt)
 
 
 def stream_snapshot_ingest(spark, tables_dir, state_dir: str | None = None):
+    """Snapshot ingestion from response files as they land."""
     from .streaming.snapshots import stream_snapshot_ingest as run
     t = Tables(spark, tables_dir)
     return run(spark, stream_path(tables_dir, "api_responses"), t.artist_snapshots,
@@ -434,21 +510,25 @@ def stream_snapshot_ingest(spark, tables_dir, state_dir: str | None = None):
 
 # --- whole builds -------------------------------------------------------------------------
 def model_rebuild(spark, tables_dir, pattern: str = DENYLIST, out_dir: str | None = None):
+    """Writes every mart and serving table as one consistent set."""
     from .plans.rebuild import model_rebuild as run
     return run(spark, Tables(spark, tables_dir), pattern, out_dir or scratch_dir(spark, "rebuild"), as_of=RUN_DATE)
 
 
 def stats_report(spark, tables_dir, pattern: str = DENYLIST):
+    """The published report as one JSON document."""
     from .plans.rebuild import stats_report as build
     return build(models(spark, tables_dir, pattern))
 
 
 def weekly_refresh(spark, tables_dir, pattern: str = DENYLIST, run_date: dt.date = RUN_DATE,
                    state_dir: str | None = None):
+    """Weekly run: load the week, rebuild all tables, publish the report."""
     from .plans.rebuild import weekly_refresh as run
     return run(spark, Tables(spark, tables_dir), pattern, run_date, state_dir or scratch_dir(spark, "refresh"))
 
 
 def artist_page_bundle(spark, tables_dir, pattern: str = DENYLIST):
+    """Everything an artist page needs, for a batch of slugs."""
     from .plans.rebuild import artist_page_bundle as build
     return build(_requests(spark, tables_dir), models(spark, tables_dir, pattern))
