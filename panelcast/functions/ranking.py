@@ -204,3 +204,14 @@ def exact_quantiles(df: DataFrame, value_col: str, group_cols: Sequence[str], pr
                                       for i, name in enumerate(names)])
     result = totals.withColumnRenamed("_total", "n").join(wide, gcols, "left")
     return result if group_cols else result.drop("_all")
+
+
+def sorted_array_quantile(arr: Column, n: Column, num: int, den: int = 100) -> Column:
+    """Interpolated quantile (num/den) of a sorted array of n decimals, rounded half away from
+    zero to 2 places.  For groups of bounded size (such as an artist's top-k neighbours)."""
+    pos = (n - 1) * num
+    lo = F.floor(pos / den)
+    frac = (pos % den).cast("decimal(20,0)") / F.lit(den)
+    lo_v = F.element_at(arr, (lo + 1).cast("int"))
+    hi_v = F.element_at(arr, F.least(lo + 2, n).cast("int"))
+    return F.when(n > 0, F.round(lo_v + (hi_v - lo_v) * frac, 2).cast("double"))

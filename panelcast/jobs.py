@@ -233,6 +233,12 @@ def report_top_genres(spark, tables_dir):
     return models(spark, tables_dir).report_top_genres
 
 
+def neighbor_growth_gap(spark, tables_dir, pattern: str = DENYLIST):
+    """Each artist's series growth against the median growth of its top neighbours."""
+    m = models(spark, tables_dir, pattern)
+    return analyses.neighbor_growth_gap(m.profile_core, m.top_neighbors)
+
+
 def approx_listener_percentile(spark, tables_dir):
     """Global listener percentile from one quantile sketch (error under 0.001)."""
     return analyses.approx_listener_percentile(models(spark, tables_dir).panel)

@@ -11,7 +11,8 @@ from pyspark.ml.feature import Bucketizer
 
 from .. import config
 from ..functions.numeric import exact_mean, exact_ratio, round_half_up
-from ..functions.ranking import checkpointed, exact_quantiles, global_row_number, ntile_from_row_number
+from ..functions.ranking import (checkpointed, exact_quantiles, global_row_number, ntile_from_row_number,
+                                 sorted_array_quantile)
 from ..functions.text import matches_denylist, require_pattern
 
 
@@ -190,3 +191,23 @@ def approx_band_quantiles(base: DataFrame, accuracy: int = 10_000) -> DataFrame:
                                       .alias("_q"))
     return q.select("size_band", *[F.col("_q")[i].cast("double").alias(c)
                                    for i, c in enumerate(("p25", "median", "p75", "p90"))])
+
+
+def neighbor_growth_gap(profile: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Does network position predict growth?  Per artist with series growth: how many of its
+    top neighbours have growth, their median growth, and the artist's growth minus that
+    median (2 places; null without such neighbours).  A neighbour list holds at most k
+    artists, so each median is over a bounded, sorted array."""
+    own = profile.where(F.col("total_pct_growth").isNotNull()).select(
+        "artist_id", "size_band", "total_pct_growth")
+    nb = neighbors.where(F.col("total_pct_growth").isNotNull()).select(
+        "artist_id", F.col("total_pct_growth").cast("decimal(20,2)").alias("_g"))
+    agg = nb.groupBy("artist_id").agg(F.count(F.lit(1)).alias("neighbor_count"),
+                                      F.array_sort(F.collect_list("_g")).alias("_vals"))
+    med = sorted_array_quantile(F.col("_vals"), F.col("neighbor_count"), 50)
+    j = own.join(agg.select("artist_id", "neighbor_count", med.alias("neighbor_median_growth")), "artist_id", "left")
+    gap = (F.col("total_pct_growth").cast("decimal(20,2)")
+           - F.col("neighbor_median_growth").cast("decimal(20,2)")).cast("double")
+    return j.select("artist_id", "size_band", "total_pct_growth",
+                    F.coalesce("neighbor_count", F.lit(0)).cast("bigint").alias("neighbor_count"),
+                    "neighbor_median_growth", F.round(gap, 2).alias("growth_gap"))

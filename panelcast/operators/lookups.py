@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.ranking import broadcast_if_small
+from ..functions.ranking import broadcast_if_small, sorted_array_quantile
 from .requests import parse_limit, requests_for, restrict_to_keys, slug_id
 
 
@@ -109,16 +109,6 @@ def compare_to_cohort(requests: DataFrame, profile: DataFrame, series: DataFrame
     return _compare_output(j, pts)
 
 
-def _sorted_quantile(arr: Column, n: Column, num: int, den: int = 100) -> Column:
-    """Interpolated quantile (num/den) of a sorted array of decimals holding n values."""
-    pos = (n - 1) * num
-    lo = F.floor(pos / den)
-    frac = (pos % den).cast("decimal(20,0)") / F.lit(den)
-    lo_v = F.element_at(arr, (lo + 1).cast("int"))
-    hi_v = F.element_at(arr, F.least(lo + 2, n).cast("int"))
-    return F.when(n > 0, F.round(lo_v + (hi_v - lo_v) * frac, 2).cast("double"))
-
-
 def compare_to_peers(requests: DataFrame, profile: DataFrame, series: DataFrame,
                      neighbors: DataFrame) -> DataFrame:
     """The artist's indexed series beside per-date quartiles of its top neighbours' indexes.
@@ -133,9 +123,9 @@ def compare_to_peers(requests: DataFrame, profile: DataFrame, series: DataFrame,
     pv = peers.join(peer_series, "_peer").groupBy("artist_id", "snapshot_date").agg(
         F.count(F.lit(1)).alias("cohort_count"), F.array_sort(F.collect_list("_v")).alias("_vals"))
     n = F.size("_vals")
-    pv = pv.select("artist_id", "snapshot_date", "cohort_count", _sorted_quantile(F.col("_vals"), n, 25).alias("p25"),
-                   _sorted_quantile(F.col("_vals"), n, 50).alias("median"),
-                   _sorted_quantile(F.col("_vals"), n, 75).alias("p75"))
+    pv = pv.select("artist_id", "snapshot_date", "cohort_count", sorted_array_quantile(F.col("_vals"), n, 25).alias("p25"),
+                   sorted_array_quantile(F.col("_vals"), n, 50).alias("median"),
+                   sorted_array_quantile(F.col("_vals"), n, 75).alias("p75"))
     pts = ok.join(own, "artist_id").join(pv, ["artist_id", "snapshot_date"], "left")
     pts = pts.withColumn("cohort_count", F.coalesce("cohort_count", F.lit(0)).cast("bigint")).withColumn(
         "band_width", F.round(F.col("p75") - F.col("p25"), 2))

@@ -106,3 +106,24 @@ def test_stats_report_document(spark, model):
     growth = [a["total_pct_growth"] for a in doc["top_growing_artists"]]
     assert growth == sorted(growth, reverse=True) and len(growth) <= 10
     assert doc["summary"]["latest_snapshot"] == "2026-08-16"
+
+
+def test_neighbor_growth_gap_brute_force(spark, model):
+    from panelcast.operators.analyses import neighbor_growth_gap
+    got = {r.artist_id: r for r in neighbor_growth_gap(model.profile_core, model.top_neighbors).collect()}
+    growth = {r.artist_id: r.total_pct_growth for r in model.profile_core.collect()}
+    nbs = {}
+    for r in model.top_neighbors.collect():
+        if r.total_pct_growth is not None:
+            nbs.setdefault(r.artist_id, []).append(r.total_pct_growth)
+    assert set(got) == {a for a, g in growth.items() if g is not None}
+    for a, r in got.items():
+        vals = nbs.get(a, [])
+        assert r.neighbor_count == len(vals)
+        med = _q(vals, "0.5")
+        assert r.neighbor_median_growth == med
+        if med is None:
+            assert r.growth_gap is None
+        else:
+            want = float((Decimal(str(growth[a])) - Decimal(str(med))).quantize(Decimal("0.01")))
+            assert r.growth_gap == want
