@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from . import config
-from .operators import analyses, entities, growth, loads, lookups, panel as panel_ops, quality, ratelimit, search, serving
+from .operators import analyses, entities, loads, lookups, panel as panel_ops, quality, ratelimit, search, serving
 from .sources import responses as R
 from .sources.tables import scratch_dir, stream_path, write_table
 from .plans.models import Models

@@ -1,7 +1,6 @@
 """Approximate percentiles and band quantiles stay within their stated error."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from panelcast import jobs
 

@@ -3,7 +3,6 @@
 import datetime as dt
 import itertools
 
-from pyspark.sql import functions as F
 
 from panelcast.functions.text import trigrams
 from panelcast.operators import ratelimit, search
