@@ -132,3 +132,38 @@ def test_seeds_rerun_add_nothing(spark, sf001):
     # Every new edge target resolves to an artist of the updated table.
     ids = artists3.select(F.col("id").alias("similar_artist_id"))
     assert edges.join(ids, "similar_artist_id", "left_anti").count() == 0
+
+
+def test_dedupe_and_prune_write_consistent_tables(spark, sf001):
+    from panelcast.operators import quality
+    from panelcast.sources.tables import Tables
+    t = Tables(spark, sf001)
+    out = loads.dedupe_artists(t.artists, t.artist_snapshots, t.artist_similarities, t.weekly_charts,
+                               t.genre_artists, t.country_artists)
+    losers = out["dupes"].select(F.col("loser_id").alias("id"))
+    assert losers.count() > 0
+    assert out["artists"].join(losers, "id", "left_semi").count() == 0
+    assert out["artist_snapshots"].join(losers.withColumnRenamed("id", "artist_id"), "artist_id", "left_semi").count() == 0
+    for table, cols in (("artist_similarities", ["artist_id", "similar_artist_id"]), ("weekly_charts", ["artist_id"]),
+                        ("genre_artists", ["artist_id"]), ("country_artists", ["artist_id"])):
+        for c in cols:
+            assert out[table].join(losers.withColumnRenamed("id", c), c, "left_semi").count() == 0
+    # No identity key is repeated any more, and edge keys stay unique.
+    new = {"artists": out["artists"], "artist_snapshots": out["artist_snapshots"],
+           "weekly_charts": out["weekly_charts"], "artist_similarities": out["artist_similarities"],
+           "genres": t.genres, "genre_artists": out["genre_artists"]}
+    bad = quality.check_unique_keys(new).where(
+        F.col("check_name").isin("artists lower(trim(name))", "artist_similarities (artist_id, similar_name)",
+                                 "genre_artists (genre_id, artist_id)"))
+    assert bad.count() == 0
+
+    pr = loads.prune_orphan_artists(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
+                                    t.country_artists, t.artist_similarities)
+    orphans = pr["orphans"].select("id")
+    kept = pr["artist_similarities"]
+    assert kept.join(orphans.withColumnRenamed("id", "artist_id"), "artist_id", "left_semi").count() == 0
+    assert kept.join(orphans.withColumnRenamed("id", "similar_artist_id"), "similar_artist_id", "left_semi").count() == 0
+    # An edge between two orphans counts for each of them, so the sum bounds the deletions.
+    removed = pr["orphans"].agg(F.sum("edges_removed")).first()[0]
+    deleted = t.artist_similarities.count() - kept.count()
+    assert 0 < deleted <= removed
