@@ -43,15 +43,19 @@ def series_growth(series: DataFrame) -> DataFrame:
 
 def peer_percent_ranks(profile_core: DataFrame) -> DataFrame:
     """Percent rank of total growth among the artist's size band and among its primary
-    genre (4 places); artists without growth are left out of the population."""
+    genre (4 places); artists without growth are left out of the population.  Both ranks
+    come from one pass: each artist appears once per peer group, keyed by the group's kind."""
     pop = profile_core.select("artist_id", "size_band", "primary_genre", "total_pct_growth").where(
         F.col("total_pct_growth").isNotNull())
-    by_band = percent_rank(pop, "total_pct_growth", ["size_band"], "pct_rank_in_size_band")
-    with_genre = pop.where(F.col("primary_genre").isNotNull())
-    by_genre = percent_rank(with_genre, "total_pct_growth", ["primary_genre"], "pct_rank_in_genre")
-    ids = profile_core.select("artist_id")
-    return (ids.join(by_band.select("artist_id", "pct_rank_in_size_band"), "artist_id", "left")
-            .join(by_genre.select("artist_id", "pct_rank_in_genre"), "artist_id", "left"))
+    groups = F.array(F.struct(F.lit("band").alias("kind"), F.col("size_band").alias("peer")),
+                     F.struct(F.lit("genre").alias("kind"), F.col("primary_genre").alias("peer")))
+    stacked = pop.select("artist_id", "total_pct_growth", F.explode(groups).alias("g")).select(
+        "artist_id", "total_pct_growth", "g.kind", "g.peer").where(F.col("peer").isNotNull())
+    ranked = percent_rank(stacked, "total_pct_growth", ["kind", "peer"], "_pr")
+    wide = ranked.groupBy("artist_id").agg(
+        F.max(F.when(F.col("kind") == "band", F.col("_pr"))).alias("pct_rank_in_size_band"),
+        F.max(F.when(F.col("kind") == "genre", F.col("_pr"))).alias("pct_rank_in_genre"))
+    return profile_core.select("artist_id").join(wide, "artist_id", "left")
 
 
 PROFILE_COLUMNS = (
