@@ -534,7 +534,9 @@ def weekly_refresh(spark, tables_dir, pattern: str = DENYLIST, run_date: dt.date
     return run(spark, Tables(spark, tables_dir), pattern, run_date, state_dir or scratch_dir(spark, "refresh"))
 
 
-def artist_page_bundle(spark, tables_dir, pattern: str = DENYLIST):
-    """Everything an artist page needs, for a batch of slugs."""
-    from .plans.rebuild import artist_page_bundle as build
-    return build(_requests(spark, tables_dir), models(spark, tables_dir, pattern))
+def artist_page_bundle(spark, tables_dir, pattern: str = DENYLIST, rebuild_dir: str | None = None):
+    """Everything an artist page needs, for a batch of slugs (from a finished rebuild if given)."""
+    from .plans.rebuild import RebuiltModels, artist_page_bundle as build
+    m = (RebuiltModels(Tables(spark, tables_dir), pattern, rebuild_dir, as_of=RUN_DATE) if rebuild_dir
+         else models(spark, tables_dir, pattern))
+    return build(_requests(spark, tables_dir), m)

@@ -71,6 +71,20 @@ def model_rebuild(spark: SparkSession, tables: Tables, pattern: str, out_dir: st
     return spark.createDataFrame(rows, "table string, rows bigint, path string")
 
 
+class RebuiltModels(Models):
+    """The model graph over a finished rebuild: every table it wrote is read from
+    ``rebuild_dir`` instead of recomputed, so request answers join small, sorted serving
+    tables."""
+
+    def __init__(self, tables: Tables, pattern: str, rebuild_dir: str, **kw):
+        super().__init__(tables, pattern, **kw)
+        spark = tables.spark
+        for name in REBUILD_OUTPUTS:
+            self.__dict__[name] = spark.read.parquet(f"{rebuild_dir}/{name}")
+        self.__dict__["artist_core"] = self.__dict__["artist_base"]
+        self.__dict__["profile_core"] = self.__dict__["artist_profile"]
+
+
 def _persisted_panel(spark: SparkSession, m: Models, out_dir: str) -> DataFrame:
     path = f"{out_dir}/_panel"
     write_table(m.panel, path, ["artist_id", "snapshot_date"])
@@ -133,9 +147,11 @@ def artist_page_bundle(requests: DataFrame, m: Models) -> DataFrame:
     profile, series, neighbours and both comparisons."""
     from ..functions.ranking import checkpointed
     from ..operators import lookups
-    # The five answers read the same serving tables; materialize them once.
-    for name in ("profile_core", "indexed_timeseries", "top_neighbors", "cohort_weekly"):
-        m.__dict__[name] = checkpointed(getattr(m, name))
+    # The five answers read the same serving tables; materialize them once (a rebuild
+    # has them written already).
+    if not isinstance(m, RebuiltModels):
+        for name in ("profile_core", "indexed_timeseries", "top_neighbors", "cohort_weekly"):
+            m.__dict__[name] = checkpointed(getattr(m, name))
     slugs = requests.where(F.col("endpoint") == "profile").select("request_id", "slug")
     fan = slugs.select("request_id", "slug", F.explode(F.array(*[F.struct(F.lit(e).alias("endpoint"), F.lit(v).alias("vs"))
                        for e, v in (("profile", None), ("timeseries", None), ("similar", None),

@@ -127,3 +127,13 @@ def test_neighbor_growth_gap_brute_force(spark, model):
         else:
             want = float((Decimal(str(growth[a])) - Decimal(str(med))).quantize(Decimal("0.01")))
             assert r.growth_gap == want
+
+
+def test_bundle_from_rebuild_equals_direct(spark, sf001, tmp_path):
+    out = str(tmp_path / "rebuild")
+    jobs.model_rebuild(spark, sf001, out_dir=out).collect()
+    direct = jobs.artist_page_bundle(spark, sf001)
+    rebuilt = jobs.artist_page_bundle(spark, sf001, rebuild_dir=out)
+    cols = ["request_id", "status", "artist_id", "slug", "weeks_tracked", "points", "neighbors"]
+    a, b = direct.select(*cols), rebuilt.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
