@@ -5,13 +5,16 @@ of 2^32 places, a second one, shifted by one place per coordinate, orders them,
 coordinate of the signature is the smallest place reached.  Coordinates are banded; sets that
 agree on a whole band share a bucket.  Every link is then confirmed on the full shingle sets.
 
-Identical sets are one node from the start.  In a bucket, every set is compared with one leader
-only.  Sets that end in another component than their leader are compared with the other sets
-of their bucket, except where the two similarities to the leader already rule a link out (the
-Jaccard distance obeys the triangle inequality).  So a bucket of n near copies costs n
-comparisons, not n squared, and no pair that shares a bucket is skipped unproven.  With 24
-bands of 4 coordinates a pair of similarity 0.8 shares no bucket with probability 3e-6 (at 0.85:
-2e-8), and groups usually hold several links.
+Identical sets are one node from the start.  Before any two sets are compared, the shingles that no
+other candidate has are counted: they bound what a set can share, which rules out links to sets
+beyond a certain size, and often all of them.  In a bucket, every set left is compared with one leader only, the one
+with the fewest shingles of its own (the original among its edited copies).  Sets that do not join it
+choose another leader among themselves.  Pairs still in different components are compared one by
+one, except where the counts, or the two similarities to the first leader, rule a link out (the Jaccard
+distance obeys the triangle inequality).  So a bucket of n near copies costs about n comparisons, not n
+squared, and no pair that shares a bucket is skipped unproven.  With 24 bands of 4 coordinates a
+pair of similarity 0.8 shares no bucket with probability 3e-6 (at 0.85: 2e-8), and groups usually
+hold several links.
 """
 
 from __future__ import annotations
@@ -87,6 +90,41 @@ def _compared(pairs: DataFrame, full: DataFrame) -> DataFrame:
                     (F.size("shingles_a") + F.size("shingles_b") - shared).alias("joined")))
 
 
+def _linkable(full: DataFrame, percent: int) -> DataFrame:
+    """(set_id, size, common, own) of the sets that can have a link at all; common counts the shingles
+    that other candidates have too, own the rest."""
+    held = full.select(F.xxhash64("set_id").alias("holder"), F.explode("shingles").alias("shingle"))
+    own = (held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("holder").alias("holder")).where("n = 1")
+           .groupBy("holder").agg(F.count("*").alias("own")))
+    counted = (full.select("set_id", F.size("shingles").alias("size"), F.xxhash64("set_id").alias("holder"))
+               .join(own, "holder", "left").fillna(0, ["own"]).withColumn("common", F.col("size") - F.col("own")))
+    return counted.where(F.col("common") * 100 >= F.col("size") * percent).drop("holder")
+
+
+def _led(members: DataFrame) -> DataFrame:
+    """Members of buckets of two or more, with the leader of their bucket."""
+    leaders = (members.groupBy("bucket").agg(F.min(F.struct("own", "set_id")).alias("first"), F.count("*").alias("n"))
+               .where("n > 1").select("bucket", F.col("first.set_id").alias("leader")))
+    return members.join(leaders, "bucket")
+
+
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    return _led(members).where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
+
+
+def _rooted(led: DataFrame, roots: DataFrame) -> DataFrame:
+    """``led`` with the component of each member; a set without links is its own."""
+    return (led.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id")))
+
+
+def _strays(led: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members that are not in the component of their leader."""
+    leads = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root"))
+    return (_rooted(led, roots).join(leads, "leader", "left")
+            .where(F.col("root") != F.coalesce("leader_root", "leader")).drop("root", "leader_root"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Group ``docs`` (doc_id, text) linked by a shingle similarity of ``percent`` % or more.
 
@@ -99,47 +137,44 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     sets = (profiles.where("set_id is not null").groupBy("set_id")
             .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
     buckets = sets.select("set_id", F.explode("bands").alias("bucket"))
-    leaders = (buckets.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    members = materialized(buckets.join(leaders, "bucket"))
+    shared_buckets = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = materialized(buckets.join(shared_buckets, "bucket"))
 
     # Full sets of the documents in any shared bucket, made anew from their texts.
-    wanted = members.select("set_id").distinct()
-    sources = (profiles.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-               .select("doc_id").distinct())
-    full = materialized(
-        id_and_text(docs).join(sources, "doc_id", "left_semi")
-        .mapInArrow(lambda it: _full_sets(it, width), "set_id binary, shingles array<long>")
-        .dropDuplicates(["set_id"]))
-
-    to_leader = materialized(_compared(
-        members.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct(),
-        full))
+    sources = (profiles.join(members.select("set_id").distinct(), "set_id", "left_semi")
+               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    full = materialized(id_and_text(docs).join(sources, "doc_id", "left_semi")
+                        .mapInArrow(lambda it: _full_sets(it, width), "set_id binary, shingles array<long>")
+                        .dropDuplicates(["set_id"]))
+    members = materialized(members.join(_linkable(full, percent), "set_id"))
+
+    to_leader = materialized(_compared(_leader_pairs(members), full))
     linked = F.col("shared") * 100 >= F.col("joined") * percent
     links = to_leader.where(linked).select("a", "b")
     roots = connected_components(links)
 
-    # Members that did not join their leader's component, against the rest of their buckets.
-    placed = (members
-              .join(to_leader.select(F.col("a").alias("leader"), F.col("b").alias("set_id"),
-                                     (F.col("shared") / F.col("joined")).alias("near")), ["leader", "set_id"], "left")
-              .join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
-              .join(roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root")), "leader", "left")
-              .select("bucket", "set_id", F.coalesce("near", F.lit(1.0)).alias("near"),
-                      F.coalesce("root", "set_id").alias("root"),
-                      F.coalesce("leader_root", "leader").alias("leader_root")))
-    placed = materialized(placed)
-    strays = placed.where("root != leader_root").select(
-        "bucket", F.col("set_id").alias("a"), F.col("near").alias("near_a"), F.col("root").alias("root_a"))
-    others = placed.where("near < 1").select(
-        "bucket", F.col("set_id").alias("b"), F.col("near").alias("near_b"), F.col("root").alias("root_b"))
+    # Members that did not join their leader's component gather around leaders of their own.
+    near = to_leader.select(F.col("a").alias("leader"), F.col("b").alias("set_id"),
+                            (F.col("shared") / F.col("joined")).alias("near"))
+    first = materialized(_led(members).join(near, ["leader", "set_id"], "left").fillna(1.0, ["near"]))
+    second = materialized(_compared(_leader_pairs(_strays(first, roots).drop("leader")), full).where(linked).select("a", "b"))
+    if has_rows(second):
+        links = links.union(second)
+        roots = connected_components(links)
+
+    # What is left: members of other components than their leader's, against the rest of their buckets.
+    rooted = _rooted(first, roots)
+    sides = [rooted.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "near", "root", "size", "common")])
+             for side in "ab"]
+    strays = sides[0].join(_strays(first, roots).select("bucket", F.col("set_id").alias("set_id_a")), ["bucket", "set_id_a"], "left_semi")
     slack = 1 - percent / 100 + 1e-9
-    left = (strays.join(others, "bucket")
-            .where((F.col("root_a") != F.col("root_b")) & (F.abs(F.col("near_a") - F.col("near_b")) <= slack))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = materialized(_compared(left, full).where(linked).select("a", "b"))
-    if has_rows(more):
-        roots = connected_components(links.unionByName(more))
+    left = (strays.join(sides[1].where("near_b < 1"), "bucket")
+            .where((F.col("root_a") != F.col("root_b")) & (F.abs(F.col("near_a") - F.col("near_b")) <= slack)
+                   & (F.least("common_a", "common_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent))
+            .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
+    last = materialized(_compared(left, full).where(linked).select("a", "b"))
+    if has_rows(last):
+        roots = connected_components(links.union(last))
 
     grouped = sets.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
