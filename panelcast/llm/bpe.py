@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 # Pieces remembered by one Python worker; at about 200 bytes each this bounds the memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_600_000
 
 
 class PieceCache:

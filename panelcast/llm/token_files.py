@@ -69,12 +69,13 @@ def _encoder(path: str) -> TextEncoder:
 
 def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000, sample_chars: int = 20_000,
                      dictionary_bytes: int = 1 << 16) -> bytes:
-    """A dictionary from the ids of ``sample_docs`` whole documents of at most ``sample_chars``
+    """A dictionary from the ids of ``sample_docs`` whole documents of up to ``sample_chars``
     characters (longer ones compress well without), picked by a hash of their id.  Too little
     text gives an empty dictionary, which means plain frames."""
     import zstandard
-    rows = (id_and_text(docs).where(F.length("text").between(1, sample_chars))
-            .orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample_docs).select("text").collect())
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_docs)
+    rows = (id_and_text(docs).join(F.broadcast(picked), "doc_id", "left_semi")
+            .where(F.length("text").between(1, sample_chars)).select("text").limit(sample_docs).collect())
     samples = _encoder(tokenizer)([r.text for r in rows])
     try:
         return zstandard.train_dictionary(dictionary_bytes, samples).as_bytes()
@@ -82,7 +83,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000, s
         return b""
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, level: int = 3) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, level: int = 1) -> None:
     """Write the ids of every whole text of ``docs`` (doc_id, text), ``end_id`` appended to each.
 
     A null or empty text holds only the end id.  Rows with the same doc_id are all written,
@@ -95,8 +96,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, l
         import zstandard
         encode = _encoder(tokenizer)
         end = np.array([end_id], encode.dtype).tobytes()
-        packer = zstandard.ZstdCompressor(
-            level=level, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        packer = zstandard.ZstdCompressor(level=level, dict_data=shared)
         part, block, total = TaskContext.get().partitionId(), 0, 0
         ids, offsets, counts, frames = [], [], [], bytearray()
 
