@@ -12,8 +12,8 @@ with the fewest shingles of its own (the original among its edited copies).  Set
 choose another leader among themselves.  Pairs still in different components are compared one by
 one, except where the counts, or the two similarities to the first leader, rule a link out (the Jaccard
 distance obeys the triangle inequality).  So a bucket of n near copies costs about n comparisons, not n
-squared, and no pair that shares a bucket is skipped unproven.  With 24 bands of 4 coordinates a
-pair of similarity 0.8 shares no bucket with probability 3e-6 (at 0.85: 2e-8), and groups usually
+squared, and no pair that shares a bucket is skipped unproven.  With 40 bands of 6 coordinates a
+pair of similarity 0.8 shares no bucket with probability 5e-6 (at 0.85: 6e-9), and groups usually
 hold several links.
 """
 
@@ -31,7 +31,7 @@ from .components import connected_components
 from .shared import has_rows, id_and_text, materialized, small_batches, utf8
 from .shingles import shingle_sets
 
-BANDS, ROWS = 24, 4
+BANDS, ROWS = 40, 6
 
 
 def _scramble(x: np.ndarray, a: int, b: int) -> np.ndarray:
