@@ -1,12 +1,13 @@
 """Run one job over a folder of base tables and write its result as Parquet.
 
-    python -m panelcast <job> <tables_dir> <out_dir> [--denylist REGEX]
+    python -m panelcast <job> <tables_dir> <out_dir> [--denylist REGEX] [--run-date DATE]
     python -m panelcast --list
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("tables_dir", nargs="?")
     p.add_argument("out_dir", nargs="?")
     p.add_argument("--denylist", help="regular expression of display-unsafe names")
+    p.add_argument("--run-date", type=dt.date.fromisoformat, help="Sunday of the week to load (YYYY-MM-DD)")
     p.add_argument("--list", action="store_true", help="list the jobs")
     a = p.parse_args(argv)
     if a.list:
@@ -39,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"panelcast-{a.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     fn = getattr(jobs, a.job)
     kwargs = {"pattern": a.denylist} if a.denylist and "pattern" in inspect.signature(fn).parameters else {}
+    if a.run_date and "run_date" in inspect.signature(fn).parameters:
+        kwargs["run_date"] = a.run_date
     fn(spark, a.tables_dir, **kwargs).write.mode("errorifexists").parquet(a.out_dir)
     remove_stages(spark)
     return 0

@@ -164,14 +164,14 @@ def _prob_fraction(p: float) -> tuple[int, int]:
 
 
 def exact_quantiles(df: DataFrame, value_col: str, group_cols: Sequence[str], probs: Sequence[float],
-                    names: Sequence[str], value_type: str = "decimal(38,10)") -> DataFrame:
+                    names: Sequence[str], value_type: str = "decimal(31,16)") -> DataFrame:
     """Interpolated quantiles (``percentile_cont``): for each prob q the value at 0-based
     position q * (n - 1) of the group's sorted non-null values, interpolated linearly.
 
     Values are first collapsed to distinct values with counts, ranked with
     ``running_total`` and the (at most two) values each quantile needs are fetched
     with a join, so no group is ever held in one task.  Returns one row per group with
-    ``n`` and one ``value_type`` column per name (null when the group has no values).
+    ``n`` and one unrounded decimal column per name (null when the group has no values).
     """
     gcols = list(group_cols) or ["_all"]
     src = df if group_cols else df.withColumn("_all", F.lit(0))
@@ -183,9 +183,10 @@ def exact_quantiles(df: DataFrame, value_col: str, group_cols: Sequence[str], pr
         pos_num = (F.col("_total") - 1) * F.lit(num)
         lo = F.floor(pos_num / den)
         frac = (pos_num % den).cast("decimal(20,0)") / F.lit(den)
+        # Four decimals hold every fraction exactly, and the product below keeps all its digits.
         hi = F.when(pos_num % den == 0, lo).otherwise(lo + 1)
         picks.append(F.struct(F.lit(i).alias("qi"), (lo + 1).alias("lo_rn"), (hi + 1).alias("hi_rn"),
-                              frac.cast("decimal(20,10)").alias("frac")))
+                              frac.cast("decimal(5,4)").alias("frac")))
     wanted = totals.select(*gcols, F.explode(F.array(*picks)).alias("w")).select(*gcols, "w.*")
     ends = wanted.select(*gcols, "qi", "frac", F.explode(F.array(
         F.struct(F.lit(0).alias("hi"), F.col("lo_rn").alias("rn")),
@@ -199,7 +200,7 @@ def exact_quantiles(df: DataFrame, value_col: str, group_cols: Sequence[str], pr
     per_q = hit.groupBy(*gcols, "qi", "frac").agg(
         F.max(F.when(F.col("hi") == 0, F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("hi") == 1, F.col("_v"))).alias("_hi"))
-    qv = (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("frac")).cast(value_type)
+    qv = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("frac")  # rounded by the caller, once
     wide = per_q.groupBy(*gcols).agg(*[F.max(F.when(F.col("qi") == i, qv)).alias(name)
                                       for i, name in enumerate(names)])
     result = totals.withColumnRenamed("_total", "n").join(wide, gcols, "left")

@@ -79,13 +79,12 @@ def matches_denylist(col, pattern: str) -> Column:
 
 
 def slug(id_col, name_norm_col, safe_col) -> Column:
-    """``<id>-<name>``: runs of non letters/digits become '-', ends stripped;
-    ``<id>-artist`` when nothing is left and ``<id>-redacted`` for unsafe names."""
-    body = F.regexp_replace(_c(name_norm_col), r"[^\p{L}\p{Nd}]+", "-")
-    body = F.regexp_replace(body, r"^-+|-+$", "")
-    body = F.coalesce(F.nullif(body, F.lit("")), F.lit("artist"))
-    body = F.when(_c(safe_col), body).otherwise(F.lit("redacted"))
-    return F.concat(_c(id_col).cast("string"), F.lit("-"), body)
+    """The id and the name's runs of letters and digits, joined by '-'; 'artist' stands for a name
+    without any, 'redacted' for an unsafe one."""
+    words = F.regexp_extract_all(_c(name_norm_col), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    named = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("artist")))
+    shown = F.when(_c(safe_col), named).otherwise(F.array(F.lit("redacted")))
+    return F.array_join(F.concat(F.array(_c(id_col).cast("string")), shown), "-")
 
 
 def trigrams(col) -> Column:

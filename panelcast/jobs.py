@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from . import config
 from .operators import analyses, entities, loads, lookups, panel as panel_ops, quality, ratelimit, search, serving
@@ -382,46 +383,66 @@ def weekly_snapshot_load(spark, tables_dir, run_date: dt.date = RUN_DATE, state_
     return run_weekly_load(spark, t, run_date, state_dir or scratch_dir(spark, "weekly-load"))
 
 
-def seed_chart_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
-    """New chart rows for the run date from landed chart pages."""
+def _stored(spark, report, tables, out_dir):
+    """Write new versions of ``tables`` and the report under ``out_dir``, a new folder; returns the report."""
+    out = out_dir or scratch_dir(spark, "tables")
+    for name, df in {**tables, "report": report}.items():
+        write_table(df, f"{out}/{name}")
+    return spark.read.schema(report.schema).parquet(f"{out}/report")
+
+
+def seed_chart_artists(spark, tables_dir, run_date: dt.date = RUN_DATE, out_dir: str | None = None):
+    """New chart rows for the run date from landed chart pages, appended with their artists."""
     t = Tables(spark, tables_dir)
-    rows, _ = loads.seed_chart_artists(t.api_responses, t.artists, t.weekly_charts, run_date)
-    return rows
+    rows, artists = loads.seed_chart_artists(t.api_responses, t.artists, t.weekly_charts, run_date)
+    charts = loads.append_with_ids(t.weekly_charts, rows, ["page", "rank", "artist_id"])
+    return _stored(spark, rows, {"weekly_charts": charts, "artists": artists}, out_dir)
 
 
-def seed_genre_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
-    """New genre memberships from landed top-tag and per-genre lists."""
+def seed_genre_artists(spark, tables_dir, run_date: dt.date = RUN_DATE, out_dir: str | None = None):
+    """New genre memberships from landed top-tag and per-genre lists, appended with their genres and artists."""
     t = Tables(spark, tables_dir)
-    rows, _, _ = loads.seed_genre_artists(t.api_responses, t.artists, t.genres, t.genre_artists, run_date)
-    return rows
+    rows, genres, artists = loads.seed_genre_artists(t.api_responses, t.artists, t.genres, t.genre_artists, run_date)
+    ids = genres.groupBy("genre").agg(F.min("id").alias("genre_id"))
+    members = loads.append_with_ids(t.genre_artists, rows.join(ids, "genre").withColumn("fetched_at", F.lit(run_date)),
+                                    ["genre_id", "artist_id"])
+    return _stored(spark, rows, {"genre_artists": members, "genres": genres, "artists": artists}, out_dir)
 
 
-def seed_country_artists(spark, tables_dir):
-    """New country memberships from landed per-country lists."""
+def seed_country_artists(spark, tables_dir, run_date: dt.date = RUN_DATE, out_dir: str | None = None):
+    """New country memberships from landed per-country lists, appended with their artists."""
     t = Tables(spark, tables_dir)
-    rows, _ = loads.seed_country_artists(t.api_responses, t.artists, t.countries, t.country_artists)
-    return rows
+    rows, artists = loads.seed_country_artists(t.api_responses, t.artists, t.countries, t.country_artists)
+    ids = t.countries.groupBy("country").agg(F.min("id").alias("country_id"))
+    members = loads.append_with_ids(t.country_artists, rows.join(ids, "country").withColumn("fetched_at", F.lit(run_date)),
+                                    ["country_id", "artist_id"])
+    return _stored(spark, rows, {"country_artists": members, "artists": artists}, out_dir)
 
 
-def seed_similar_artists(spark, tables_dir, run_date: dt.date = RUN_DATE):
-    """New similarity edges from landed similar-artist lists."""
+def seed_similar_artists(spark, tables_dir, run_date: dt.date = RUN_DATE, out_dir: str | None = None):
+    """New similarity edges from landed similar-artist lists, appended with their artists."""
     t = Tables(spark, tables_dir)
-    rows, _ = loads.seed_similar_artists(t.api_responses, t.artists, t.artist_similarities, run_date)
-    return rows
+    rows, artists = loads.seed_similar_artists(t.api_responses, t.artists, t.artist_similarities, run_date)
+    edges = loads.append_with_ids(t.artist_similarities, rows, ["artist_id", "similar_name"])
+    return _stored(spark, rows, {"artist_similarities": edges, "artists": artists}, out_dir)
 
 
-def dedupe_artists(spark, tables_dir):
-    """Artists merged into the lowest id sharing their name up to case and spaces."""
+def dedupe_artists(spark, tables_dir, out_dir: str | None = None):
+    """Merge artists into the lowest id sharing their name up to case and spaces, writing every table
+    that changes; returns the artists merged away."""
     t = Tables(spark, tables_dir)
-    return loads.dedupe_artists(t.artists, t.artist_snapshots, t.artist_similarities, t.weekly_charts,
-                                t.genre_artists, t.country_artists)["dupes"]
+    new = loads.dedupe_artists(t.artists, t.artist_snapshots, t.artist_similarities, t.weekly_charts,
+                               t.genre_artists, t.country_artists)
+    return _stored(spark, new.pop("dupes"), new, out_dir)
 
 
-def prune_orphan_artists(spark, tables_dir):
-    """Artists with no history, chart, genre or country row, and their edges."""
+def prune_orphan_artists(spark, tables_dir, out_dir: str | None = None):
+    """Write the tables without artists that have no history, chart, genre or country row, and without
+    their edges; returns those artists."""
     t = Tables(spark, tables_dir)
-    return loads.prune_orphan_artists(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
-                                      t.country_artists, t.artist_similarities)["orphans"]
+    new = loads.prune_orphan_artists(t.artists, t.artist_snapshots, t.weekly_charts, t.genre_artists,
+                                     t.country_artists, t.artist_similarities)
+    return _stored(spark, new.pop("orphans"), new, out_dir)
 
 
 # --- data quality ----------------------------------------------------------------------

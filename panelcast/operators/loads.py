@@ -33,6 +33,13 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, keys: list[str], order:
     return rows.join(table.select(*keys), keys, "left_anti")
 
 
+def append_with_ids(table: DataFrame, rows: DataFrame, order: list[str]) -> DataFrame:
+    """``table`` plus ``rows``, whose ids continue from its current maximum in ``order``."""
+    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    numbered = global_row_number(rows, order, (), "_rn").crossJoin(F.broadcast(top))
+    return table.unionByName(numbered.withColumn("id", F.col("_max") + F.col("_rn")).select(*table.columns))
+
+
 # --- tracked population and worklists --------------------------------------------------
 def _ids(df: DataFrame) -> DataFrame:
     return df.select(F.col("artist_id").alias("id")).where(F.col("id").isNotNull()).distinct()
@@ -115,11 +122,10 @@ def upsert_artists(artists: DataFrame, mentions: DataFrame) -> tuple[DataFrame,
     order = F.struct("seq", "position")
     a = artists.withColumn("name_key", identity_key("name"))
     owned = a.where(F.col("mbid").isNotNull()).groupBy(F.col("mbid").alias("mbid")).agg(
-        F.min("name_key").alias("_owner"))
+        F.min("name_key").alias("_owner"))  # artists that share a name share the identity, not the mbid
     m = m.join(owned, "mbid", "left")
-    # A mention can give its key an mbid only if no other identity already holds it.
-    eligible = F.when(F.col("mbid").isNotNull() & (F.col("_owner").isNull() | (F.col("_owner") == F.col("name_key"))),
-                      order)
+    # A mention can give its key an mbid only if no artist holds it, one of the same name included.
+    eligible = F.when(F.col("mbid").isNotNull() & F.col("_owner").isNull(), order)
     keys = m.groupBy("name_key").agg(
         F.min(order).alias("_first"),
         F.min_by("name", order).alias("_name"),
@@ -167,11 +173,6 @@ def resolve_names(id_map: DataFrame, df: DataFrame, name_col: str = "name", out:
 
 
 # --- weekly snapshot load ----------------------------------------------------------------
-def latest_sunday(d: dt.date) -> dt.date:
-    """The latest Sunday on or before ``d``."""
-    return d - dt.timedelta(days=(d.weekday() + 1) % 7)
-
-
 def week_sunday(col) -> F.Column:
     """The Sunday on or before a date column (Spark's dayofweek: Sunday = 1)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -4,12 +4,13 @@ artist-page bundle."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import Tables, write_table
-from .ingest import appended_snapshots, run_weekly_load
+from .ingest import appended_snapshots, current_artists, run_weekly_load
 from .models import Models
 
 # Output tables of a rebuild with their lookup sort keys.
@@ -124,9 +125,10 @@ def weekly_refresh(spark: SparkSession, tables: Tables, pattern: str, run_date:
     outcomes = run_weekly_load(spark, tables, run_date, state_dir)
     counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     snaps = tables.artist_snapshots.unionByName(appended_snapshots(spark, state_dir))
-    refreshed = _Overlay(tables, {"artist_snapshots": snaps, "artists": spark.read.parquet(f"{state_dir}/artists")})
-    built = model_rebuild(spark, refreshed, pattern, f"{state_dir}/models", as_of=run_date)
-    report_path = f"{state_dir}/stats_report"
+    refreshed = _Overlay(tables, {"artist_snapshots": snaps, "artists": current_artists(tables, state_dir)})
+    published = f"{state_dir}/published/{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
+    built = model_rebuild(spark, refreshed, pattern, f"{published}/models", as_of=run_date)
+    report_path = f"{published}/stats_report"
     write_report(stats_report(Models(refreshed, pattern, as_of=run_date)), report_path)
     steps = [("load", k, v, state_dir) for k, v in sorted(counts.items())]
     steps += [("rebuild", r["table"], r["rows"], r["path"]) for r in built.collect()]

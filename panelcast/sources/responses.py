@@ -118,7 +118,7 @@ def _members(r: DataFrame) -> DataFrame:
     rank = int_text(F.col("e.@attr.rank"))
     return e.where((F.length(F.col("e.name")) > 0) & rank.isNotNull()).select(
         "seq", "method", "subject", F.col("e.name").alias("name"), empty_to_null(F.col("e.mbid")).alias("mbid"),
-        rank.cast("int").alias("rank"), (F.col("pos") + 1).alias("position"))
+        rank.try_cast("int").alias("rank"), (F.col("pos") + 1).alias("position"))
 
 
 def decode_genre_members(responses: DataFrame) -> DataFrame:

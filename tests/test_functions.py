@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import pct_change, round_ratio
 from panelcast.functions.text import matches_denylist, normalize_name, slug, trigrams
-from panelcast.operators.loads import latest_sunday
 
 
 def test_pct_change_rounds_half_away_from_zero(spark):
@@ -64,8 +63,3 @@ def test_trigram_similarity_matches_worked_examples(spark):
     assert _score(spark, "radiohed", "radiohead") == (7, 12)
     assert _score(spark, "ra", "radiohead") == (2, 11)
     assert _score(spark, "!!!", "!!!") == (0, 0)
-
-
-def test_week_anchor_is_the_sunday_on_or_before():
-    for d in (dt.date(2026, 8, 2), dt.date(2026, 8, 3), dt.date(2026, 8, 8)):
-        assert latest_sunday(d) == dt.date(2026, 8, 2)

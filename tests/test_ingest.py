@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from panelcast.operators import loads
@@ -37,17 +39,17 @@ def test_classify(spark):
 
 def test_resolve_fetch_outcomes(spark):
     rows = [(1, "artist.getInfo", 1, "mbid", 1, 200, _info("42", "100")),
-            (2, "artist.getInfo", 4435, "mbid", 1, 200, json.dumps({"error": 6})),
-            (3, "artist.getInfo", 4435, "name", 1, 200, _info("732947", "1")),
-            (4, "artist.getInfo", 241, "mbid", 1, 200, json.dumps({"error": 6})),
-            (5, "artist.getInfo", 241, "name", 1, 200, json.dumps({"error": 6})),
+            (2, "artist.getInfo", 62, "mbid", 1, 200, json.dumps({"error": 6})),
+            (3, "artist.getInfo", 62, "name", 1, 200, _info("5150", "1")),
+            (4, "artist.getInfo", 63, "mbid", 1, 200, json.dumps({"error": 6})),
+            (5, "artist.getInfo", 63, "name", 1, 200, json.dumps({"error": 6})),
             (6, "artist.getInfo", 7, "mbid", 1, None, None),
             (7, "artist.getInfo", 8, "mbid", 1, 200, json.dumps({"artist": {"name": "no stats"}})),
             (8, "artist.getInfo", 9, "mbid", 1, 503, None),
             (9, "artist.getInfo", 9, "mbid", 2, 200, _info("5", "6"))]
     got = {r.artist_id: (r.listeners, r.playcount, r.error_code)
            for r in R.resolve_fetch_outcomes(_responses(spark, rows)).collect()}
-    assert got == {1: (42, 100, None), 4435: (732947, 1, None), 241: (None, None, 6), 7: (None, None, -1),
+    assert got == {1: (42, 100, None), 62: (5150, 1, None), 63: (None, None, 6), 7: (None, None, -1),
                    8: (None, None, -1), 9: (5, 6, None)}
 
 
@@ -80,8 +82,9 @@ def test_upsert_keeps_first_spelling_and_fills_mbid(spark):
     assert [r.mbid for r in rejects.collect()] == ["m2"]
 
 
-def test_weekly_load_is_idempotent(spark, tmp_path):
-    from panelcast.plans.ingest import appended_snapshots, run_weekly_load
+def test_weekly_load_is_idempotent(spark, tmp_path, monkeypatch):
+    from panelcast.plans import ingest
+    from panelcast.plans.ingest import appended_snapshots, current_artists, run_weekly_load
     from panelcast.sources.tables import Tables
 
     class Fixed(Tables):
@@ -89,26 +92,50 @@ def test_weekly_load_is_idempotent(spark, tmp_path):
             super().__init__(spark, str(tmp_path))
             self._cache.update(frames)
 
-    a = _artists(spark, [(1, "A", None), (241, "B", None)])
+    a = _artists(spark, [(1, "A", None), (63, "B", None)])
     snaps = spark.createDataFrame([(10, 1, 5, 5, dt.date(2026, 8, 16))], SCHEMAS["artist_snapshots"])
     resp = _responses(spark, [(1, "artist.getInfo", 1, "mbid", 1, 200, _info("100", "200")),
-                              (2, "artist.getInfo", 241, "mbid", 1, 200, json.dumps({"error": 6}))])
+                              (2, "artist.getInfo", 63, "mbid", 1, 200, json.dumps({"error": 6}))])
     state = str(tmp_path / "state")
     out = run_weekly_load(spark, Fixed({"artists": a, "artist_snapshots": snaps, "api_responses": resp}),
                           dt.date(2026, 8, 23), state)
-    assert {(r.artist_id, r.outcome) for r in out.collect()} == {(1, "loaded"), (241, "dead")}
+    assert {(r.artist_id, r.outcome) for r in out.collect()} == {(1, "loaded"), (63, "dead")}
     added = appended_snapshots(spark, state).collect()
     assert [(r.id, r.artist_id, r.listeners, r.playcount) for r in added] == [(11, 1, 100, 200)]
-    dead = spark.read.parquet(f"{state}/artists").where(F.col("last_error_code") == 6).select("id").collect()
-    assert [r.id for r in dead] == [241]
+    base = Fixed({"artists": a, "artist_snapshots": snaps, "api_responses": resp})
+    dead = current_artists(base, state).where(F.col("last_error_code") == 6).select("id").collect()
+    assert [r.id for r in dead] == [63]
     # Rerun on the state after the first run: nothing new to load.
     snaps2 = snaps.unionByName(appended_snapshots(spark, state))
     state2 = str(tmp_path / "state2")
-    out2 = run_weekly_load(spark, Fixed({"artists": spark.read.parquet(f"{state}/artists"),
+    out2 = run_weekly_load(spark, Fixed({"artists": current_artists(base, state),
                                          "artist_snapshots": snaps2, "api_responses": resp}),
                            dt.date(2026, 8, 23), state2)
-    assert {(r.artist_id, r.outcome) for r in out2.collect()} == {(241, "dead")}
+    assert {(r.artist_id, r.outcome) for r in out2.collect()} == {(63, "dead")}
     assert appended_snapshots(spark, state2).count() == 0
+    # Stopped after each write and run again, the state equals that of the unbroken run.
+    save = ingest.save_version
+    for stop in (1, 2):
+        stopped, calls = str(tmp_path / f"stopped{stop}"), []
+
+        def failing(*args):
+            calls.append(args)
+            if len(calls) > stop:
+                raise InterruptedError
+            return save(*args)
+
+        monkeypatch.setattr(ingest, "save_version", failing)
+        with pytest.raises(InterruptedError):
+            run_weekly_load(spark, base, dt.date(2026, 8, 23), stopped)
+        monkeypatch.setattr(ingest, "save_version", save)
+        for _ in range(2):
+            run_weekly_load(spark, base, dt.date(2026, 8, 23), stopped)
+        assert appended_snapshots(spark, stopped).collect() == added
+    # The next week loads into the same state and builds on it.
+    later = resp.withColumn("fetched_at", F.col("fetched_at") + F.expr("interval 7 days"))
+    run_weekly_load(spark, base, dt.date(2026, 8, 30), state, later)
+    assert [(r.id, str(r.snapshot_date)) for r in appended_snapshots(spark, state).orderBy("id").collect()] == [
+        (11, "2026-08-23"), (12, "2026-08-30")]
 
 
 def test_seeds_rerun_add_nothing(spark, sf001):
