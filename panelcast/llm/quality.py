@@ -50,7 +50,7 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - margin[:, None], -50, 50)))
 
 
-def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = 120, rate: float = 0.1,
+def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = 120, rate: float = 0.3,
                prior: float = 3.0) -> GradeModel:
     """Penalised maximum-likelihood fit by full-batch steps with per-weight scaling (Adam).
     ``grades`` count from 0; ``prior`` is the inverse variance of a weight, which keeps words of few texts near 0."""
