@@ -9,10 +9,13 @@ Identical sets are one node from the start.  Before any two sets are compared, t
 other candidate has are counted: they bound what a set can share, which rules out links to sets
 beyond a certain size, and often all of them.  In a bucket, every set left is compared with one leader only, the one
 with the fewest shingles of its own (the original among its edited copies).  Sets that do not join it
-choose another leader among themselves.  Pairs still in different components are compared one by
-one, except where the counts, or the two similarities to the first leader, rule a link out (the Jaccard
-distance obeys the triangle inequality).  So a bucket of n near copies costs about n comparisons, not n
-squared, and no pair that shares a bucket is skipped unproven.  With 40 bands of 6 coordinates a
+choose another leader among themselves.  Sets still in different components may be linked past their
+leader.  What two sets share is in the leader too or is new to it.  The first part is at most what the
+less similar of them shares with the leader, so a link mostly needs new shingles in common: a join on
+those finds the pairs that have enough of them.  Only the few pairs that could do without are taken
+from the buckets.  Counts and the two similarities to the leader rule out more (the Jaccard distance obeys
+the triangle inequality).  So a bucket of n near copies costs about n comparisons, not n squared,
+and no pair that shares a bucket is skipped unproven.  With 40 bands of 6 coordinates a
 pair of similarity 0.8 shares no bucket with probability 5e-6 (at 0.85: 6e-9), and groups usually
 hold several links.
 """
@@ -82,12 +85,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 def _compared(pairs: DataFrame, full: DataFrame) -> DataFrame:
-    """Exact Jaccard similarity of each pair (a, b) of set ids."""
+    """Exact Jaccard similarity, as shared / joined, of each pair (a, b) of set ids, and b's shingles that a lacks."""
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (pairs.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
             .join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
             .select("a", "b", shared.alias("shared"),
-                    (F.size("shingles_a") + F.size("shingles_b") - shared).alias("joined")))
+                    (F.size("shingles_a") + F.size("shingles_b") - shared).alias("joined"),
+                    F.array_except("shingles_b", "shingles_a").alias("new")))
 
 
 def _linkable(full: DataFrame, percent: int) -> DataFrame:
@@ -125,6 +129,34 @@ def _strays(led: DataFrame, roots: DataFrame) -> DataFrame:
             .where(F.col("root") != F.coalesce("leader_root", "leader")).drop("root", "leader_root"))
 
 
+def _unproven(led: DataFrame, strays: DataFrame, new: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a stray and another member ``led`` by the same leader that may be linked.
+
+    ``new`` has each member's shingles that its leader lacks."""
+    facts = ["near", "shared", "root", "size", "common"]
+
+    def side(df: DataFrame, name: str, *keys: str) -> DataFrame:
+        return df.select(*keys, *[F.col(c).alias(f"{c}_{name}") for c in ["set_id", *facts]])
+
+    def joined(members: DataFrame, some: DataFrame, *keys: str) -> DataFrame:
+        return (side(members.join(some, some.columns, "left_semi"), "a", *keys).join(side(members, "b", *keys), list(keys))
+                .where((F.col("root_a") != F.col("root_b")) & (F.abs(F.col("near_a") - F.col("near_b")) <= slack)
+                       & (F.least("common_a", "common_b") * (100 + percent) >= wanted)))
+
+    slack = 1 - percent / 100 + 1e-9
+    # A link needs wanted / (100 + percent) shared shingles; lacking is the part that must be new to the leader.
+    wanted = (F.col("size_a") + F.col("size_b")) * percent
+    lacking = wanted - F.least("shared_a", "shared_b") * (100 + percent)
+    followers = led.select("leader", "set_id", *facts).distinct().join(new, ["leader", "set_id"])
+    by_new = (joined(followers.withColumn("shingle", F.explode("new")), strays.select("leader", "set_id").distinct(),
+                     "leader", "shingle")
+              .groupBy("leader", "set_id_a", "set_id_b", lacking.alias("lacking")).count()
+              .where((F.col("lacking") > 0) & (F.col("count") * (100 + percent) >= F.col("lacking"))))
+    by_bucket = joined(led, strays.select("bucket", "set_id"), "bucket").where(lacking <= 0)
+    pairs = by_new.select("set_id_a", "set_id_b").union(by_bucket.select("set_id_a", "set_id_b"))
+    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Group ``docs`` (doc_id, text) linked by a shingle similarity of ``percent`` % or more.
 
@@ -154,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     roots = connected_components(links)
 
     # Members that did not join their leader's component gather around leaders of their own.
-    near = to_leader.select(F.col("a").alias("leader"), F.col("b").alias("set_id"),
+    near = to_leader.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), "shared",
                             (F.col("shared") / F.col("joined")).alias("near"))
     first = materialized(_led(members).join(near, ["leader", "set_id"], "left").fillna(1.0, ["near"]))
     second = materialized(_compared(_leader_pairs(_strays(first, roots).drop("leader")), full).where(linked).select("a", "b"))
@@ -162,16 +194,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
         links = links.union(second)
         roots = connected_components(links)
 
-    # What is left: members of other components than their leader's, against the rest of their buckets.
-    rooted = _rooted(first, roots)
-    sides = [rooted.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "near", "root", "size", "common")])
-             for side in "ab"]
-    strays = sides[0].join(_strays(first, roots).select("bucket", F.col("set_id").alias("set_id_a")), ["bucket", "set_id_a"], "left_semi")
-    slack = 1 - percent / 100 + 1e-9
-    left = (strays.join(sides[1].where("near_b < 1"), "bucket")
-            .where((F.col("root_a") != F.col("root_b")) & (F.abs(F.col("near_a") - F.col("near_b")) <= slack)
-                   & (F.least("common_a", "common_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent))
-            .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
+    new = to_leader.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), "new")
+    left = _unproven(_rooted(first.where("near < 1"), roots), _strays(first, roots), new, percent)
     last = materialized(_compared(left, full).where(linked).select("a", "b"))
     if has_rows(last):
         roots = connected_components(links.union(last))

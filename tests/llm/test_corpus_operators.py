@@ -62,7 +62,9 @@ def test_near_duplicates_equal_brute_force(spark):
         for _ in range(12):
             copy = list(original)
             for _ in range(r.randrange(1, 7)):
-                copy[r.randrange(len(copy))] = f"new{r.random()}"
+                # Families of odd number draw from few words and places, so that copies share edits that the original lacks.
+                at, word = (r.randrange(12) * 12, r.randrange(2)) if family % 2 else (r.randrange(len(copy)), r.random())
+                copy[at] = f"new{word}"
             texts.append(" ".join(copy))
     sets = []
     for t in texts:
