@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from . import config
-from .operators import analyses, entities, loads, lookups, panel as panel_ops, quality, ratelimit, search, serving
+from .functions.ranking import checkpointed
+from .operators import analyses, entities, loads, lookups, panel as panel_ops, quality, ratelimit, rollups, search, serving
 from .sources import responses as R
 from .sources.tables import scratch_dir, stream_path, write_table
 from .plans.models import Models
@@ -240,6 +241,40 @@ def neighbor_growth_gap(spark, tables_dir, pattern: str = DENYLIST):
     return analyses.neighbor_growth_gap(m.profile_core, m.top_neighbors)
 
 
+def monthly_rollup(spark, tables_dir):
+    """Month-end listeners per artist and size band, written as a table under the shared folder and read back."""
+    m = models(spark, tables_dir)
+    return checkpointed(rollups.monthly_rollup(m.t.artists, m.panel))
+
+
+def genre_weekly_cohorts(spark, tables_dir):
+    """Weekly quartiles of the index per primary genre, over all artists."""
+    m = models(spark, tables_dir)
+    return rollups.genre_weekly_cohorts(m.t.artists, m.ranked_genres, m.indexed_timeseries)
+
+
+def country_growth(spark, tables_dir):
+    """Growth of the artists popular in each country."""
+    m = models(spark, tables_dir)
+    return rollups.country_growth(m.artist_growth_summary, m.t.country_artists, m.t.countries)
+
+
+def size_effect_by_genre(spark, tables_dir):
+    """Whether small artists grow faster than large ones within each genre."""
+    m = models(spark, tables_dir)
+    return rollups.size_effect_by_genre(m.artist_growth_summary, m.t.genre_artists, m.t.genres)
+
+
+def weekly_panel_coverage(spark, tables_dir):
+    """Completeness of the panel week by week."""
+    return rollups.weekly_panel_coverage(Tables(spark, tables_dir).artist_snapshots)
+
+
+def growth_patterns(spark, tables_dir):
+    """Single spikes told from lasting momentum, per artist."""
+    return rollups.growth_patterns(models(spark, tables_dir).indexed_timeseries)
+
+
 def approx_listener_percentile(spark, tables_dir):
     """Global listener percentile from one quantile sketch (error under 0.001)."""
     return analyses.approx_listener_percentile(models(spark, tables_dir).panel)

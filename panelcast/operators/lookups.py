@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.ranking import broadcast_if_small, sorted_array_quantile
+from ..functions.ranking import sorted_array_quantile
 from .requests import parse_limit, requests_for, restrict_to_keys, slug_id
 
 
@@ -151,12 +151,12 @@ def lookup_leaderboard(requests: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def lookup_genres(requests: DataFrame, overview: DataFrame) -> DataFrame:
-    """The whole genre overview (null q), or the genres equal to q ignoring case.
-    The overview has one row per genre of a bounded vocabulary, so it is broadcast."""
+    """The whole genre overview (null q), or the genres equal to q ignoring case."""
     r = requests_for(requests, "genres").select("request_id", "q")
     g = overview.select("genre", "artist_count", "avg_listeners", "median_total_pct_growth")
-    g = g.withColumn("_lg", F.lower("genre"))
-    j = r.join(broadcast_if_small(g), F.col("q").isNull() | (F.lower(F.col("q")) == F.col("_lg")), "left")
+    # Each genre is found under its own name and under the key of requests for all.
+    g = g.withColumn("_key", F.explode(F.array(F.lit("*"), F.concat(F.lit("="), F.lower("genre")))))
+    j = r.withColumn("_key", F.coalesce(F.concat(F.lit("="), F.lower("q")), F.lit("*"))).join(g, "_key", "left")
     w = Window.partitionBy("request_id").orderBy(F.desc_nulls_last("avg_listeners"), F.asc("genre"))
     found = F.col("genre").isNotNull()
     return j.select(

@@ -156,7 +156,7 @@ def cohort_weekly(membership: DataFrame, series: DataFrame, min_size: int = conf
     keys = ["cohort_type", "cohort_key", "snapshot_date"]
     j = membership.join(series.select("artist_id", "snapshot_date", "listeners_indexed", "listener_pct_change"),
                         "artist_id")
-    counts = j.groupBy(*keys).agg(F.count_distinct("artist_id").alias("artist_count")).where(
+    counts = j.groupBy(*keys).agg(F.count(F.lit(1)).alias("artist_count")).where(
         F.col("artist_count") >= min_size)
     j = j.join(counts.select(*keys), keys, "left_semi")
     # Both metrics in one pass: the metric name is one more group key.
