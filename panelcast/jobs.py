@@ -126,7 +126,7 @@ def artist_profile(spark, tables_dir, pattern: str = DENYLIST):
 
 def peer_percent_ranks(spark, tables_dir):
     """Percentile of each artist's growth within its band and its primary genre."""
-    return models(spark, tables_dir).artist_profile.select("artist_id", "pct_rank_in_size_band", "pct_rank_in_genre")
+    return serving.peer_percent_ranks(models(spark, tables_dir).profile_core)
 
 
 def search_table(spark, tables_dir, pattern: str = DENYLIST):
