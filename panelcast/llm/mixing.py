@@ -49,8 +49,10 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, domains: int, evidence:
     """Rows of ``docs`` (doc_id, text) as (row_id, row_text, tokens, membership): words counted and a
     posterior over domains, in hundredths, from ``evidence`` words at the text's average rate.
     Texts without known words belong to all domains alike."""
-    words = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("row_id"), F.xxhash64("text").alias("row_text"),
-                        F.explode_outer(F.array_remove(_words(), "")).alias("word"))
+    # The text is hashed before the explode; in one select with it, Spark would hash the whole text for each word.
+    rows = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("row_id"), F.xxhash64("text").alias("row_text"),
+                       F.array_remove(_words(), "").alias("words"))
+    words = rows.select("row_id", "row_text", F.explode_outer("words").alias("word"))
     weighed = (words.select("row_id", "row_text", "word", _bucket()).join(F.broadcast(model), "bucket", "left")
                .groupBy("row_id", "row_text")
                .agg(F.count("word").alias("tokens"), F.greatest(F.lit(1), F.count("weights")).alias("known"),
