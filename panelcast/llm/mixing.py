@@ -28,6 +28,7 @@ def _bucket(word: str = "word") -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
+# Words are exploded with explode_outer: for a plain explode Spark first filters on the array's size, which splits each text twice.
 def fit_domains(labelled: DataFrame, domains: list[str], most: int = 20_000) -> DataFrame:
     """(bucket, weights): per hashed word its log probability in each domain.
 
@@ -36,10 +37,10 @@ def fit_domains(labelled: DataFrame, domains: list[str], most: int = 20_000) ->
     rows = (labelled.select("text", "domain").where(F.col("text").isNotNull() & F.col("domain").isin(domains))
             .withColumn("key", F.xxhash64("text")))
     picked = rows.select("key").orderBy("key").limit(most).distinct()
-    counts = (rows.join(picked, "key", "left_semi").select("domain", F.explode(_words()).alias("word"))
+    counts = (rows.join(picked, "key", "left_semi").select("domain", F.explode_outer(_words()).alias("word"))
               .where("word != ''").groupBy("domain", _bucket()).count())
-    by_bucket = counts.groupBy("bucket").agg(*[
-        F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(domains)])
+    by_bucket = materialized(counts.groupBy("bucket").agg(*[
+        F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(domains)]))
     totals = by_bucket.agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"t{i}") for i in range(len(domains))]).first()
     return by_bucket.select("bucket", F.array(*[
         F.log((F.col(f"n{i}") + 1.0) / (totals[f"t{i}"] + BUCKETS)) for i in range(len(domains))]).alias("weights"))
