@@ -25,10 +25,8 @@ from pyspark.sql import functions as F
 from ..sources.tables import ensure_checkpoint_dir, scratch_dir
 from .numeric import round_ratio
 
-# Largest side (rows) that ``broadcast_if_small`` broadcasts after counting it.
-BROADCAST_ROWS = 2_000_000
-# A key holding more rows than this is joined by broadcast instead of by shuffle.
-HOT_KEY_ROWS = 1_000_000
+# Tasks over which ``salted_join`` spreads the rows of one key.
+SALTS = 8
 _FRAC_SCALE = 10_000
 _POS_BITS = (1 << 33) - 1
 
@@ -43,30 +41,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` when its row count is at most ``limit``; otherwise leave the
-    choice to the planner (sort-merge join, with adaptive skew splitting).  Used where
-    a broadcast decides the shape of the plan (a request batch against a large table)."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
+def salted_join(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join ``big`` to ``lookup`` (one row per key), where a few keys may hold much of ``big``.
 
-
-def join_by_hotness(big: DataFrame, lookup: DataFrame, keys: list[str], weight: str,
-                    hot_rows: int = HOT_KEY_ROWS, how: str = "left") -> DataFrame:
-    """Join ``big`` to ``lookup`` (one row per key, ``weight`` = rows of ``big`` holding the key).
-
-    Keys holding more than ``hot_rows`` rows are joined by broadcast, so a key held by a
-    third of all rows never lands in one task; there are fewer than total / ``hot_rows``
-    of them, which bounds the broadcast.  All other keys go through an ordinary join.
-    When no key is hot (checked on ``lookup``), it is one ordinary join."""
-    if lookup.where(F.col(weight) > hot_rows).limit(1).count() == 0:
-        return big.join(lookup.drop(weight), keys, how)
-    hot = F.broadcast(lookup.where(F.col(weight) > hot_rows).drop(weight))
-    cold = lookup.where(F.col(weight) <= hot_rows).drop(weight)
-    hot_keys = F.broadcast(lookup.where(F.col(weight) > hot_rows).select(*keys))
-    part_hot = big.join(hot, keys, "inner")
-    part_cold = big.join(hot_keys, keys, "left_anti").join(cold, keys, how)
-    return part_hot.unionByName(part_cold)
+    The rows of a key are dealt over ``SALTS`` tasks by a hash of the whole row, so a rerun task
+    deals them alike, and ``lookup`` is repeated for each; the planner still broadcasts it if small."""
+    salt = F.pmod(F.xxhash64(*big.columns), F.lit(SALTS)).cast("int")
+    spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return big.withColumn("_salt", salt).join(spread, [*keys, "_salt"], how).drop("_salt")
 
 
 def _sorted_index(df: DataFrame, keys: list[Column]) -> DataFrame:
@@ -79,13 +61,14 @@ def _sorted_index(df: DataFrame, keys: list[Column]) -> DataFrame:
 
 
 def _partition_offsets(indexed: DataFrame, partition_cols: Sequence[str], weight: str | None) -> DataFrame:
-    """Rows (or weight) of each group in earlier sorted partitions: one row per (partition, group)."""
+    """Rows (or weight) of each group in earlier sorted partitions, and in all: one row per (partition, group)."""
     agg = [F.min("_pos").alias("_first")]
     agg.append(F.sum(weight).alias("_n") if weight else F.count(F.lit(1)).alias("_n"))
     per = indexed.groupBy("_pid", *partition_cols).agg(*agg)
     w = Window.partitionBy(*partition_cols).orderBy("_pid") if partition_cols else Window.orderBy("_pid")
     before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    out = per.select("_pid", *partition_cols, "_first", before.alias("_before"))
+    whole = F.sum("_n").over(Window.partitionBy(*partition_cols))
+    out = per.select("_pid", *partition_cols, "_first", before.alias("_before"), whole.alias("_whole"))
     # Without groups there is one row per sorted partition: always small.
     return F.broadcast(out) if not partition_cols else out
 
@@ -100,37 +83,33 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], partition_co
     offsets = _partition_offsets(indexed, pcols, None)
     joined = indexed.join(offsets, ["_pid", *pcols])
     rn = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
-    return joined.withColumn(out, rn).drop("_pid", "_pos", "_first", "_before")
+    return joined.withColumn(out, rn).drop("_pid", "_pos", "_first", "_before", "_whole")
 
 
 def running_total(df: DataFrame, order_col: str, partition_cols: Sequence[str], weight: str,
-                  out: str = "before") -> DataFrame:
+                  out: str = "before", total: str = "total") -> DataFrame:
     """Sum of ``weight`` over rows of the same partition with a smaller ``order_col``
-    (``order_col`` unique within a partition).  Exact and balanced however large a group is."""
+    (``order_col`` unique within a partition), and over all of its rows (``total``).
+    Exact and balanced however large a group is."""
     pcols = list(partition_cols)
     indexed = _sorted_index(df, [F.col(c) for c in pcols] + [F.col(order_col)])
     offsets = _partition_offsets(indexed, pcols, weight)
     w = Window.partitionBy("_pid", *pcols).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     local = indexed.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
     joined = local.join(offsets, ["_pid", *pcols])
-    return joined.withColumn(out, F.col("_before") + F.col("_local")).drop(
+    return joined.withColumn(out, F.col("_before") + F.col("_local")).withColumnRenamed("_whole", total).drop(
         "_pid", "_pos", "_first", "_before", "_local")
 
 
-def value_counts_with_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] = ()) -> DataFrame:
+def value_counts_with_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] = (),
+                           weight: str | None = None) -> DataFrame:
     """One row per (group, distinct non-null value): ``_count`` rows holding it,
-    ``_less`` rows with a smaller value and ``_total`` rows in the group."""
+    ``_less`` rows with a smaller value and ``_total`` rows in the group.  Each row of
+    ``df`` stands for ``weight`` rows, if given."""
     pcols = list(partition_cols)
-    counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(*pcols, value_col).agg(F.count(F.lit(1)).alias("_count")))
-    ranked = running_total(counts, value_col, pcols, "_count", "_less")
-    if pcols:
-        # One row per group, broadcast after a count so a hot group is never shuffled to one task.
-        totals = ranked.groupBy(*pcols).agg(F.sum("_count").alias("_total"))
-        out = ranked.join(broadcast_if_small(totals), pcols)
-    else:
-        out = ranked.crossJoin(F.broadcast(ranked.agg(F.sum("_count").alias("_total"))))
-    return checkpointed(out)  # read several times by callers
+    counts = (df.where(F.col(value_col).isNotNull()).groupBy(*pcols, value_col)
+              .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_count")))
+    return running_total(counts, value_col, pcols, "_count", "_less", "_total")
 
 
 def percent_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] = (),
@@ -143,8 +122,7 @@ def percent_rank(df: DataFrame, value_col: str, partition_cols: Sequence[str] =
     ranks = value_counts_with_rank(df, value_col, pcols)
     pr = F.when(F.col("_total") <= 1, F.lit(0.0)).otherwise(
         round_ratio(F.col("_less"), F.col("_total") - 1, places, scale=1).cast("double"))
-    lookup = ranks.select(*pcols, value_col, pr.alias(out), "_count")
-    return join_by_hotness(df, lookup, [*pcols, value_col], "_count")
+    return salted_join(df, ranks.select(*pcols, value_col, pr.alias(out)), [*pcols, value_col])
 
 
 def ntile_from_row_number(rn: Column, n: Column, tiles: int) -> Column:
@@ -164,47 +142,38 @@ def _prob_fraction(p: float) -> tuple[int, int]:
 
 
 def exact_quantiles(df: DataFrame, value_col: str, group_cols: Sequence[str], probs: Sequence[float],
-                    names: Sequence[str], value_type: str = "decimal(31,16)") -> DataFrame:
+                    names: Sequence[str], value_type: str = "decimal(31,16)", weight: str | None = None) -> DataFrame:
     """Interpolated quantiles (``percentile_cont``): for each prob q the value at 0-based
     position q * (n - 1) of the group's sorted non-null values, interpolated linearly.
 
-    Values are first collapsed to distinct values with counts, ranked with
-    ``running_total`` and the (at most two) values each quantile needs are fetched
-    with a join, so no group is ever held in one task.  Returns one row per group with
-    ``n`` and one unrounded decimal column per name (null when the group has no values).
+    Values are first collapsed to distinct values with counts (summed from ``weight``, if given)
+    and ranked.  Each then knows which positions it covers, so one aggregation finds the two
+    values of every quantile and no group is ever held in one task.  Returns one row per group with
+    ``n`` and one unrounded decimal column per name; a group without values has no row.
     """
     gcols = list(group_cols) or ["_all"]
     src = df if group_cols else df.withColumn("_all", F.lit(0))
-    ranks = value_counts_with_rank(src, value_col, gcols)
-    totals = ranks.select(*gcols, "_total").distinct()
-    picks = []
-    for i, p in enumerate(probs):
+    ranks = value_counts_with_rank(src, value_col, gcols, weight)
+
+    def position(n: Column, num: int, den: int) -> tuple[Column, Column]:
+        """Whole part and remainder (in ``den`` parts) of the 0-based position."""
+        at = (n - 1) * F.lit(num)
+        return F.floor(at / den), at % den
+
+    def value_at(place: Column) -> Column:
+        covered = (place >= F.col("_less")) & (place < F.col("_less") + F.col("_count"))
+        return F.max(F.when(covered, F.col(value_col).cast(value_type)))
+
+    ends, quantiles = [], []
+    for i, (p, name) in enumerate(zip(probs, names)):
         num, den = _prob_fraction(p)
-        pos_num = (F.col("_total") - 1) * F.lit(num)
-        lo = F.floor(pos_num / den)
-        frac = (pos_num % den).cast("decimal(20,0)") / F.lit(den)
-        # Four decimals hold every fraction exactly, and the product below keeps all its digits.
-        hi = F.when(pos_num % den == 0, lo).otherwise(lo + 1)
-        picks.append(F.struct(F.lit(i).alias("qi"), (lo + 1).alias("lo_rn"), (hi + 1).alias("hi_rn"),
-                              frac.cast("decimal(5,4)").alias("frac")))
-    wanted = totals.select(*gcols, F.explode(F.array(*picks)).alias("w")).select(*gcols, "w.*")
-    ends = wanted.select(*gcols, "qi", "frac", F.explode(F.array(
-        F.struct(F.lit(0).alias("hi"), F.col("lo_rn").alias("rn")),
-        F.struct(F.lit(1).alias("hi"), F.col("hi_rn").alias("rn")))).alias("e")).select(
-        *gcols, "qi", "frac", "e.hi", "e.rn")
-    cond = [ranks[c] == ends[c] for c in gcols] + [
-        ends["rn"] > ranks["_less"], ends["rn"] <= ranks["_less"] + ranks["_count"]]
-    # ``ends`` holds a few rows per group; broadcast, each row of ``ranks`` probes its group.
-    hit = broadcast_if_small(ends).join(ranks, cond).select(
-        *[ends[c] for c in gcols], "qi", "frac", "hi", F.col(value_col).cast(value_type).alias("_v"))
-    per_q = hit.groupBy(*gcols, "qi", "frac").agg(
-        F.max(F.when(F.col("hi") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("hi") == 1, F.col("_v"))).alias("_hi"))
-    qv = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("frac")  # rounded by the caller, once
-    wide = per_q.groupBy(*gcols).agg(*[F.max(F.when(F.col("qi") == i, qv)).alias(name)
-                                      for i, name in enumerate(names)])
-    result = totals.withColumnRenamed("_total", "n").join(wide, gcols, "left")
-    return result if group_cols else result.drop("_all")
+        low, rest = position(F.col("_total"), num, den)
+        ends += [value_at(low).alias(f"_lo{i}"), value_at(F.when(rest == 0, low).otherwise(low + 1)).alias(f"_hi{i}")]
+        # Four decimals hold every fraction exactly, and the product keeps all its digits; callers round once.
+        part = (position(F.col("n"), num, den)[1].cast("decimal(20,0)") / F.lit(den)).cast("decimal(5,4)")
+        quantiles.append((F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * part).alias(name))
+    found = ranks.groupBy(*gcols).agg(F.max("_total").alias("n"), *ends)
+    return found.select(*group_cols, "n", *quantiles)
 
 
 def sorted_array_quantile(arr: Column, n: Column, num: int, den: int = 100) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import exact_mean, exact_ratio, pct_change, round_half_up
-from ..functions.ranking import exact_quantiles, join_by_hotness
+from ..functions.ranking import exact_quantiles, salted_join
 from .entities import chart_position, genre_memberships, size_bands, with_size_band
 from .panel import artist_window, series_endpoints
 
@@ -120,10 +120,8 @@ def similarity_network(edges: DataFrame, base: DataFrame) -> DataFrame:
                       F.col("size_band").alias("similar_artist_size_band"))
     e = edges.select(F.col("id").alias("edge_id"), "artist_id", "similar_artist_id", "similar_name",
                      "similarity_score").where(F.col("similar_artist_id").isNotNull())
-    # A few very popular artists are the target of many edges: join them by broadcast.
-    indeg = e.groupBy("similar_artist_id").agg(F.count(F.lit(1)).alias("_deg"))
-    j = e.join(src, "artist_id")
-    j = join_by_hotness(j, dst.join(indeg, "similar_artist_id"), ["similar_artist_id"], "_deg", how="inner")
+    # A few very popular artists are the target of many edges.
+    j = salted_join(e.join(src, "artist_id"), dst, ["similar_artist_id"], "inner")
     pair = F.when(F.col("artist_size_band") == F.col("similar_artist_size_band"), "same_band").otherwise("cross_band")
     return j.select("edge_id", "artist_id", "artist_name", "artist_size_band", "similar_artist_id",
                     "similar_name", "similar_artist_size_band", "similarity_score", pair.alias("pair_type"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import exact_mean, pct_change, round_half_up, round_ratio
-from ..functions.ranking import checkpointed, exact_quantiles, join_by_hotness, percent_rank
+from ..functions.ranking import checkpointed, exact_quantiles, percent_rank, salted_join
 from .panel import artist_window
 
 
@@ -116,12 +116,9 @@ def top_neighbors(sym: DataFrame, profile: DataFrame, search: DataFrame,
                         "latest_listeners")
           .join(safe.select(F.col("artist_id").alias("similar_artist_id"), "total_pct_growth", "weeks_tracked"),
                 "similar_artist_id"))
-    # A popular artist is an end of many pairs: degrees let both joins send it by broadcast.
-    deg = sym.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_deg"))
-    src = src.join(deg, "artist_id")
-    nb = nb.join(deg.withColumnRenamed("artist_id", "similar_artist_id"), "similar_artist_id")
-    pairs = join_by_hotness(sym, src, ["artist_id"], "_deg", how="inner")
-    pairs = join_by_hotness(pairs, nb, ["similar_artist_id"], "_deg", how="inner")
+    # A popular artist is an end of many pairs.
+    pairs = salted_join(sym, src, ["artist_id"], "inner")
+    pairs = salted_join(pairs, nb, ["similar_artist_id"], "inner")
     w = Window.partitionBy("artist_id").orderBy(F.desc("similarity_score"), F.desc_nulls_last("latest_listeners"),
                                                 F.asc("similar_artist_id"))
     ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -156,15 +153,16 @@ def cohort_weekly(membership: DataFrame, series: DataFrame, min_size: int = conf
     keys = ["cohort_type", "cohort_key", "snapshot_date"]
     j = membership.join(series.select("artist_id", "snapshot_date", "listeners_indexed", "listener_pct_change"),
                         "artist_id")
-    counts = j.groupBy(*keys).agg(F.count(F.lit(1)).alias("artist_count")).where(
-        F.col("artist_count") >= min_size)
-    j = j.join(counts.select(*keys), keys, "left_semi")
-    # Both metrics in one pass: the metric name is one more group key.
-    stacked = j.select(*keys, F.explode(F.array(
+    # Both metrics in one pass: the metric name is one more group key.  The large join is read once, down to
+    # its distinct values with counts (nulls kept); cohort sizes and quantiles both come from those.
+    values = checkpointed(j.select(*keys, F.explode(F.array(
         F.struct(F.lit("idx").alias("metric"), F.col("listeners_indexed").cast("decimal(38,2)").alias("v")),
         F.struct(F.lit("chg").alias("metric"), F.col("listener_pct_change").cast("decimal(38,2)").alias("v")))
-    ).alias("s")).select(*keys, "s.metric", "s.v")
-    q = exact_quantiles(stacked, "v", [*keys, "metric"], [0.25, 0.5, 0.75], ["_p25", "_p50", "_p75"])
+    ).alias("s")).groupBy(*keys, "s.metric", "s.v").agg(F.count(F.lit(1)).alias("artists")))
+    counts = (values.where(F.col("metric") == "idx").groupBy(*keys).agg(F.sum("artists").alias("artist_count"))
+              .where(F.col("artist_count") >= min_size))
+    q = exact_quantiles(values.join(counts.select(*keys), keys, "left_semi"), "v", [*keys, "metric"],
+                        [0.25, 0.5, 0.75], ["_p25", "_p50", "_p75"], weight="artists")
     idx = q.where(F.col("metric") == "idx").select(*keys, "_p25", "_p50", "_p75")
     chg = q.where(F.col("metric") == "chg").select(*keys, F.col("_p50").alias("_m"))
     out = (counts.join(idx, keys, "left").join(chg, keys, "left"))

@@ -62,14 +62,24 @@ def test_exact_quantiles_survive_a_hot_group(spark):
     assert got == want
 
 
-def test_percent_rank_with_hot_values(spark, monkeypatch):
+def test_salted_join_with_hot_values(spark):
     import panelcast.functions.ranking as R
-    # Treat any value held by more than 50 rows as hot, so both join paths run.
-    rows = [(i, "x", 0 if i % 3 == 0 else i % 40) for i in range(900)]
+    rows = [(i, "x", None if i % 50 == 7 else 0 if i % 3 == 0 else i % 40) for i in range(900)]
     df = spark.createDataFrame(rows, "id long, g string, v long")
-    got = R.join_by_hotness(df, R.value_counts_with_rank(df, "v", ["g"]).select("g", "v", "_less", "_count"),
-                            ["g", "v"], "_count", hot_rows=50)
+    got = R.salted_join(df, R.value_counts_with_rank(df, "v", ["g"]), ["g", "v"])
     assert got.count() == 900
-    want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy("v")).alias("r"))
-    bad = got.select("id", (F.col("_less") + 1).alias("r1")).join(want, "id").where("r1 != r")
-    assert bad.count() == 0
+    assert got.where("v is null and _less is not null").count() == 0
+    want = df.where("v is not null").select(
+        "id", F.rank().over(Window.partitionBy("g").orderBy("v")).alias("r"), F.count("*").over(Window.partitionBy("g")).alias("n"))
+    both = got.join(want, "id")
+    assert both.count() == want.count() and both.where("_less + 1 != r or _total != n").count() == 0
+
+
+def test_weighted_quantiles_equal_those_of_repeated_rows(spark):
+    rows = [("a", float(i % 11), i % 4 + 1) for i in range(60)] + [("b", 5.0, 1), ("c", None, 9)]
+    df = spark.createDataFrame(rows, "g string, x double, w long")
+    each = df.withColumn("_", F.explode(F.sequence(F.lit(1), F.col("w").cast("int"))))
+    ask = ["g"], [0.1, 0.5, 0.75], ["p10", "p50", "p75"]
+    got = exact_quantiles(df, "x", *ask, weight="w").orderBy("g").collect()
+    assert got == exact_quantiles(each, "x", *ask).orderBy("g").collect()
+    assert [r.g for r in got] == ["a", "b"] and got[0].n == sum(r[2] for r in rows if r[0] == "a")
