@@ -29,15 +29,14 @@ def _bucket(word: str = "word") -> Column:
 
 
 # Words are exploded with explode_outer: for a plain explode Spark first filters on the array's size, which splits each text twice.
-def fit_domains(labelled: DataFrame, domains: list[str], most: int = 20_000) -> DataFrame:
+def fit_domains(labelled: DataFrame, domains: list[str]) -> DataFrame:
     """(bucket, weights): per hashed word its log probability in each domain.
 
-    ``labelled`` has text and domain; at most ``most`` whole documents are used, chosen by a hash
-    of their text.  Nulls and other domains are left out; unseen words weigh alike in every domain."""
-    rows = (labelled.select("text", "domain").where(F.col("text").isNotNull() & F.col("domain").isin(domains))
-            .withColumn("key", F.xxhash64("text")))
-    picked = rows.select("key").orderBy("key").limit(most).distinct()
-    counts = (rows.join(picked, "key", "left_semi").select("domain", F.explode_outer(_words()).alias("word"))
+    All of ``labelled`` (text, domain) is used.  A text counts once in a domain however often it is
+    repeated there, so that copies do not make the domain's other words look rare.  Nulls and other
+    domains are left out; unseen words weigh alike in every domain."""
+    rows = labelled.select("text", "domain").where(F.col("text").isNotNull() & F.col("domain").isin(domains)).distinct()
+    counts = (rows.select("domain", F.explode_outer(_words()).alias("word"))
               .where("word != ''").groupBy("domain", _bucket()).count())
     by_bucket = materialized(counts.groupBy("bucket").agg(*[
         F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(domains)]))

@@ -120,6 +120,14 @@ def test_mixture_meets_targets(spark):
     assert min(r.copies for r in mixing.mixed_rates(table, table, {"aa": 0.5, "bb": 0.5}, least=1.0).collect()) >= 1
 
 
+def test_word_model_counts_every_text_once(spark):
+    numbered = spark.range(30_000).select(F.concat(F.lit("lumo "), "id").alias("text"), F.lit("aa").alias("domain"))
+    repeated = spark.range(25_000).select(F.lit("tari").alias("text"), F.lit("aa").alias("domain"))
+    got = mixing.fit_domains(numbered.union(repeated), ["aa", "bb"]).collect()
+    total = 30_001 + mixing.BUCKETS
+    assert sorted(r.weights[0] for r in got) == pytest.approx([np.log(2 / total), np.log(30_001 / total)])
+
+
 def test_shards_are_even_and_stable():
     names = [f"s{i}" for i in range(20)]
     before, after = sharding.claim_slots(names), sharding.claim_slots(names[:-1])
