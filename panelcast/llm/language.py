@@ -4,7 +4,7 @@ One model per language predicts each character from the three before it.  Letter
 lower-cased, everything else is one separator.  Characters are folded to 12 bits, so an n-gram of
 up to four is one 48-bit integer, its context and its shorter forms are plain shifts and masks,
 and all counting happens in Spark over all training texts.  The finished models are sorted arrays
-of folded keys with their values.  A text gets the language whose model needs the fewest nats per
+of these keys with their values; they grow with the number of different n-grams.  A text gets the language whose model needs the fewest nats per
 character.  It is marked as rejected if that exceeds what the language's own held-back training texts need.
 """
 
@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from .shared import materialized, small_batches
 
 ORDER, BITS = 4, 12
-# Keys are folded into this many slots (a prime), which bounds a model at 2 * ORDER * SLOTS values
-# a language whatever the corpus holds.
-SLOTS = 524_287
 _letters: list[np.ndarray] = []
 
 
@@ -77,19 +74,18 @@ class LanguageModels:
     def __init__(self, rows: pd.DataFrame, limits: dict[str, float] | None = None):
         self.languages = sorted(rows["lang"].unique())
         self.limits = limits or {}
-        self.alphabet = max(1, rows.loc[(rows["n"] == 1) & ~rows["context"], "slot"].nunique()) + 1
+        self.alphabet = max(1, rows.loc[(rows["n"] == 1) & ~rows["context"], "gram"].nunique()) + 1
         self.arrays = {}
         for key, part in rows.groupby(["lang", "n", "context"]):
-            part = part.sort_values("slot")
-            self.arrays[key] = part["slot"].to_numpy(np.int64), part["value"].to_numpy(np.float64)
+            part = part.sort_values("gram")
+            self.arrays[key] = part["gram"].to_numpy(np.int64), part["value"].to_numpy(np.float64)
 
     def _look_up(self, key: tuple, grams: np.ndarray, default: float) -> np.ndarray:
-        slots, values = self.arrays.get(key, (np.zeros(0, np.int64), np.zeros(0)))
-        if not len(slots):
+        known, values = self.arrays.get(key, (np.zeros(0, np.int64), np.zeros(0)))
+        if not len(known):
             return np.full(len(grams), default)
-        folded = grams % SLOTS
-        at = np.minimum(np.searchsorted(slots, folded), len(slots) - 1)
-        return np.where(slots[at] == folded, values[at], default)
+        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        return np.where(known[at] == grams, values[at], default)
 
     def nats(self, grams: np.ndarray) -> np.ndarray:
         """Cost of the last character of each n-gram, per language."""
@@ -114,7 +110,7 @@ class LanguageModels:
 
 def _model_rows(counts: DataFrame) -> DataFrame:
     """Interpolated Kneser-Ney values from n-gram counts (lang, gram, n), as
-    (lang, n, context, slot, value).  The longest n-grams use their counts, shorter ones the
+    (lang, n, context, gram, value).  The longest n-grams use their counts, shorter ones the
     number of different characters seen before them."""
     parts, level = [], counts.select("lang", "gram", F.col("n").alias("c"))
     for n in range(ORDER, 0, -1):
@@ -126,10 +122,10 @@ def _model_rows(counts: DataFrame) -> DataFrame:
             F.lit(0.1), F.coalesce(F.try_divide(once, once + 2 * twice), F.lit(0.5)))).alias("d"))
         totals = level.groupBy("lang", context.alias("before")).agg(F.sum("c").alias("total"), F.count("*").alias("kinds"))
         shares = (level.withColumn("before", context).join(totals, ["lang", "before"]).join(discount, "lang")
-                  .select("lang", F.lit(n).alias("n"), F.lit(False).alias("context"), F.col("gram").alias("slot"),
+                  .select("lang", F.lit(n).alias("n"), F.lit(False).alias("context"), "gram",
                           (F.greatest(F.col("c") - F.col("d"), F.lit(0.0)) / F.col("total")).alias("value")))
         weights = totals.join(discount, "lang").select(
-            "lang", F.lit(n).alias("n"), F.lit(True).alias("context"), F.col("before").alias("slot"),
+            "lang", F.lit(n).alias("n"), F.lit(True).alias("context"), F.col("before").alias("gram"),
             (F.col("d") * F.col("kinds") / F.col("total")).alias("value"))
         parts += [shares, weights]
         level = level.groupBy("lang", F.col("gram").bitwiseAND((1 << BITS * (n - 1)) - 1).alias("gram")).agg(
@@ -137,7 +133,7 @@ def _model_rows(counts: DataFrame) -> DataFrame:
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.union(part)
-    return rows.groupBy("lang", "n", "context", F.pmod("slot", F.lit(SLOTS)).alias("slot")).agg(F.max("value").alias("value"))
+    return rows
 
 
 def train_language_models(labelled: DataFrame, held_back: int = 10, rejected_share: float = 0.002) -> LanguageModels:
@@ -149,7 +145,7 @@ def train_language_models(labelled: DataFrame, held_back: int = 10, rejected_sha
     back = F.pmod(F.xxhash64("text"), F.lit(held_back)) == 0
     counts = (rows.where(~back).mapInArrow(_gram_counts, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    models = LanguageModels(_model_rows(counts).toPandas())
+    models = LanguageModels(_model_rows(counts).toArrow().to_pandas())
     limits = (_scored(rows.where(back).select(F.lit(0).cast("long").alias("doc_id"), "text", F.col("lang").alias("truth")), models, "truth")
               .where("lang_pred = truth").groupBy("truth")
               .agg(F.percentile_approx("nats", 1 - rejected_share, 1000).alias("limit")))

@@ -92,6 +92,15 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_language_models_keep_every_ngram(spark):
+    r = random.Random(5)
+    texts = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(300)]
+    models = language.train_language_models(
+        spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string"), held_back=1 << 40)
+    grams = np.unique(language.character_grams(texts)[0])
+    assert np.array_equal(models.arrays["aa", language.ORDER, False][0], grams)
+
+
 def test_vector_search_equals_brute_force(spark):
     r = np.random.default_rng(5)
     x = (r.normal(size=(400, 24)) / 5).astype("float32").tolist()
