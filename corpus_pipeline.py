@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import contamination, jobs, mixing, near_duplicates, quality, token_files
-from panelcast.llm.shared import materialized
+from panelcast.llm.shared import matching_rows, materialized
 from panelcast.sources.tables import scratch_dir
 
 # Wanted shares of all words.  They lift smaller languages a little; no document is used less than once.
@@ -23,16 +23,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each near-duplicate group."""
+    """One document, the one with the smallest id if any has one, of each near-duplicate group."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return (docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-            .dropDuplicates(["doc_id", "text"]).select(docs.columns))
+    return matching_rows(docs, groups.where("not kept"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a considerable part of any benchmark."""
     found = contamination.benchmark_overlap(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return matching_rows(docs, found.where("contaminated"), "left_anti")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

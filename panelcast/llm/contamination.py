@@ -39,7 +39,7 @@ def item_windows(items: DataFrame, length: int) -> DataFrame:
 def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 13, percent: int = 5) -> DataFrame:
     """How much of every whole text of ``docs`` (doc_id, text) lies in windows of ``items`` (item_id, text).
 
-    Per row: doc_id, n_words, n_hit (words inside any occurrence of a window), item_ids (sorted
+    Per row: doc_id, row_text (hash of the text), n_words, n_hit (words inside any occurrence of a window), item_ids (sorted
     strings of the items met) and contaminated (n_hit is above 0 and at least ``percent`` % of n_words).
     Texts without words have no hits; items without words match nothing, an item without an id
     counts for n_hit only.  Rows that share a doc_id are judged by their own texts."""
@@ -88,6 +88,6 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 13, perce
     n_hit, n_words = F.coalesce("n_hit", F.lit(0)).cast("long"), F.col("n_words")
     return (docs.select("doc_id", "row_id", "row_text", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
             .join(found, ["row_id", "row_text"], "left")
-            .select("doc_id", "n_words", n_hit.alias("n_hit"),
+            .select("doc_id", "row_text", "n_words", n_hit.alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     ((n_hit > 0) & (n_hit * 100 >= n_words * percent)).alias("contaminated")))

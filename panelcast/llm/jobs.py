@@ -43,7 +43,7 @@ def token_id_files(spark, tables_dir):
 
 def near_duplicate_documents(spark, tables_dir):
     """Groups of documents that share 85 % or more of their five-word shingles."""
-    return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), percent=85)
+    return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), percent=85).drop("row_text")
 
 
 def document_languages(spark, tables_dir):

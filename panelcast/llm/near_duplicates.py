@@ -71,9 +71,9 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             for i, keys in zip(full, band_keys([sets[i] for i in full])):
                 set_ids[i], bands[i] = xxhash.xxh3_128_digest(sets[i].tobytes()), keys
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+            [batch.column("doc_id"), batch.column("row_text"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array(set_ids, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_id", "bands"])
+            ["doc_id", "row_text", "n_shingles", "set_id", "bands"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -160,14 +160,15 @@ def _unproven(led: DataFrame, strays: DataFrame, new: DataFrame, percent: int) -
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Group ``docs`` (doc_id, text) linked by a shingle similarity of ``percent`` % or more.
 
-    Returns per row doc_id, n_shingles (distinct), component_id (smallest doc_id reachable over
-    links, its own included) and kept (doc_id is component_id).  A text that is null or has no
-    words has no shingles and is linked with nothing.  Rows that share a doc_id are compared
-    like any others; a row without doc_id is kept, and has the component of its copies."""
-    profiles = materialized(id_and_text(docs).mapInArrow(
-        lambda it: _profiles(it, width), "doc_id long, n_shingles long, set_id binary, bands array<long>"))
-    sets = (profiles.where("set_id is not null").groupBy("set_id")
-            .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
+    Returns per row doc_id, row_text (hash of the text), n_shingles (distinct), component_id (smallest
+    doc_id reachable over links, its own included) and kept.  One row of each group is kept, the one
+    with the smallest doc_id; a row without doc_id only where the whole group has none.  Rows that
+    share doc_id and text share their figures.  A text that is null or has no words has no shingles,
+    is linked with nothing and kept."""
+    profiles = materialized(id_and_text(docs).withColumn("row_text", F.xxhash64("text")).mapInArrow(
+        lambda it: _profiles(it, width), "doc_id long, row_text long, n_shingles long, set_id binary, bands array<long>"))
+    first_row = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_text")).alias("first")
+    sets = profiles.where("set_id is not null").groupBy("set_id").agg(first_row, F.first("bands").alias("bands"))
     buckets = sets.select("set_id", F.explode("bands").alias("bucket"))
     shared_buckets = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialized(buckets.join(shared_buckets, "bucket"))
@@ -200,10 +201,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     if has_rows(last):
         roots = connected_components(links.union(last))
 
-    grouped = sets.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = sets.select("set_id", "first").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("set_id", "component_id")
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("leads"))
+    named = grouped.join(smallest, "root").select("set_id", "leads")
+    leads = F.col("doc_id").eqNullSafe(F.col("leads.doc_id")) & (F.col("row_text") == F.col("leads.row_text"))
     return (profiles.drop("bands").join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+            .select("doc_id", "row_text", "n_shingles", F.coalesce("leads.doc_id", "doc_id").alias("component_id"),
+                    (F.col("leads").isNull() | leads).alias("kept")))

@@ -24,6 +24,13 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", "text", *more)
 
 
+def matching_rows(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) that ``rows`` (doc_id, row_text: hash of the text) names, or
+    with ``how`` left_anti all others.  Missing ids match each other."""
+    named = rows.select(F.col("doc_id").alias("named_id"), F.col("row_text").alias("named_text")).distinct()
+    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("named_id")) & (F.xxhash64("text") == F.col("named_text")), how)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices that bound the memory of what is derived from them."""
     for batch in batches:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcast.llm import (chat, contamination, jobs, language, mixing, near_duplicates, quality, sharding, token_counts,
                            token_files, vector_search)
 
@@ -181,3 +182,17 @@ def test_contamination_finds_exact_windows(spark):
     got = contamination.benchmark_overlap(docs(spark, texts), items).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in got] == [
         (46, 16, ["1"], True), (12, 0, [], False), (6, 4, ["2"], True), (0, 0, [], False), (0, 0, [], False), (1, 0, [], False)]
+
+
+def test_stages_judge_rows_with_missing_or_shared_ids(spark, tmp_path):
+    one, other, item = (" ".join(words(seed, 40)) for seed in (21, 22, 23))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def left(stage, rows):
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted((tuple(r) for r in stage(spark, table, str(tmp_path)).collect()), key=str)
+
+    assert left(corpus_pipeline.drop_contaminated, [(None, item), (None, one), (5, item), (5, other)]) == sorted(
+        [(None, one), (5, other)], key=str)
+    assert left(corpus_pipeline.keep_one_of_each, [(3, one), (5, one), (5, other), (None, one), (None, item), (None, item)]) == sorted(
+        [(3, one), (5, other), (None, item)], key=str)
