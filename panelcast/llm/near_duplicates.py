@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .shared import has_rows, id_and_text, materialized, small_batches, utf8
+from .shared import has_rows, id_and_text, matching_rows, materialized, small_batches, utf8
 from .shingles import shingle_sets
 
 BANDS, ROWS = 40, 6
@@ -173,10 +173,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     shared_buckets = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialized(buckets.join(shared_buckets, "bucket"))
 
-    # Full sets of the documents in any shared bucket, made anew from their texts.
+    # Full sets of the documents in any shared bucket, made anew from the text of one row each.
     sources = (profiles.join(members.select("set_id").distinct(), "set_id", "left_semi")
-               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
-    full = materialized(id_and_text(docs).join(sources, "doc_id", "left_semi")
+               .groupBy("set_id").agg(first_row).select("first.doc_id", "first.row_text"))
+    full = materialized(matching_rows(id_and_text(docs), sources)
                         .mapInArrow(lambda it: _full_sets(it, width), "set_id binary, shingles array<long>")
                         .dropDuplicates(["set_id"]))
     members = materialized(members.join(_linkable(full, percent), "set_id"))

@@ -82,6 +82,15 @@ def test_near_duplicates_equal_brute_force(spark):
         (len(s), c, c == i) for i, (s, c) in enumerate(zip(sets, root))]
 
 
+def test_near_duplicates_link_through_a_row_without_id(spark):
+    first = words(31, 150)
+    between = [f"new{i}" if i in (20, 50) else w for i, w in enumerate(first)]
+    last = [f"new{i}" if i in (80, 110) else w for i, w in enumerate(between)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in [(1, first), (None, between), (3, last)]], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(table).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in got} == {(1, 1, True), (None, 1, False), (3, 1, False)}
+
+
 def test_languages_on_held_out_texts(spark):
     stock = {"aa": "lumo tari venda soli maru".split(), "bb": "krzyt schorf wundt gristig plonk".split()}
     rows = [(i, " ".join(words(i, 40, stock[lang])), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
