@@ -1,12 +1,14 @@
 """The request rate limit on a stream, with per-client state evicted when idle.
 
-Each client's state holds its recent hits (time, request id, hits emitted so far).
+Time is cut into buckets per client, and the last ``window`` of each bucket is copied into
+the next one, so a client sending a large share of all traffic is spread over many tasks.
+The state of a client's bucket holds its recent hits (time, request id, hits emitted so far).
 Every micro-batch merges the new hits in event-time order and emits each new hit's
 count; a hit that arrives late (within the lateness allowance) also re-emits the
 corrected counts of the later hits it precedes, so the sink, which keeps the last
 emission per request, ends equal to the batch replay.  Hits older than the
 watermark minus the window can no longer change, so they leave the state, and a
-client idle for longer than the window (in watermark time) is dropped.
+bucket idle for longer than the window (in watermark time) is dropped.
 """
 
 from __future__ import annotations
@@ -35,9 +37,9 @@ def _count_hits(t: np.ndarray, window_us: int) -> np.ndarray:
     return np.arange(len(t)) - first + 1
 
 
-def make_state_function(window_us: int):
+def make_state_function(window_us: int, bucket_us: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ckey,) = key
+        ckey, bucket = key
         if state.hasTimedOut:
             state.remove()
             return
@@ -55,7 +57,8 @@ def make_state_function(window_us: int):
         allrows = pd.concat([old, new.assign(old=-1)], ignore_index=True).sort_values(["t", "rid"], kind="mergesort")
         t = allrows["t"].to_numpy(dtype="int64")
         hits = _count_hits(t, window_us)
-        changed = hits != allrows["old"].to_numpy()
+        # Hits copied from the bucket before are counted here but emitted there.
+        changed = (hits != allrows["old"].to_numpy()) & (t >= bucket * bucket_us)
         out = allrows.loc[changed, ["rid", "t"]].assign(hits=hits[changed])
         keep = t >= (wm - window_us) if wm > 0 else np.ones(len(t), bool)
         state.update((t[keep].tolist(), allrows["rid"].to_numpy()[keep].tolist(), hits[keep].tolist()))
@@ -68,14 +71,21 @@ def make_state_function(window_us: int):
 
 
 def rate_stream(log_stream: DataFrame, salt: str, window_s: int = config.RATE_WINDOW_SECONDS,
-                lateness: str = "2 hours") -> DataFrame:
+                lateness: str = "2 hours", bucket_s: int = 3600) -> DataFrame:
     """Streaming DataFrame of (request_id, ts_us, client_key, hits) emissions, last one wins."""
+    if bucket_s < window_s:
+        raise ValueError("bucket_s must be at least window_s")
+    window_us, bucket_us = window_s * 1_000_000, bucket_s * 1_000_000
     # Ship the state function by value, so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     s = log_stream.select("request_id", "ts", client_key("forwarded_for", "real_ip", salt).alias("client_key"),
                           F.unix_micros("ts").alias("ts_us"))
-    return s.withWatermark("ts", lateness).groupBy("client_key").applyInPandasWithState(
-        make_state_function(window_s * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+    own = F.floor(F.col("ts_us") / F.lit(bucket_us))
+    tail = F.col("ts_us") > (own + 1) * F.lit(bucket_us) - F.lit(window_us)
+    spread = s.withWatermark("ts", lateness).select(
+        "*", F.explode(F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))).alias("bucket"))
+    return spread.groupBy("client_key", "bucket").applyInPandasWithState(
+        make_state_function(window_us, bucket_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)
 
 

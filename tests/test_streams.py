@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast import jobs
 from panelcast.operators import ratelimit
 from panelcast.sources.tables import Tables
+from panelcast.streaming import ratelimit as rate_streaming
 from panelcast.streaming.ratelimit import run_rate_stream
 from panelcast.streaming.snapshots import stream_snapshot_ingest
 
@@ -23,6 +24,24 @@ def test_rate_stream_equals_audit(spark, sf001, tmp_path):
     assert diff.count() == 0
 
 
+def test_rate_stream_spreads_a_busy_client(spark, tmp_path, monkeypatch):
+    count_hits = rate_streaming._count_hits
+
+    def count_few(t, window_us):
+        assert len(t) <= 800, "too many hits of one client in one group"
+        return count_hits(t, window_us)
+
+    monkeypatch.setattr(rate_streaming, "_count_hits", count_few)
+    # A hit every five seconds for almost two hours; every other one lands late, in a second file.
+    log = spark.range(1360).select(F.col("id").alias("request_id"), F.timestamp_seconds(1_785_545_000 + 5 * F.col("id")).alias("ts"),
+                                   F.lit("10.0.0.1").alias("forwarded_for"), F.lit(None).cast("string").alias("real_ip"))
+    for part in (0, 1):
+        log.where(F.col("request_id") % 2 == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+    got = run_rate_stream(spark, str(tmp_path / "log"), str(tmp_path / "out"), "s", max_files_per_trigger=1)
+    want = ratelimit.request_rate_audit(log, "s")
+    assert got.count() == 1360 and got.select(want.columns).exceptAll(want).count() == 0
+
+
 def test_snapshot_stream_equals_weekly_load_and_is_idempotent(spark, sf001, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
