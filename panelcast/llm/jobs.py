@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import scratch_dir
-from . import chat, contamination, language, mixing, near_duplicates, quality, sharding, token_counts, token_files, vector_search
+from . import (chat, contamination, fill_in_middle, language, lexical_search, mixing, near_duplicates, packing, quality, sharding,
+               token_counts, token_files, vector_search)
 
 END_OF_DOCUMENT = 2
+END_OF_PACKED = 1    # as END_OF_DOCUMENT, in the word vocabulary
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 LANGUAGE_SHARES = {"en": 0.4, "fr": 0.2, "de": 0.2, "es": 0.2}
 GOOD = 2  # grades: 0 toxic, 1 poor, 2 good
@@ -28,6 +30,11 @@ def byte_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_vocabulary() -> str:
+    """The word-level vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def graded(labels: DataFrame) -> DataFrame:
     """Ratings as one grade: toxic documents lowest, then those of poor quality, then good ones."""
     return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(
@@ -103,3 +110,23 @@ def benchmark_contamination(spark, tables_dir):
     found = contamination.benchmark_overlap(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def packed_documents(spark, tables_dir):
+    """Where each piece of every document lies in training sequences of 4,096 tokens."""
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), word_vocabulary(), END_OF_PACKED, length=4096)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def fill_in_middle_texts(spark, tables_dir):
+    """Half of all documents rearranged so that the middle comes last, with digests of the output and of
+    the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_for_items(spark, tables_dir):
+    """The twenty documents that match the words of each benchmark item best."""
+    index = lexical_search.build_index(_table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, _table(spark, tables_dir, "benchmark"), k=20)
