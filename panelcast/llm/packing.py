@@ -10,7 +10,10 @@ shuffled.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,33 +31,64 @@ GROUP = 100_000         # sequences packed together in one task of a later round
 _encoders: dict = {}
 
 
+# The published split pattern of the lower-casing word vocabularies.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTERS = "a-z\u00df-\u00f6\u00f8-\u017f"
+
+
 class WordEncoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers.
+    """Ids of whole texts as little-endian unsigned 32-bit integers, as the tokenizer gives them.
 
-    A tokenizer that drops white space treats what lies between spaces independently, so such pieces are
-    encoded once and remembered.  With any other tokenizer each text is encoded whole."""
+    A vocabulary of ``WORDS`` drops white space, so what lies between two spaces is encoded once and
+    remembered.  New pieces in Latin script are cut on into runs of letters and of other characters, most
+    of which are known from other pieces.  With any other vocabulary each text is encoded whole."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_piece = not self._encode([" "])[0] and not any(" " in s for s in specials)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.plain = Tokenizer(self.tokenizer.model)  # right for words that need no normalisation
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        first = ((spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+        specials = [t["content"] for t in spec["added_tokens"]]
+        self.by_piece = first.get("pattern") == {"Regex": WORDS} and not any(" " in s for s in specials)
+        self.latin = re.compile(r"[\x00-\x7f\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]*")
+        self.runs = re.compile(f"[{_LETTERS}]+|[0-9]|[^0-9{_LETTERS}]+")
+        # An apostrophe may begin a suffix that stays together, and special strings are recognised anywhere.
+        self.joint = re.compile("|".join(map(re.escape, ["'", *specials])), re.IGNORECASE)
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, pieces: list[str]) -> None:
+        cut, whole = {}, []
+        for piece in pieces:
+            if self.latin.fullmatch(piece) and not self.joint.search(piece):
+                cut[piece] = self.runs.findall(piece.lower())
+            else:
+                whole.append(piece)
+        new = set().union(*cut.values()).difference(self.words)
+        simple = [w for w in new if w.isascii() and w.isalpha()]
+        other = list(new.difference(simple))
+        self.words.update(zip(simple, self._encode(simple, self.plain)))
+        self.words.update(zip(other, self._encode(other)))
+        self.pieces.update(zip(whole, self._encode(whole)))
+        for piece, runs in cut.items():
+            self.pieces[piece] = b"".join(map(self.words.__getitem__, runs))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._encode(texts)
         cut = [t.split(" ") for t in texts]
         pieces = set().union(*cut)
-        new = list(pieces.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(pieces)
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+        if len(self.pieces) + len(self.words) > REMEMBERED:
+            self.pieces, self.words = {}, {}
+        self._learn(list(pieces.difference(self.pieces)))
+        return [b"".join(map(self.pieces.__getitem__, c)) for c in cut]
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,18 @@ def test_packed_pieces_hold_the_ids_of_the_library(spark):
     assert len(filled) <= math.ceil(sum(r.length for r in rows) / 512) + 2
 
 
+def test_word_ids_equal_the_library():
+    r = random.Random(8)
+    parts = ["It's", "don'T", "Ärger", "fiancé", "e\u0301", "İzmir", "J\u030c", "ŉ", "x²", "12.5", "Σας", "a_b", "«no»", "...", "?!", "\n", "\t", " ",
+             "<|EndOfText|>", "<|endoftext|>", "<", "|>", "日本", "😀", "o'clock", "\xa0", "\x1c", "½", "ＡＢ", "Ǆ", "ß", "ẞ", "'s", "'"]
+    texts = ["".join(r.choice(parts) + r.choice(["", " ", "a"]) for _ in range(r.randrange(12))) for _ in range(4000)]
+    encoder = packing.WordEncoder(jobs.word_vocabulary())
+    assert encoder.by_piece
+    library = Tokenizer.from_file(jobs.word_vocabulary())
+    for text, ids in zip(texts, encoder(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_nothing(spark):
     assert packing.pack_documents(docs(spark, []).limit(0), jobs.word_vocabulary(), end_id=1).count() == 0
 
