@@ -24,6 +24,8 @@ from .sources.tables import Tables
 DENYLIST = "darn|crud"
 # Week of the landed fetch run (a Sunday) and the date health is measured on.
 RUN_DATE = dt.date(2026, 8, 23)
+# Week of the landing that follows it.
+NEXT_RUN_DATE = dt.date(2026, 8, 30)
 
 
 def models(spark: SparkSession, tables_dir: str, pattern: str = DENYLIST,
@@ -418,6 +420,27 @@ def weekly_snapshot_load(spark, tables_dir, run_date: dt.date = RUN_DATE, state_
     return run_weekly_load(spark, t, run_date, state_dir or scratch_dir(spark, "weekly-load"))
 
 
+def catch_up_load(spark, tables_dir, state_dir: str | None = None):
+    """Load every week of both landings, oldest first, and report per week what was loaded, dead or is still
+    to fetch."""
+    from .plans.ingest import catch_up_load as run
+    t = Tables(spark, tables_dir)
+    return run(t, {"api_responses": t.api_responses, "next_responses": t.next_responses}, state_dir or scratch_dir(spark, "catch-up"))
+
+
+def expand_population(spark, tables_dir, run_date: dt.date = NEXT_RUN_DATE, state_dir: str | None = None):
+    """Seed charts, genres and countries from the next landing, and list who joins the tracked population."""
+    from .plans.population import expand_population as run
+    t = Tables(spark, tables_dir)
+    return run(t, t.next_responses, run_date, state_dir or scratch_dir(spark, "population"))
+
+
+def repair_catalog(spark, tables_dir, state_dir: str | None = None):
+    """Repair all base tables in one run, and count the rows removed per table and reason."""
+    from .plans.repair import repair_catalog as run
+    return run(Tables(spark, tables_dir), state_dir or scratch_dir(spark, "repair"))
+
+
 def _stored(spark, report, tables, out_dir):
     """Write new versions of ``tables`` and the report under ``out_dir``, a new folder; returns the report."""
     out = out_dir or scratch_dir(spark, "tables")

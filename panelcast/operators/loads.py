@@ -9,13 +9,14 @@ wins.  New ids continue from the current maximum in a deterministic order.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.ranking import global_row_number
+from ..functions.ranking import checkpointed, global_row_number, salted_join
 from ..functions.text import identity_key
 from ..sources import responses as R
 
@@ -33,11 +34,16 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, keys: list[str], order:
     return rows.join(table.select(*keys), keys, "left_anti")
 
 
-def append_with_ids(table: DataFrame, rows: DataFrame, order: list[str]) -> DataFrame:
-    """``table`` plus ``rows``, whose ids continue from its current maximum in ``order``."""
+def with_new_ids(table: DataFrame, rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` in the columns of ``table``, with ids that continue from its current maximum in ``order``."""
     top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     numbered = global_row_number(rows, order, (), "_rn").crossJoin(F.broadcast(top))
-    return table.unionByName(numbered.withColumn("id", F.col("_max") + F.col("_rn")).select(*table.columns))
+    return numbered.withColumn("id", F.col("_max") + F.col("_rn")).select(*table.columns)
+
+
+def append_with_ids(table: DataFrame, rows: DataFrame, order: list[str]) -> DataFrame:
+    """``table`` plus ``rows``, whose ids continue from its current maximum in ``order``."""
+    return table.unionByName(with_new_ids(table, rows, order))
 
 
 # --- tracked population and worklists --------------------------------------------------
@@ -59,7 +65,8 @@ def tracked_population(artists: DataFrame, charts: DataFrame, genre_artists: Dat
                             for c in ("in_charts", "in_genres", "in_countries", "has_history")], "is_dead")
 
 
-def _tracked_ids(charts, genre_artists, country_artists, snapshots) -> DataFrame:
+def tracked_ids(charts: DataFrame, genre_artists: DataFrame, country_artists: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Distinct ids of artists in any of the four tables."""
     return (_ids(charts).unionByName(_ids(genre_artists)).unionByName(_ids(country_artists))
             .unionByName(_ids(snapshots)).distinct())
 
@@ -68,7 +75,7 @@ def snapshot_worklist(artists: DataFrame, snapshots: DataFrame, charts: DataFram
                       country_artists: DataFrame, snapshot_date: dt.date, limit: int | None = None) -> DataFrame:
     """Tracked, not dead artists with no snapshot on ``snapshot_date``: what a resumed
     weekly load still has to fetch (the ``limit`` lowest ids when limited)."""
-    tracked = _tracked_ids(charts, genre_artists, country_artists, snapshots)
+    tracked = tracked_ids(charts, genre_artists, country_artists, snapshots)
     done = snapshots.where(F.col("snapshot_date") == F.lit(snapshot_date)).select(F.col("artist_id").alias("id"))
     a = artists.where(~F.col("last_error_code").eqNullSafe(config.DEAD_ERROR_CODE)).select("id", "name", "mbid")
     out = a.join(tracked, "id", "left_semi").join(done, "id", "left_anti")
@@ -79,7 +86,7 @@ def similarity_worklist(artists: DataFrame, snapshots: DataFrame, charts: DataFr
                         country_artists: DataFrame, edges: DataFrame, limit: int | None = None) -> DataFrame:
     """Tracked artists without outgoing similarity edges, charted first, then by best chart
     position, then id; numbered with exact global row numbers."""
-    tracked = _tracked_ids(charts, genre_artists, country_artists, snapshots)
+    tracked = tracked_ids(charts, genre_artists, country_artists, snapshots)
     has_edges = edges.select(F.col("artist_id").alias("id"))
     best = charts.groupBy(F.col("artist_id").alias("id")).agg(
         F.min((F.col("page") - 1) * config.CHART_PAGE_SIZE + F.col("rank")).cast("bigint").alias("_best"))
@@ -108,62 +115,73 @@ def mentions_from_responses(responses: DataFrame) -> DataFrame:
     return chart.unionByName(members).unionByName(similar)
 
 
-def upsert_artists(artists: DataFrame, mentions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Get-or-create artists for name mentions (seq, position, name, mbid).
-
-    Returns (artists after the upsert, id_map, rejects).  The identity key is
-    ``lower(trim(name))``.  An existing artist keeps its id and spelling and takes the
-    first non-empty mbid mentioned for it only when its own is null and no other artist
-    holds that mbid; a new key gets an id above the current maximum (in order of first
-    mention), with the spelling and mbid of its first mention.  A mention carrying an
-    mbid owned by another identity still resolves by name but sets nothing: it is a reject.
-    """
-    m = mentions.withColumn("name_key", identity_key("name")).where(F.length("name_key") > 0)
-    order = F.struct("seq", "position")
+def first_come(claims: DataFrame) -> DataFrame:
+    """Serve ``claims`` (name_key, mbid, at) one by one in order of ``at``: a claim is granted if neither its
+    key nor its mbid has been served before.  Returns the granted ones.
+
+    A claim that is the earliest left for its key and for its mbid is granted whatever happens elsewhere, so
+    each round grants all of those at once and drops what they rule out.  The earliest claim of all is always
+    among them, and few rounds are needed unless losers keep meeting."""
+    granted, left = None, checkpointed(claims)
+    while not left.isEmpty():
+        of_key = left.groupBy("name_key").agg(F.min(F.struct("at", "mbid")).alias("c")).select("name_key", "c.mbid", "c.at")
+        of_mbid = left.groupBy("mbid").agg(F.min("at").alias("at"))
+        won = checkpointed(of_key.join(of_mbid, ["mbid", "at"]).select("name_key", "mbid", "at"))
+        granted = won if granted is None else granted.unionByName(won)
+        left = checkpointed(left.join(won.select("name_key"), "name_key", "left_anti").join(won.select("mbid"), "mbid", "left_anti"))
+    return left if granted is None else granted
+
+
+def upsert_artists(artists: DataFrame, mentions: DataFrame, above: int = 0,
+                   order: tuple[str, ...] = ("seq", "position")) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Get-or-create artists for name mentions (name, mbid and the columns of ``order``).
+
+    The result is that of taking the mentions one by one in ``order``.  A mention belongs to the artist with its
+    identity key ``lower(trim(name))``, the lowest id if several have it; a new key becomes a new artist with
+    the spelling of its first mention and an id above all others and ``above``.  An artist without an mbid takes
+    the mention's, unless another artist holds that by then; a later mention may still fill it.  Mentions
+    without a name are left out.
+
+    Returns (artists after the upsert, id_map, rejects): id_map has name_key, artist_id, is_new and mbid of every
+    key mentioned; rejects are the mentions whose mbid another artist held by then."""
+    at = F.struct(*order)
+    m = mentions.select(*order, "name", "mbid", identity_key("name").alias("name_key")).where(F.length("name_key") > 0)
     a = artists.withColumn("name_key", identity_key("name"))
-    owned = a.where(F.col("mbid").isNotNull()).groupBy(F.col("mbid").alias("mbid")).agg(
-        F.min("name_key").alias("_owner"))  # artists that share a name share the identity, not the mbid
-    m = m.join(owned, "mbid", "left")
-    # A mention can give its key an mbid only if no artist holds it, one of the same name included.
-    eligible = F.when(F.col("mbid").isNotNull() & F.col("_owner").isNull(), order)
-    keys = m.groupBy("name_key").agg(
-        F.min(order).alias("_first"),
-        F.min_by("name", order).alias("_name"),
-        F.min_by(F.struct(F.col("mbid"), order.alias("_o")), eligible).alias("_mb"))
-    existing = a.groupBy("name_key").agg(F.min("id").alias("_eid"))
-    k = keys.join(existing, "name_key", "left").select(
-        "name_key", "_first", "_name", "_eid", F.col("_mb.mbid").alias("_cand"), F.col("_mb._o").alias("_cand_at"))
-    # The current mbid of existing keys (lowest id row of the key).
-    cur = a.join(existing, "name_key").where(F.col("id") == F.col("_eid")).select("name_key", F.col("mbid").alias("_cur"))
-    k = k.join(cur, "name_key", "left")
-    # Among keys claiming the same free mbid, the earliest claim wins.
-    claim = k.where(F.col("_cur").isNull() & F.col("_cand").isNotNull())
-    w = Window.partitionBy("_cand").orderBy("_cand_at", "name_key")
-    granted = claim.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
-        "name_key", F.col("_cand").alias("_granted"))
-    k = k.join(granted, "name_key", "left")
-    max_id = artists.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-    new = k.where(F.col("_eid").isNull()).select("name_key", F.col("_first.seq").alias("_s"),
-                                                 F.col("_first.position").alias("_p"))
-    numbered = global_row_number(new, ["_s", "_p", "name_key"], (), "_rn").crossJoin(F.broadcast(max_id)).select(
-        "name_key", (F.col("_max") + F.col("_rn")).alias("_nid"))
-    k = k.join(numbered, "name_key", "left")
-    id_map = k.select("name_key", F.coalesce("_eid", "_nid").alias("artist_id"), F.col("_eid").isNull().alias("is_new"),
-                      F.coalesce("_cur", "_granted").alias("mbid"))
-    new_rows = k.where(F.col("_eid").isNull()).select(
-        F.col("_nid").alias("id"), F.col("_name").alias("name"), F.col("_granted").alias("mbid"),
-        F.current_timestamp().alias("created_at"), F.lit(None).cast("int").alias("last_error_code"),
-        F.lit(None).cast("timestamp").alias("last_error_at"))
-    fills = k.where(F.col("_eid").isNotNull() & F.col("_granted").isNotNull()).select(
-        F.col("_eid").alias("id"), F.col("_granted").alias("_fill"))
-    updated = artists.join(fills, "id", "left").withColumn("mbid", F.coalesce("mbid", "_fill")).drop("_fill")
-    new_artists = updated.select(*artists.columns).unionByName(new_rows.select(*artists.columns))
-    holders = owned.select("mbid", "_owner").unionByName(
-        granted.select(F.col("_granted").alias("mbid"), F.col("name_key").alias("_owner")))
-    rejects = (m.drop("_owner").where(F.col("mbid").isNotNull()).join(holders, "mbid")
-               .where(F.col("_owner") != F.col("name_key"))
-               .select("seq", "position", "name", "mbid", "name_key").distinct())
-    return new_artists, id_map, rejects
+    existing = a.groupBy("name_key").agg(F.min("id").alias("_eid"), F.min_by("mbid", "id").alias("_cur"))
+    keys = checkpointed(m.groupBy("name_key").agg(F.min(at).alias("_first"), F.min_by("name", at).alias("_name"))
+                        .join(existing, "name_key", "left"))
+    top = artists.agg(F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(above)).alias("_max"))
+    new = keys.where(F.col("_eid").isNull()).select("name_key", "_name", "_first.*")
+    new = global_row_number(new, [*order, "name_key"], (), "_rn").crossJoin(F.broadcast(top)).select(
+        "name_key", "_name", (F.col("_max") + F.col("_rn")).alias("_nid"))
+
+    held = a.where(F.col("mbid").isNotNull()).groupBy("mbid").agg(F.min("id").alias("_low"), F.max("id").alias("_high"))
+    named = m.where(F.length("mbid") > 0)
+    unset = keys.where(F.col("_cur").isNull()).select("name_key")
+    claims = (named.groupBy("name_key", "mbid").agg(F.min(at).alias("at"))
+              .join(unset, "name_key", "left_semi").join(held, "mbid", "left_anti"))
+    granted = first_come(claims)
+
+    id_map = checkpointed(keys.join(new.select("name_key", "_nid"), "name_key", "left")
+                          .join(granted.select("name_key", F.col("mbid").alias("_granted")), "name_key", "left")
+                          .select("name_key", F.coalesce("_eid", "_nid").alias("artist_id"), F.col("_eid").isNull().alias("is_new"),
+                                  F.coalesce("_cur", "_granted").alias("mbid"), "_granted", "_name"))
+    added = id_map.where("is_new").select(
+        F.col("artist_id").alias("id"), F.col("_name").alias("name"), "mbid", F.current_timestamp().alias("created_at"),
+        F.lit(None).cast("int").alias("last_error_code"), F.lit(None).cast("timestamp").alias("last_error_at"))
+    fills = id_map.where(~F.col("is_new") & F.col("_granted").isNotNull()).select(F.col("artist_id").alias("id"), F.col("_granted").alias("_fill"))
+    updated = artists.join(fills, "id", "left").withColumn("mbid", F.coalesce("mbid", "_fill"))
+    after = updated.select(*artists.columns).unionByName(added.select(*artists.columns))
+
+    id_map = id_map.select("name_key", "artist_id", "is_new", "mbid")
+    since = granted.join(id_map.select("name_key", "artist_id"), "name_key").select(
+        "mbid", F.col("artist_id").alias("_low"), F.col("artist_id").alias("_high"), F.col("at").alias("_since"))
+    holders = held.withColumn("_since", F.lit(None).cast(since.schema["_since"].dataType)).unionByName(since)
+    mine = F.col("artist_id")
+    rejects = (salted_join(named, id_map.select("name_key", "artist_id"), ["name_key"], "inner").join(holders, "mbid")
+               .where(((F.col("_low") != mine) | (F.col("_high") != mine)) & (F.col("_since").isNull() | (F.col("_since") < at)))
+               .select(*order, "name", "mbid", "name_key").distinct())
+    return after, id_map, rejects
 
 
 def resolve_names(id_map: DataFrame, df: DataFrame, name_col: str = "name", out: str = "artist_id") -> DataFrame:
@@ -188,8 +206,9 @@ def utc_date(ts_col) -> F.Column:
 def weekly_outcomes(artists: DataFrame, snapshots: DataFrame, responses: DataFrame, run_date: dt.date) -> DataFrame:
     """Per artist with responses in the run week [run_date, run_date + 7 days) and no
     snapshot on run_date: the deciding outcome (loaded, dead or retry) and counters."""
-    day = utc_date("fetched_at")
-    run = responses.where((day >= F.lit(run_date)) & (day < F.lit(run_date + dt.timedelta(days=7))))
+    start = calendar.timegm(run_date.timetuple())
+    first, end = (F.timestamp_seconds(F.lit(s)) for s in (start, start + 7 * 86_400))
+    run = responses.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < end))
     d = R.deciding_responses(R.info_outcomes(run).where(F.col("artist_id").isNotNull()))
     loaded = (F.col("outcome") == "ok") & F.col("listeners").isNotNull() & F.col("playcount").isNotNull()
     state = F.when(loaded, "loaded").when(F.col("outcome") == "not_found", "dead").otherwise("retry")
@@ -231,63 +250,79 @@ def mark_dead(artists: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 # --- seeds -------------------------------------------------------------------------------
+def chart_entries(responses: DataFrame) -> DataFrame:
+    """seq, position, name, mbid, page and rank of the deciding chart pages."""
+    pages = R._last_per(R._ok_bodies(responses, ("chart.getTopArtists",)), ["page"]).select("page", "seq")
+    return R.decode_chart_pages(responses).join(pages, "page").select(
+        "seq", F.col("rank").alias("position"), "name", "mbid", "page", "rank")
+
+
+def new_chart_rows(found: DataFrame, charts: DataFrame, run_date: dt.date) -> DataFrame:
+    """Chart positions for ``run_date`` of resolved chart entries that ``charts`` lacks."""
+    rows = found.select("artist_id", "page", "rank", F.lit(run_date).alias("snapshot_date"), F.col("_is_new").alias("is_new_artist"))
+    return insert_if_absent(charts, rows, ["artist_id", "page", "rank", "snapshot_date"])
+
+
 def seed_chart_artists(responses: DataFrame, artists: DataFrame, charts: DataFrame, run_date: dt.date):
     """(new chart rows, artists after the upsert): chart entries for ``run_date`` not yet in
-    ``weekly_charts`` (artist_id, page, rank, snapshot_date, is_new_artist)."""
-    entries = R.decode_chart_pages(responses)
-    pages = R._last_per(R._ok_bodies(responses, ("chart.getTopArtists",)), ["page"]).select("page", "seq")
-    mentions = entries.join(pages, "page").select("seq", F.col("rank").alias("position"), "name", "mbid")
-    new_artists, id_map, _ = upsert_artists(artists, mentions)
-    rows = resolve_names(id_map, entries).select(
-        "artist_id", "page", "rank", F.lit(run_date).alias("snapshot_date"), F.col("_is_new").alias("is_new_artist"))
-    out = insert_if_absent(charts, rows, ["artist_id", "page", "rank", "snapshot_date"])
-    return out, new_artists
+    ``weekly_charts`` (artist_id, page, rank, snapshot_date, is_new_artist).  Entries without a name are skipped."""
+    entries = chart_entries(responses)
+    new_artists, id_map, _ = upsert_artists(artists, entries)
+    return new_chart_rows(resolve_names(id_map, entries).where(F.col("artist_id").isNotNull()), charts, run_date), new_artists
 
 
-def upsert_dimension(dim: DataFrame, values: DataFrame, value_col: str, fetched_at: dt.date) -> DataFrame:
-    """Get-or-create by exact value: existing ids and dates stay, new values get ids above
-    the maximum in value order.  The vocabulary is small (tags, countries)."""
+def new_dimension_rows(dim: DataFrame, values: DataFrame, value_col: str, fetched_at: dt.date) -> DataFrame:
+    """Rows for the values that ``dim`` lacks, with ids above its maximum in value order.  The vocabulary is
+    small (tags, countries)."""
     new = values.select(value_col).distinct().join(dim.select(value_col), value_col, "left_anti")
     max_id = dim.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     numbered = new.withColumn("_rn", F.row_number().over(Window.orderBy(value_col)))
-    added = numbered.crossJoin(max_id).select((F.col("_max") + F.col("_rn")).alias("id"), value_col,
-                                              F.lit(fetched_at).alias("fetched_at"))
-    return dim.unionByName(added.select(*dim.columns))
+    return numbered.crossJoin(max_id).select((F.col("_max") + F.col("_rn")).alias("id"), value_col,
+                                             F.lit(fetched_at).alias("fetched_at")).select(*dim.columns)
+
+
+def upsert_dimension(dim: DataFrame, values: DataFrame, value_col: str, fetched_at: dt.date) -> DataFrame:
+    """Get-or-create by exact value: existing ids and dates stay, new values are added."""
+    return dim.unionByName(new_dimension_rows(dim, values, value_col, fetched_at))
+
+
+def genre_vocabulary(responses: DataFrame) -> DataFrame:
+    """The landed genre vocabulary as ``subject``."""
+    return R.decode_tag_vocabulary(responses).select(F.col("genre").alias("subject"))
+
+
+def member_entries(responses: DataFrame, method: str, subjects: DataFrame) -> DataFrame:
+    """seq, position, name, mbid, subject and rank of the well-formed entries of the given lists."""
+    members = R._members(R._ok_bodies(responses, (method,))).join(subjects, "subject", "left_semi")
+    return members.select("seq", F.col("position").cast("int"), "name", "mbid", "subject", "rank")
 
 
-def _member_rows(responses: DataFrame, method: str, subjects: DataFrame) -> DataFrame:
-    r = R._ok_bodies(responses, (method,))
-    m = R._members(r).join(subjects, "subject", "left_semi")
-    return m
+def new_member_rows(found: DataFrame, members: DataFrame, dimension: DataFrame, value: str) -> DataFrame:
+    """Memberships (``value``, artist_id, rank_in_``value``) of resolved entries that ``members`` lacks; of
+    repeated pairs the lowest rank counts."""
+    rows = found.groupBy(F.col("subject").alias(value), "artist_id").agg(F.min("rank").cast("int").alias(f"rank_in_{value}"))
+    known = members.join(dimension.select(F.col("id").alias(f"{value}_id"), value), f"{value}_id").select(value, "artist_id")
+    return insert_if_absent(known, rows, [value, "artist_id"])
 
 
 def seed_genre_artists(responses: DataFrame, artists: DataFrame, genres: DataFrame, genre_artists: DataFrame,
                        run_date: dt.date):
     """(new memberships genre, artist_id, rank_in_genre; genres after; artists after)."""
-    vocab = R.decode_tag_vocabulary(responses).select(F.col("genre").alias("subject"))
-    members = _member_rows(responses, "tag.getTopArtists", vocab)
+    vocab = genre_vocabulary(responses)
+    members = member_entries(responses, "tag.getTopArtists", vocab)
     new_genres = upsert_dimension(genres, vocab.withColumnRenamed("subject", "genre"), "genre", run_date)
-    new_artists, id_map, _ = upsert_artists(artists, members.select("seq", "position", "name", "mbid"))
-    rows = resolve_names(id_map, members).groupBy(F.col("subject").alias("genre"), "artist_id").agg(
-        F.min("rank").alias("rank_in_genre"))
-    existing = genre_artists.join(genres.select(F.col("id").alias("genre_id"), "genre"), "genre_id").select(
-        "genre", "artist_id")
-    out = insert_if_absent(existing, rows, ["genre", "artist_id"])
-    return out.select("genre", "artist_id", F.col("rank_in_genre").cast("int")), new_genres, new_artists
+    new_artists, id_map, _ = upsert_artists(artists, members)
+    found = resolve_names(id_map, members).where(F.col("artist_id").isNotNull())
+    return new_member_rows(found, genre_artists, genres, "genre"), new_genres, new_artists
 
 
 def seed_country_artists(responses: DataFrame, artists: DataFrame, countries: DataFrame,
                          country_artists: DataFrame):
     """(new memberships country, artist_id, rank_in_country; artists after)."""
-    names = countries.select(F.col("country").alias("subject"))
-    members = _member_rows(responses, "geo.getTopArtists", names)
-    new_artists, id_map, _ = upsert_artists(artists, members.select("seq", "position", "name", "mbid"))
-    rows = resolve_names(id_map, members).groupBy(F.col("subject").alias("country"), "artist_id").agg(
-        F.min("rank").alias("rank_in_country"))
-    existing = country_artists.join(countries.select(F.col("id").alias("country_id"), "country"), "country_id").select(
-        "country", "artist_id")
-    out = insert_if_absent(existing, rows, ["country", "artist_id"])
-    return out.select("country", "artist_id", F.col("rank_in_country").cast("int")), new_artists
+    members = member_entries(responses, "geo.getTopArtists", countries.select(F.col("country").alias("subject")))
+    new_artists, id_map, _ = upsert_artists(artists, members)
+    found = resolve_names(id_map, members).where(F.col("artist_id").isNotNull())
+    return new_member_rows(found, country_artists, countries, "country"), new_artists
 
 
 def seed_similar_artists(responses: DataFrame, artists: DataFrame, edges: DataFrame, run_date: dt.date):
@@ -353,7 +388,7 @@ def prune_orphan_artists(artists: DataFrame, snapshots: DataFrame, charts: DataF
                          country_artists: DataFrame, edges: DataFrame) -> dict[str, DataFrame]:
     """Delete artists with no snapshot, chart, genre or country row and every edge touching
     them.  Returns the report (``orphans``: id, edges_removed) and the new tables."""
-    used = _tracked_ids(charts, genre_artists, country_artists, snapshots)
+    used = tracked_ids(charts, genre_artists, country_artists, snapshots)
     orphans = artists.select("id").join(used, "id", "left_anti")
     o = orphans
     touch = edges.select("id", "artist_id", "similar_artist_id")

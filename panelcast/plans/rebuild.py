@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import Tables, write_table
-from .ingest import appended_snapshots, current_artists, run_weekly_load
+from .ingest import run_weekly_load
 from .models import Models
+from .state import TableState
 
 # Output tables of a rebuild with their lookup sort keys.
 REBUILD_OUTPUTS = {
@@ -82,6 +83,7 @@ class RebuiltModels(Models):
         spark = tables.spark
         for name in REBUILD_OUTPUTS:
             self.__dict__[name] = spark.read.parquet(f"{rebuild_dir}/{name}")
+        self.__dict__["panel"] = spark.read.parquet(f"{rebuild_dir}/_panel")
         self.__dict__["artist_core"] = self.__dict__["artist_base"]
         self.__dict__["profile_core"] = self.__dict__["artist_profile"]
 
@@ -122,28 +124,19 @@ def write_report(report: DataFrame, path: str) -> None:
 def weekly_refresh(spark: SparkSession, tables: Tables, pattern: str, run_date: dt.date, state_dir: str) -> DataFrame:
     """The scheduled run: load the week's responses, rebuild every table over the base
     snapshots plus the appended week, then publish the report.  Returns the run summary."""
-    outcomes = run_weekly_load(spark, tables, run_date, state_dir)
+    outcomes = run_weekly_load(spark, tables, run_date, f"{state_dir}/tables")
     counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-    snaps = tables.artist_snapshots.unionByName(appended_snapshots(spark, state_dir))
-    refreshed = _Overlay(tables, {"artist_snapshots": snaps, "artists": current_artists(tables, state_dir)})
+    refreshed = TableState(tables, f"{state_dir}/tables")
     published = f"{state_dir}/published/{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
     built = model_rebuild(spark, refreshed, pattern, f"{published}/models", as_of=run_date)
     report_path = f"{published}/stats_report"
-    write_report(stats_report(Models(refreshed, pattern, as_of=run_date)), report_path)
+    write_report(stats_report(RebuiltModels(refreshed, pattern, f"{published}/models", as_of=run_date)), report_path)
     steps = [("load", k, v, state_dir) for k, v in sorted(counts.items())]
     steps += [("rebuild", r["table"], r["rows"], r["path"]) for r in built.collect()]
     steps.append(("report", "stats_report", 1, report_path))
     return spark.createDataFrame(steps, "step string, item string, rows bigint, path string")
 
 
-class _Overlay(Tables):
-    """Base tables with some replaced by newer versions."""
-
-    def __init__(self, base: Tables, replaced: dict[str, DataFrame]):
-        super().__init__(base.spark, base.base, base.fmt)
-        self._cache.update(replaced)
-
-
 def artist_page_bundle(requests: DataFrame, m: Models) -> DataFrame:
     """For each profile request's slug, everything the artist page needs in one row:
     profile, series, neighbours and both comparisons."""

@@ -145,17 +145,16 @@ def decode_similar_edges(responses: DataFrame) -> DataFrame:
 
 def deciding_responses(classified: DataFrame) -> DataFrame:
     """Per artist the response that decides its fetch: the last attempt of each lookup;
-    the mbid lookup decides unless it was not_found, then the name lookup (if any).
+    the mbid lookup decides unless it was not_found, then the name lookup (if any).  Responses
+    of no or another lookup decide nothing; an artist that has no others gets nulls.
     ``classified`` holds artist_id, lookup, attempt, seq, outcome and any payload columns."""
     last = _last_per(classified, ["artist_id", "lookup"])
     payload = [c for c in last.columns if c not in ("artist_id", "lookup")]
     by = last.groupBy("artist_id").agg(
         F.max(F.when(F.col("lookup") == "mbid", F.struct(*payload))).alias("_m"),
-        F.max(F.when(F.col("lookup") == "name", F.struct(*payload))).alias("_n"),
-        F.max(F.when(~F.col("lookup").isin("mbid", "name") | F.col("lookup").isNull(),
-                     F.struct(*payload))).alias("_o"))
+        F.max(F.when(F.col("lookup") == "name", F.struct(*payload))).alias("_n"))
     use_mbid = F.col("_m").isNotNull() & ((F.col("_m.outcome") != "not_found") | F.col("_n").isNull())
-    chosen = F.when(use_mbid, F.col("_m")).when(F.col("_n").isNotNull(), F.col("_n")).otherwise(F.col("_o"))
+    chosen = F.when(use_mbid, F.col("_m")).otherwise(F.col("_n"))
     return by.select("artist_id", chosen.alias("d")).select("artist_id", "d.*")
 
 

@@ -49,6 +49,7 @@ SCHEMAS = {
     "request_log": _schema(("request_id", _L), ("ts", _TS), ("forwarded_for", _S),
                            ("real_ip", _S)),
 }
+SCHEMAS["next_responses"] = SCHEMAS["api_responses"]  # the landing that follows it
 
 
 def table_path(base: str, table: str, fmt: str = "parquet") -> str:

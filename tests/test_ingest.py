@@ -1,7 +1,9 @@
 """Response classification, fetch outcomes, artist upserts and the idempotent weekly load."""
 
+import contextlib
 import datetime as dt
 import json
+import random
 
 import pytest
 
@@ -46,11 +48,13 @@ def test_resolve_fetch_outcomes(spark):
             (6, "artist.getInfo", 7, "mbid", 1, None, None),
             (7, "artist.getInfo", 8, "mbid", 1, 200, json.dumps({"artist": {"name": "no stats"}})),
             (8, "artist.getInfo", 9, "mbid", 1, 503, None),
-            (9, "artist.getInfo", 9, "mbid", 2, 200, _info("5", "6"))]
+            (9, "artist.getInfo", 9, "mbid", 2, 200, _info("5", "6")),
+            (10, "artist.getInfo", 10, "name", 1, 200, json.dumps({"error": 6})),
+            (11, "artist.getInfo", 11, None, 1, 200, _info("5", "6"))]
     got = {r.artist_id: (r.listeners, r.playcount, r.error_code)
            for r in R.resolve_fetch_outcomes(_responses(spark, rows)).collect()}
     assert got == {1: (42, 100, None), 62: (5150, 1, None), 63: (None, None, 6), 7: (None, None, -1),
-                   8: (None, None, -1), 9: (5, 6, None)}
+                   8: (None, None, -1), 9: (5, 6, None), 10: (None, None, 6), 11: (None, None, -1)}
 
 
 def test_tag_vocabulary(spark):
@@ -68,6 +72,69 @@ def _artists(spark, rows):
                                  SCHEMAS["artists"])
 
 
+def fixed_tables(spark, **frames):
+    """Tables of the given rows; all others are empty."""
+    from panelcast.sources.tables import Tables
+    t = Tables(spark, "none")
+    t._cache.update({name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()} | frames)
+    return t
+
+
+@contextlib.contextmanager
+def stopped_after(monkeypatch, writes):
+    """Let a job write this many table versions, then stop it."""
+    from panelcast.plans import state
+    write, left = state.write_table, [writes]
+
+    def failing(*args):
+        left[0] -= 1
+        if left[0] < 0:
+            raise InterruptedError
+        return write(*args)
+
+    with monkeypatch.context() as m:
+        m.setattr(state, "write_table", failing)
+        with pytest.raises(InterruptedError):
+            yield
+
+
+def replayed_upsert(artists, mentions):
+    """The mentions taken one by one: name_key -> (id, is_new, mbid), and the conflicting mentions."""
+    stored, made, rejects = {i: [n, m] for i, n, m in artists}, set(), set()
+    used, seen = max(stored, default=0), {}
+    for seq, position, name, mbid in sorted(mentions, key=lambda x: x[:2]):
+        key = (name or "").strip(" ").lower()
+        if not key:
+            continue
+        mine = min((i for i, (n, _) in stored.items() if n.strip(" ").lower() == key), default=None)
+        if mine is None:
+            used += 1
+            mine, stored[used] = used, [name, None]
+            made.add(used)
+        seen[key] = mine
+        if mbid:
+            if any(m == mbid and i != mine for i, (_, m) in stored.items()):
+                rejects.add((seq, position))
+            elif stored[mine][1] is None:
+                stored[mine][1] = mbid
+    return {k: (i, i in made, stored[i][1]) for k, i in seen.items()}, rejects, {i: tuple(v) for i, v in stored.items()}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_upsert_equals_taking_mentions_one_by_one(spark, seed):
+    r = random.Random(seed)
+    names = ["Ab", "ab ", "Cd", "cd", "É", "e", "F", "G", "H", "I", "J", " "]
+    held = r.sample(range(8), 4)
+    rows = [(i + 1, n, f"m{held[i]}" if i < 4 else None) for i, n in enumerate(r.sample(names[:-1], 7))]
+    mentions = [(r.randrange(30), p, r.choice(names), r.choice([None, "", *[f"m{i}" for i in range(12)]])) for p in range(60)]
+    after, id_map, rejects = loads.upsert_artists(
+        _artists(spark, rows), spark.createDataFrame(mentions, "seq long, position long, name string, mbid string"))
+    keys, conflicts, stored = replayed_upsert(rows, mentions)
+    assert {x.name_key: (x.artist_id, x.is_new, x.mbid) for x in id_map.collect()} == keys
+    assert {(x.seq, x.position) for x in rejects.collect()} == conflicts
+    assert {x.id: (x.name, x.mbid) for x in after.collect()} == stored
+
+
 def test_upsert_keeps_first_spelling_and_fills_mbid(spark):
     a = _artists(spark, [(1, "Abc", None), (2, "Other", "m2")])
     mentions = spark.createDataFrame([(1, 1, " abc ", "m1"), (1, 2, "New One", "m2"), (2, 1, "new one", "m3"),
@@ -83,59 +150,42 @@ def test_upsert_keeps_first_spelling_and_fills_mbid(spark):
 
 
 def test_weekly_load_is_idempotent(spark, tmp_path, monkeypatch):
-    from panelcast.plans import ingest
-    from panelcast.plans.ingest import appended_snapshots, current_artists, run_weekly_load
-    from panelcast.sources.tables import Tables
+    from panelcast.plans.ingest import run_weekly_load
+    from panelcast.plans.state import TableState
 
-    class Fixed(Tables):
-        def __init__(self, frames):
-            super().__init__(spark, str(tmp_path))
-            self._cache.update(frames)
+    def added_snapshots(state):
+        return TableState(base, state).artist_snapshots.where("id > 10").orderBy("id").collect()
 
     a = _artists(spark, [(1, "A", None), (63, "B", None)])
     snaps = spark.createDataFrame([(10, 1, 5, 5, dt.date(2026, 8, 16))], SCHEMAS["artist_snapshots"])
     resp = _responses(spark, [(1, "artist.getInfo", 1, "mbid", 1, 200, _info("100", "200")),
                               (2, "artist.getInfo", 63, "mbid", 1, 200, json.dumps({"error": 6}))])
     state = str(tmp_path / "state")
-    out = run_weekly_load(spark, Fixed({"artists": a, "artist_snapshots": snaps, "api_responses": resp}),
-                          dt.date(2026, 8, 23), state)
+    base = fixed_tables(spark, artists=a, artist_snapshots=snaps, api_responses=resp)
+    out = run_weekly_load(spark, base, dt.date(2026, 8, 23), state)
     assert {(r.artist_id, r.outcome) for r in out.collect()} == {(1, "loaded"), (63, "dead")}
-    added = appended_snapshots(spark, state).collect()
+    added = added_snapshots(state)
     assert [(r.id, r.artist_id, r.listeners, r.playcount) for r in added] == [(11, 1, 100, 200)]
-    base = Fixed({"artists": a, "artist_snapshots": snaps, "api_responses": resp})
-    dead = current_artists(base, state).where(F.col("last_error_code") == 6).select("id").collect()
-    assert [r.id for r in dead] == [63]
-    # Rerun on the state after the first run: nothing new to load.
-    snaps2 = snaps.unionByName(appended_snapshots(spark, state))
+    loaded = TableState(base, state)
+    assert [r.id for r in loaded.artists.where("last_error_code = 6").collect()] == [63]
+    # Run on the state after the first run: nothing new to load.
     state2 = str(tmp_path / "state2")
-    out2 = run_weekly_load(spark, Fixed({"artists": current_artists(base, state),
-                                         "artist_snapshots": snaps2, "api_responses": resp}),
-                           dt.date(2026, 8, 23), state2)
+    out2 = run_weekly_load(spark, fixed_tables(spark, artists=loaded.artists, artist_snapshots=loaded.artist_snapshots,
+                                               api_responses=resp), dt.date(2026, 8, 23), state2)
     assert {(r.artist_id, r.outcome) for r in out2.collect()} == {(63, "dead")}
-    assert appended_snapshots(spark, state2).count() == 0
+    assert added_snapshots(state2) == []
     # Stopped after each write and run again, the state equals that of the unbroken run.
-    save = ingest.save_version
     for stop in (1, 2):
-        stopped, calls = str(tmp_path / f"stopped{stop}"), []
-
-        def failing(*args):
-            calls.append(args)
-            if len(calls) > stop:
-                raise InterruptedError
-            return save(*args)
-
-        monkeypatch.setattr(ingest, "save_version", failing)
-        with pytest.raises(InterruptedError):
+        stopped = str(tmp_path / f"stopped{stop}")
+        with stopped_after(monkeypatch, stop):
             run_weekly_load(spark, base, dt.date(2026, 8, 23), stopped)
-        monkeypatch.setattr(ingest, "save_version", save)
         for _ in range(2):
             run_weekly_load(spark, base, dt.date(2026, 8, 23), stopped)
-        assert appended_snapshots(spark, stopped).collect() == added
+        assert added_snapshots(stopped) == added
     # The next week loads into the same state and builds on it.
     later = resp.withColumn("fetched_at", F.col("fetched_at") + F.expr("interval 7 days"))
     run_weekly_load(spark, base, dt.date(2026, 8, 30), state, later)
-    assert [(r.id, str(r.snapshot_date)) for r in appended_snapshots(spark, state).orderBy("id").collect()] == [
-        (11, "2026-08-23"), (12, "2026-08-30")]
+    assert [(r.id, str(r.snapshot_date)) for r in added_snapshots(state)] == [(11, "2026-08-23"), (12, "2026-08-30")]
 
 
 def test_seeds_rerun_add_nothing(spark, sf001):
