@@ -590,7 +590,7 @@ def stream_snapshot_ingest(spark, tables_dir, state_dir: str | None = None):
     from .streaming.snapshots import stream_snapshot_ingest as run
     t = Tables(spark, tables_dir)
     return run(spark, stream_path(tables_dir, "api_responses"), t.artist_snapshots,
-               state_dir or scratch_dir(spark, "ingest"))
+               state_dir or scratch_dir(spark, "ingest"), t.artists)
 
 
 # --- whole builds -------------------------------------------------------------------------

@@ -61,9 +61,12 @@ def make_state_function(window_us: int, bucket_us: int):
         changed = (hits != allrows["old"].to_numpy()) & (t >= bucket * bucket_us)
         out = allrows.loc[changed, ["rid", "t"]].assign(hits=hits[changed])
         keep = t >= (wm - window_us) if wm > 0 else np.ones(len(t), bool)
-        state.update((t[keep].tolist(), allrows["rid"].to_numpy()[keep].tolist(), hits[keep].tolist()))
-        if len(t):
-            state.setTimeoutTimestamp(int((t.max() + window_us) // 1000) + 1)
+        idle_at = int((t.max() + window_us) // 1000) + 1 if keep.any() else 0
+        if idle_at > state.getCurrentWatermarkMs():
+            state.update((t[keep].tolist(), allrows["rid"].to_numpy()[keep].tolist(), hits[keep].tolist()))
+            state.setTimeoutTimestamp(idle_at)
+        elif state.exists:  # a late hit reached a bucket that is idle already but not yet dropped
+            state.remove()
         if len(out):
             yield pd.DataFrame({"request_id": out["rid"].astype("int64"), "ts_us": out["t"].astype("int64"),
                                 "client_key": ckey, "hits": out["hits"].astype("int64")})

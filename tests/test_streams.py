@@ -1,5 +1,7 @@
 """Streams equal their batch forms; a restart or a replayed file adds nothing."""
 
+import datetime as dt
+import json
 import os
 import shutil
 
@@ -7,10 +9,10 @@ from pyspark.sql import functions as F
 
 from panelcast import jobs
 from panelcast.operators import ratelimit
-from panelcast.sources.tables import Tables
+from panelcast.sources.tables import SCHEMAS, Tables
 from panelcast.streaming import ratelimit as rate_streaming
 from panelcast.streaming.ratelimit import run_rate_stream
-from panelcast.streaming.snapshots import stream_snapshot_ingest
+from panelcast.streaming.snapshots import dead_artists, stream_snapshot_ingest
 
 
 def test_rate_stream_equals_audit(spark, sf001, tmp_path):
@@ -63,3 +65,39 @@ def test_snapshot_stream_equals_weekly_load_and_is_idempotent(spark, sf001, tmp_
     keys = stream_snapshot_ingest(spark, str(landing), t.artist_snapshots, state).groupBy(
         "artist_id", "snapshot_date").count()
     assert keys.where("count > 1").count() == 0
+
+
+def test_rate_stream_survives_a_late_hit_of_an_idle_client(spark, tmp_path):
+    # The second file moves the stream's time on by a day; the third brings hits from before it.
+    start = 1_785_545_000
+    files = [[(1, start, "10.0.0.1"), (2, start + 5, "10.0.0.2")], [(3, start + 86_400, "10.0.0.3")],
+             [(4, start + 1, "10.0.0.1"), (5, start + 86_401, "10.0.0.3"), (6, start + 79_150, "10.0.0.1")],
+             [(7, start + 86_402, "10.0.0.3")]]
+    for i, rows in enumerate(files):
+        log = spark.createDataFrame(rows, "request_id long, s long, forwarded_for string").select(
+            "request_id", F.timestamp_seconds("s").alias("ts"), "forwarded_for", F.lit(None).cast("string").alias("real_ip"))
+        log.coalesce(1).write.parquet(str(tmp_path / "parts" / str(i)))
+    landing = tmp_path / "log"
+    landing.mkdir()
+    for i in range(len(files)):
+        part = next((tmp_path / "parts" / str(i)).glob("part-*.parquet"))
+        shutil.copy(part, landing / f"{i}.parquet")
+        os.utime(landing / f"{i}.parquet", (start + i, start + i))
+    got = {r.request_id: r.hits for r in run_rate_stream(spark, str(landing), str(tmp_path / "out"), "s", max_files_per_trigger=1).collect()}
+    assert {k: got[k] for k in (1, 2, 3, 5, 7)} == {1: 1, 2: 1, 3: 1, 5: 2, 7: 3}
+
+
+def test_dead_flags_do_not_depend_on_batches(spark, tmp_path):
+    # Made-up responses: artist 1 is not found by mbid, then its name lookup fails for now; artist 2 is gone.
+    gone, at = json.dumps({"error": 6}), dt.datetime(2026, 8, 23, 12)
+    rows = [(1, 1, "mbid", 200, gone), (2, 2, "mbid", 200, gone), (3, 1, "name", 503, None)]
+    artists = spark.createDataFrame([(i, "a", None, at, None, None) for i in (1, 2)], SCHEMAS["artists"])
+    none = spark.createDataFrame([], SCHEMAS["artist_snapshots"])
+    for name, parts in (("one", [rows]), ("two", [rows[:2], rows[2:]])):
+        for part in parts:
+            spark.createDataFrame([(s, "artist.getInfo", a, lookup, None, None, 1, status, body, at) for s, a, lookup, status, body in part],
+                                  SCHEMAS["api_responses"]).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+            stream_snapshot_ingest(spark, str(tmp_path / name), none, str(tmp_path / f"{name}-state"), artists)
+        assert [r.artist_id for r in dead_artists(spark, str(tmp_path / f"{name}-state")).collect()] == [2]
+        newest = max((tmp_path / f"{name}-state" / "artists").iterdir(), key=os.path.getmtime)
+        assert [r.id for r in spark.read.parquet(str(newest)).where("last_error_code = 6").collect()] == [2]
