@@ -12,10 +12,10 @@ with the fewest shingles of its own (the original among its edited copies).  Set
 choose another leader among themselves.  Sets still in different components may be linked past their
 leader.  What two sets share is in the leader too or is new to it.  The first part is at most what the
 less similar of them shares with the leader, so a link mostly needs new shingles in common: a join on
-those finds the pairs that have enough of them.  Only the few pairs that could do without are taken
-from the buckets.  Counts and the two similarities to the leader rule out more (the Jaccard distance obeys
-the triangle inequality).  So a bucket of n near copies costs about n comparisons, not n squared,
-and no pair that shares a bucket is skipped unproven.  With 40 bands of 6 coordinates a
+those finds the pairs of components that may have enough of them.  Such components are compared by one
+representative each, and the triangle inequality of the Jaccard distance rules out most other members.
+So a bucket of n near copies costs about n comparisons, not n squared, also where it holds several
+versions of a page, and no pair that shares a bucket is skipped unproven.  With 40 bands of 6 coordinates a
 pair of similarity 0.8 shares no bucket with probability 5e-6 (at 0.85: 6e-9), and groups usually
 hold several links.
 """
@@ -129,32 +129,73 @@ def _strays(led: DataFrame, roots: DataFrame) -> DataFrame:
             .where(F.col("root") != F.coalesce("leader_root", "leader")).drop("root", "leader_root"))
 
 
-def _unproven(led: DataFrame, strays: DataFrame, new: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a stray and another member ``led`` by the same leader that may be linked.
+def _components_led(led: DataFrame) -> DataFrame:
+    """Per leader and component: its representative, its number of members and bounds of what is known of them."""
+    return led.groupBy("leader", "root").agg(
+        F.min(F.struct("own", "set_id")).alias("first"), F.count_distinct("set_id").alias("members"), F.min("near").alias("low"),
+        F.max("near").alias("high"), F.max("shared").alias("shared"), F.min("size").alias("size"), F.max("common").alias("common"))
 
-    ``new`` has each member's shingles that its leader lacks."""
-    facts = ["near", "shared", "root", "size", "common"]
 
-    def side(df: DataFrame, name: str, *keys: str) -> DataFrame:
-        return df.select(*keys, *[F.col(c).alias(f"{c}_{name}") for c in ["set_id", *facts]])
-
-    def joined(members: DataFrame, some: DataFrame, *keys: str) -> DataFrame:
-        return (side(members.join(some, some.columns, "left_semi"), "a", *keys).join(side(members, "b", *keys), list(keys))
-                .where((F.col("root_a") != F.col("root_b")) & (F.abs(F.col("near_a") - F.col("near_b")) <= slack)
-                       & (F.least("common_a", "common_b") * (100 + percent) >= wanted)))
+def _rivals(led: DataFrame, parts: DataFrame, new: DataFrame, percent: int) -> DataFrame:
+    """Pairs (root_a, root_b) of components under one leader that may hold a link between them.
 
+    ``new`` has each member's shingles that its leader lacks.  A component counts once for a shingle or a
+    bucket, however many members it has there."""
+    facts = ["root", "low", "high", "shared", "size", "common"]
     slack = 1 - percent / 100 + 1e-9
     # A link needs wanted / (100 + percent) shared shingles; lacking is the part that must be new to the leader.
     wanted = (F.col("size_a") + F.col("size_b")) * percent
     lacking = wanted - F.least("shared_a", "shared_b") * (100 + percent)
-    followers = led.select("leader", "set_id", *facts).distinct().join(new, ["leader", "set_id"])
-    by_new = (joined(followers.withColumn("shingle", F.explode("new")), strays.select("leader", "set_id").distinct(),
-                     "leader", "shingle")
-              .groupBy("leader", "set_id_a", "set_id_b", lacking.alias("lacking")).count()
+    near = (F.col("low_a") - F.col("high_b") <= slack) & (F.col("low_b") - F.col("high_a") <= slack)
+    possible = (F.col("root_a") < F.col("root_b")) & near & (F.least("common_a", "common_b") * (100 + percent) >= wanted)
+
+    def meeting(held: DataFrame, key: str) -> DataFrame:
+        contested = held.groupBy("leader", key).count().where("count > 1").drop("count")
+        held = held.join(contested, ["leader", key]).join(parts, ["leader", "root"])
+        a, b = (held.select("leader", key, *[F.col(c).alias(f"{c}_{side}") for c in facts]) for side in "ab")
+        return a.join(b, ["leader", key]).where(possible)
+
+    shingles = led.select("leader", "set_id", "root").distinct().join(new, ["leader", "set_id"])
+    by_new = (meeting(shingles.select("leader", "root", F.explode("new").alias("shingle")).distinct(), "shingle")
+              .groupBy("leader", "root_a", "root_b", lacking.alias("lacking")).count()
               .where((F.col("lacking") > 0) & (F.col("count") * (100 + percent) >= F.col("lacking"))))
-    by_bucket = joined(led, strays.select("bucket", "set_id"), "bucket").where(lacking <= 0)
-    pairs = by_new.select("set_id_a", "set_id_b").union(by_bucket.select("set_id_a", "set_id_b"))
-    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+    by_bucket = meeting(led.select("leader", "root", "bucket").distinct(), "bucket").where(lacking <= 0)
+    return by_new.select("leader", "root_a", "root_b").union(by_bucket.select("leader", "root_a", "root_b")).distinct()
+
+
+def _links_between(rivals: DataFrame, led: DataFrame, parts: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join rival components.
+
+    Their representatives are compared first, then every member with its own representative.  The triangle
+    inequality leaves only those members to be compared that lie far enough from theirs."""
+    slack = 1 - percent / 100 + 1e-9
+    distance = 1 - F.col("shared") / F.col("joined")
+    ends = [parts.select("leader", F.col("root").alias(f"root_{s}"), F.col("first.set_id").alias(s)) for s in "ab"]
+    pairs = materialized(rivals.join(ends[0], ["leader", "root_a"]).join(ends[1], ["leader", "root_b"]))
+    met = materialized(_compared(pairs.select("a", "b").distinct(), full).select("a", "b", distance.alias("apart")))
+    apart = materialized(pairs.join(met.where(F.col("apart") > slack), ["a", "b"]))
+
+    sides = apart.select("leader", F.col("root_a").alias("root")).union(apart.select("leader", "root_b")).distinct()
+    members = (led.select("leader", "root", "set_id").distinct().join(sides, ["leader", "root"])
+               .join(parts.where("members > 1").select("leader", "root", F.col("first.set_id").alias("first")), ["leader", "root"]))
+    own = _compared(members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct(), full)
+    away = materialized(members.join(own.select(F.col("a").alias("first"), F.col("b").alias("set_id"), distance.alias("away")),
+                                     ["first", "set_id"]).select("leader", "root", "set_id", "away")
+                        .union(parts.join(sides, ["leader", "root"]).select("leader", "root", "first.set_id", F.lit(0.0))))
+    far = away.groupBy("leader", "root").agg(F.max("away").alias("far"))
+
+    def side(name: str, other: str) -> DataFrame:
+        """Members of one side that can be linked with the farthest member of the other."""
+        reach = apart.join(far.withColumnRenamed("root", f"root_{other}"), ["leader", f"root_{other}"])
+        return (reach.join(away.withColumnRenamed("root", f"root_{name}"), ["leader", f"root_{name}"])
+                .where(F.col("apart") - F.col("away") - F.col("far") <= slack)
+                .select("leader", "root_a", "root_b", "apart", F.col("set_id").alias(f"set_{name}"), F.col("away").alias(f"away_{name}")))
+
+    rest = (side("a", "b").join(side("b", "a").drop("apart"), ["leader", "root_a", "root_b"])
+            .where((F.col("away_a") + F.col("away_b") > 0) & (F.col("apart") - F.col("away_a") - F.col("away_b") <= slack)))
+    compared = _compared(rest.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct(), full)
+    return met.where(F.col("apart") <= slack).select("a", "b").union(
+        compared.where(F.col("shared") * 100 >= F.col("joined") * percent).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -196,10 +237,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
         roots = connected_components(links)
 
     new = to_leader.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), "new")
-    left = _unproven(_rooted(first.where("near < 1"), roots), _strays(first, roots), new, percent)
-    last = materialized(_compared(left, full).where(linked).select("a", "b"))
-    if has_rows(last):
-        roots = connected_components(links.union(last))
+    led = _rooted(first.where("near < 1"), roots)
+    parts = materialized(_components_led(led))
+    rivals = materialized(_rivals(led, parts, new, percent))
+    if has_rows(rivals):
+        last = materialized(_links_between(rivals, led, parts, full, percent))
+        if has_rows(last):
+            roots = connected_components(links.union(last))
 
     grouped = sets.select("set_id", "first").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))

@@ -82,6 +82,25 @@ def test_near_duplicates_equal_brute_force(spark):
         (len(s), c, c == i) for i, (s, c) in enumerate(zip(sets, root))]
 
 
+def test_near_duplicates_of_page_versions(spark):
+    # Versions of a page that are too different to be linked, each with edited copies; some copies lie between two versions.
+    r, page, texts = random.Random(11), words(50, 160), []
+    for version in range(3):
+        base = [f"v{version}x{i}" if version and i % 40 < 2 * version else w for i, w in enumerate(page)]
+        texts += [" ".join(f"e{r.randrange(40)}" if r.random() < 0.006 else w for w in base) for _ in range(3 + 30 * version)]
+        texts += [" ".join(w if i < 80 else page[i] for i, w in enumerate(base))] * (version == 2)
+    for percent in (70, 80, 85, 90):
+        sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+        root = list(range(len(texts)))
+        for i in range(len(texts)):
+            for j in range(i):
+                if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                    a, b = sorted((root[i], root[j]))
+                    root = [a if x == b else x for x in root]
+        got = near_duplicates.near_duplicate_groups(docs(spark, texts), percent).orderBy("doc_id").collect()
+        assert [x.component_id for x in got] == root, percent
+
+
 def test_near_duplicates_link_through_a_row_without_id(spark):
     first = words(31, 150)
     between = [f"new{i}" if i in (20, 50) else w for i, w in enumerate(first)]
