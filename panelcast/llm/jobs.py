@@ -56,7 +56,7 @@ def near_duplicate_documents(spark, tables_dir):
 def document_languages(spark, tables_dir):
     """Language of every document, learned from two thirds of them; held_out marks the others."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(3)) == 1
     models = language.train_language_models(docs.where(~held_out))
     return language.identify_languages(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 

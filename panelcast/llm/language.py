@@ -1,10 +1,11 @@
 """Language identification by interpolated Kneser-Ney character models.
 
 One model per language predicts each character from the three before it.  Letters are
-lower-cased, everything else is one separator.  Characters are folded to 12 bits, so an n-gram of
-up to four is one 48-bit integer, its context and its shorter forms are plain shifts and masks,
-and all counting happens in Spark over all training texts.  The finished models are sorted arrays
-of these keys with their values; they grow with the number of different n-grams.  A text gets the language whose model needs the fewest nats per
+lower-cased, everything else is one separator.  A letter is its 16-bit code point, so an n-gram of up to
+four is one 64-bit key, and its context and shorter forms are plain shifts and masks.  (Letters beyond
+16 bits, of historic scripts and rare ideographs, share 6,400 private code points.)  Spark counts the
+n-grams of a bounded number of texts per language, which also bounds the finished models: sorted arrays
+of these keys with their values.  A text gets the language whose model needs the fewest nats per
 character.  It is marked as rejected if that exceeds what the language's own held-back training texts need.
 """
 
@@ -20,16 +21,17 @@ from pyspark.sql import functions as F
 
 from .shared import materialized, small_batches
 
-ORDER, BITS = 4, 12
+ORDER, BITS = 4, 16
+PER_LANGUAGE = 25_000  # texts that one language is learned from
 _letters: list[np.ndarray] = []
 
 
 def _folded() -> np.ndarray:
-    """Code point -> 12-bit symbol; 0 separates words."""
+    """Code point -> 16-bit symbol; 0 separates words."""
     if not _letters:
         table = np.zeros(0x110000, np.int64)
         points = np.fromiter((c for c in range(0x110000) if chr(c).isalpha()), np.int64)
-        table[points] = 1 + points % ((1 << BITS) - 1)
+        table[points] = np.where(points < 1 << BITS, points, 0xE000 + points % 0x1900)
         _letters.append(table)
     return _letters[0]
 
@@ -93,8 +95,9 @@ class LanguageModels:
         for i, lang in enumerate(self.languages):
             p = np.full(len(grams), 1 / self.alphabet)
             for n in range(1, ORDER + 1):
-                gram = grams & ((1 << BITS * n) - 1)
-                p = self._look_up((lang, n, False), gram, 0.0) + p * self._look_up((lang, n, True), gram >> BITS, 1.0)
+                gram = grams & ((1 << BITS * n) - 1) if n < ORDER else grams
+                before = (gram.view(np.uint64) >> np.uint64(BITS)).view(np.int64)
+                p = self._look_up((lang, n, False), gram, 0.0) + p * self._look_up((lang, n, True), before, 1.0)
             out[i] = -np.log(np.clip(p, 1e-12, 1))
         return out
 
@@ -115,7 +118,7 @@ def _model_rows(counts: DataFrame) -> DataFrame:
     parts, level = [], counts.select("lang", "gram", F.col("n").alias("c"))
     for n in range(ORDER, 0, -1):
         level = materialized(level)
-        context = F.shiftright("gram", BITS)
+        context = F.shiftrightunsigned("gram", BITS)
         # The usual absolute discount, from the number of n-grams seen once and twice.
         once, twice = F.count(F.when(F.col("c") == 1, 1)), F.count(F.when(F.col("c") == 2, 1))
         discount = level.groupBy("lang").agg(F.least(F.lit(0.95), F.greatest(
@@ -136,12 +139,16 @@ def _model_rows(counts: DataFrame) -> DataFrame:
     return rows
 
 
-def train_language_models(labelled: DataFrame, held_back: int = 10, rejected_share: float = 0.002) -> LanguageModels:
-    """Models from all rows of ``labelled`` (text, lang) with both values.
+def train_language_models(labelled: DataFrame, held_back: int = 10, rejected_share: float = 0.002,
+                          per_language: int = PER_LANGUAGE) -> LanguageModels:
+    """Models from the rows of ``labelled`` (text, lang) with both values; a language with more than
+    ``per_language`` rows is learned from about that many of them, picked at random.
 
     One text in ``held_back`` is kept out of the counts.  A language's limit is the cost per
     character that ``rejected_share`` of its own kept-out texts exceed."""
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.sampleBy("lang", {lang: min(1.0, per_language / n) for lang, n in sizes.items()}, seed=1)
     back = F.pmod(F.xxhash64("text"), F.lit(held_back)) == 0
     counts = (rows.where(~back).mapInArrow(_gram_counts, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))

@@ -10,6 +10,7 @@ executor costs nothing.  Everything is DataFrame and SQL functions.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,22 +47,23 @@ def fit_domains(labelled: DataFrame, domains: list[str]) -> DataFrame:
 
 
 def domain_posteriors(docs: DataFrame, model: DataFrame, domains: int, evidence: int = 30) -> DataFrame:
-    """Rows of ``docs`` (doc_id, text) as (row_id, row_text, tokens, membership): words counted and a
+    """Rows of ``docs`` (doc_id, text) as (row_id, row_text, rows, tokens, membership), equal rows as one: the
+    number of such rows, the words of each and a
     posterior over domains, in hundredths, from ``evidence`` words at the text's average rate.
     Texts without known words belong to all domains alike."""
     # The text is hashed before the explode; in one select with it, Spark would hash the whole text for each word.
     rows = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("row_id"), F.xxhash64("text").alias("row_text"),
                        F.array_remove(_words(), "").alias("words"))
-    words = rows.select("row_id", "row_text", F.explode_outer("words").alias("word"))
-    weighed = (words.select("row_id", "row_text", "word", _bucket()).join(F.broadcast(model), "bucket", "left")
+    words = rows.select("row_id", "row_text", F.posexplode_outer("words").alias("place", "word"))
+    weighed = (words.select("row_id", "row_text", "place", "word", _bucket()).join(F.broadcast(model), "bucket", "left")
                .groupBy("row_id", "row_text")
-               .agg(F.count("word").alias("tokens"), F.greatest(F.lit(1), F.count("weights")).alias("known"),
+               .agg(F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("rows"), F.count("word").alias("words"), F.greatest(F.lit(1), F.count("weights")).alias("known"),
                     *[F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)).alias(f"w{i}") for i in range(domains)]))
     sums = [F.col(f"w{i}") / F.col("known") * evidence for i in range(domains)]
     top = F.greatest(*sums) if domains > 1 else sums[0]
     raised = F.array(*[F.exp(s - top) for s in sums])
     whole = F.aggregate(raised, F.lit(0.0), lambda a, x: a + x)
-    return weighed.select("row_id", "row_text", "tokens", F.transform(raised, lambda x: F.round(x / whole, 2)).alias("membership"))
+    return weighed.select("row_id", "row_text", "rows", F.expr("words div rows").alias("tokens"), F.transform(raised, lambda x: F.round(x / whole, 2)).alias("membership"))
 
 
 @dataclass
@@ -85,8 +87,8 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, step
     """Rates of at least ``least`` whose expected domain totals come closest to ``weights``.
 
     The corpus keeps its size if ``least`` is 0; otherwise it grows until the targets can be met
-    without any rate below ``least``.  ``members`` has tokens and membership."""
-    kinds = materialized(members.groupBy("membership").agg(F.sum("tokens").alias("tokens")))
+    without any rate below ``least``.  ``members`` has rows, tokens and membership."""
+    kinds = materialized(members.groupBy("membership").agg(F.sum(F.col("rows") * F.col("tokens")).alias("tokens")))
     k, share = len(weights), [w / sum(weights) for w in weights]
 
     def totals(rate: Column) -> list[float]:
@@ -103,6 +105,8 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, step
             break
         rates.steps.append(gaps)
         rates.expected = totals(rates.of())
+    else:
+        warnings.warn(f"domain totals {rates.expected} have not reached their targets {rates.targets} in {steps} steps")
     return rates
 
 

@@ -81,7 +81,7 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = 120,
 def train_quality(docs: DataFrame, ratings: DataFrame, most: int = 20_000) -> GradeModel | None:
     """Fit on whole texts of ``docs`` (doc_id, text) rated in ``ratings`` (doc_id, grade).
 
-    At most ``most`` ratings are used, chosen by a hash of their id, which bounds the fit; null
+    At most ``most`` ratings are used, chosen by a hash of their id, and as many texts if ids repeat, which bounds the fit; null
     ids, texts and grades are left out.  None if nothing is left."""
     chosen = (ratings.select("doc_id", "grade").where("doc_id is not null and grade is not null")
               .orderBy(F.xxhash64("doc_id"), "grade").limit(most))
@@ -94,7 +94,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, most: int = 20_000) -> Gr
 
     rows = (id_and_text(docs).where("text is not null").join(F.broadcast(chosen), "doc_id")
             .select(F.col("grade").cast("int").alias("grade"), "text")
-            .mapInArrow(featured, "grade int, features array<int>").toArrow())
+            .mapInArrow(featured, "grade int, features array<int>").limit(most).toArrow())
     if not rows.num_rows:
         return None
     features = rows.column("features").combine_chunks()

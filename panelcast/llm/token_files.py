@@ -187,7 +187,7 @@ def read_document(spark: SparkSession, path: str, doc_id: int) -> list[list[int]
     import zstandard
     _, dictionary = _dictionary(spark, path)
     found = (spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-             .where((F.col("first_doc_id") <= doc_id) & F.array_contains("doc_ids", doc_id))
+             .where(F.coalesce(F.col("first_doc_id") <= doc_id, F.lit(True)) & F.array_contains("doc_ids", doc_id))
              .withColumn("size", F.length("frames"))
              .select("id_bytes", "frames", F.explode(F.arrays_zip(
                  "doc_ids", "offsets", F.concat(F.expr("slice(offsets, 2, size(offsets))"), F.array("size"))

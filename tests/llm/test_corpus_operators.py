@@ -121,15 +121,24 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
-def test_language_models_keep_every_ngram(spark):
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "".join(map(chr, range(0xD500, 0xD700))) + "aạ京"])
+def test_language_models_keep_every_ngram(spark, letters):
     r = random.Random(5)
-    texts = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(300)]
+    texts = ["".join(r.choices(letters, k=400)) for _ in range(300)]
+    assert len(np.unique(language.character_grams(texts)[0])) == len({(" " * 3 + t)[i:i + 4] for t in texts for i in range(400)} | {"   "})
     models = language.train_language_models(
         spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string"), held_back=1 << 40)
     grams = np.unique(language.character_grams(texts)[0])
     assert np.array_equal(models.arrays["aa", language.ORDER, False][0], grams)
 
 
+def test_language_is_learned_from_a_bounded_number_of_texts(spark):
+    rows = [("lumo tari", "aa")] * 3000 + [("krzyt schorf", "bb")] * 30
+    table = spark.createDataFrame(rows, "text string, lang string")
+    models = language.train_language_models(table, held_back=1 << 40, per_language=100)
+    assert models.languages == ["aa", "bb"]
+
+
 def test_vector_search_equals_brute_force(spark):
     r = np.random.default_rng(5)
     x = (r.normal(size=(400, 24)) / 5).astype("float32").tolist()
@@ -153,11 +162,29 @@ def test_mixture_meets_targets(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
     got = mixing.mixed_rates(table, table, {"aa": 0.5, "bb": 0.5}).collect()
     assert len(got) == len(rows)
+    assert {r.tokens for r in got if r.doc_id and r.doc_id < 1000} == {50}
     totals = np.array([np.array(r.membership) * r.tokens * r.rate for r in got]).sum(0)
     assert abs(totals[0] / totals.sum() - 0.5) < 0.01
     assert min(r.copies for r in mixing.mixed_rates(table, table, {"aa": 0.5, "bb": 0.5}, least=1.0).collect()) >= 1
 
 
+def test_equal_rows_are_mixed_each(spark):
+    table = spark.createDataFrame([(1, "lumo tari lumo", "aa")] * 2 + [(2, "", "aa")] * 3 + [(None, "krzy", "bb")],
+                                  "doc_id long, text string, domain string")
+    got = mixing.mixed_rates(table, table, {"aa": 0.5, "bb": 0.5}).collect()
+    assert sorted((str(r.doc_id), r.tokens) for r in got) == [("1", 3)] * 2 + [("2", 0)] * 3 + [("None", 1)]
+
+
+def test_extra_copies_keep_all_columns(spark, tmp_path):
+    stock = {"en": "lumo tari venda".split(), "fr": "krzy schorf wundt".split(), "de": "ploo naa".split(), "es": "quo vex".split()}
+    rows = [(None if i == 1 else i, " ".join(words(i, 40, stock[lang])), lang, f"c{i}", i)
+            for i, lang in enumerate(["en", "fr", "de", "es", "en", "de", "en", "de"] * 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, copies string, row_text long")
+    mixed = corpus_pipeline.mix_languages(spark, table, str(tmp_path)).collect()
+    assert {tuple(r) for r in mixed} == set(rows) and len(mixed) > 1.2 * len(rows)
+    assert sum(r.doc_id is None for r in mixed) > 1
+
+
 def test_word_model_counts_every_text_once(spark):
     numbered = spark.range(30_000).select(F.concat(F.lit("lumo "), "id").alias("text"), F.lit("aa").alias("domain"))
     repeated = spark.range(25_000).select(F.lit("tari").alias("text"), F.lit("aa").alias("domain"))
