@@ -37,10 +37,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document at least once, and as many of them again as the wanted shares need."""
     rates = mixing.mixed_rates(docs, docs.select("text", F.col("lang").alias("domain")), SHARES, least=1.0)
-    again = rates.where("copies > 1").select("doc_id", "row_text", "copies").distinct()
-    extra = (docs.withColumn("row_text", F.xxhash64("text")).join(materialized(again), ["doc_id", "row_text"])
-             .withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("copies")))))
-    return docs.unionByName(extra.select(docs.columns))
+    again = materialized(rates.where("copies > 1").select("doc_id", "row_text", "copies").distinct())
+    # Whole rows travel as one column, so that no column of theirs can clash with those of the rates.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(again.doc_id) & (F.xxhash64("row.text") == again.row_text)
+    extra = rows.join(again, same).select("row", F.explode(F.sequence(F.lit(2), F.col("copies"))))
+    return docs.unionByName(extra.select("row.*"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
