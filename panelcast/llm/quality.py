@@ -92,14 +92,21 @@ def train_quality(docs: DataFrame, ratings: DataFrame, most: int = 20_000) -> Gr
                 [batch.column("grade"), pa.array([word_features(t) for t in utf8(batch.column("text"))],
                                                  pa.list_(pa.int32()))], ["grade", "features"])
 
-    rows = (id_and_text(docs).where("text is not null").join(F.broadcast(chosen), "doc_id")
-            .select(F.col("grade").cast("int").alias("grade"), "text")
-            .mapInArrow(featured, "grade int, features array<int>").limit(most).toArrow())
-    if not rows.num_rows:
-        return None
-    features = rows.column("features").combine_chunks()
-    bounds, values = features.offsets.to_numpy(), features.values.to_numpy()
-    return fit_grades([values[a:b] for a, b in zip(bounds, bounds[1:])], rows.column("grade").to_numpy())
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("grade", pa.int32()), ("features", pa.list_(pa.int32()))]))
+        if rows.num_rows:
+            features = rows.column("features").combine_chunks()
+            bounds, values = features.offsets.to_numpy(), features.values.to_numpy()
+            model = fit_grades([values[a:b] for a, b in zip(bounds, bounds[1:])], rows.column("grade").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.thresholds.tobytes()], pa.binary())],
+                                             ["weights", "thresholds"])
+
+    # The limit leaves one partition, so the fit is one task and only the model comes to the driver.
+    model = (id_and_text(docs).where("text is not null").join(F.broadcast(chosen), "doc_id")
+             .select(F.col("grade").cast("int").alias("grade"), "text")
+             .mapInArrow(featured, "grade int, features array<int>").limit(most)
+             .mapInArrow(fitted, "weights binary, thresholds binary").collect())
+    return GradeModel(*(np.frombuffer(bytes(v)) for v in model[0])) if model else None
 
 
 def grade_judge(spark: SparkSession, model: GradeModel, wanted: int):
