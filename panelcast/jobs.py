@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from . import config
 from .functions.ranking import checkpointed
-from .operators import analyses, entities, loads, lookups, panel as panel_ops, quality, ratelimit, rollups, search, serving
+from .operators import analyses, entities, loads, lookups, momentum, panel as panel_ops, quality, ratelimit, rollups, search, serving
 from .sources import responses as R
 from .sources.tables import scratch_dir, stream_path, write_table
 from .plans.models import Models
@@ -277,6 +277,23 @@ def growth_patterns(spark, tables_dir):
     return rollups.growth_patterns(models(spark, tables_dir).indexed_timeseries)
 
 
+def chart_entry_growth(spark, tables_dir):
+    """Does entering the chart speed up growth, or does the growth come first?"""
+    m = models(spark, tables_dir)
+    return momentum.chart_entry_growth(m.t.weekly_charts, m.panel)
+
+
+def growth_breaks(spark, tables_dir):
+    """The week in which each artist's weekly growth moved to another level, and how clear the break is."""
+    return momentum.growth_breaks(models(spark, tables_dir).indexed_timeseries)
+
+
+def weekly_engagement(spark, tables_dir):
+    """Weekly plays gained per listener, by size band."""
+    m = models(spark, tables_dir)
+    return momentum.weekly_engagement(m.indexed_timeseries, entities.size_bands(m.panel))
+
+
 def approx_listener_percentile(spark, tables_dir):
     """Global listener percentile from one quantile sketch (error under 0.001)."""
     return analyses.approx_listener_percentile(models(spark, tables_dir).panel)
