@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from . import config
 from .functions.ranking import checkpointed
-from .operators import analyses, entities, loads, lookups, momentum, panel as panel_ops, quality, ratelimit, rollups, search, serving
+from .operators import analyses, entities, loads, lookups, momentum, network, panel as panel_ops, quality, ratelimit, rollups, search, serving
 from .sources import responses as R
 from .sources.tables import scratch_dir, stream_path, write_table
 from .plans.models import Models
@@ -294,6 +294,18 @@ def weekly_engagement(spark, tables_dir):
     return momentum.weekly_engagement(m.indexed_timeseries, entities.size_bands(m.panel))
 
 
+def network_proximity(spark, tables_dir, pattern: str = DENYLIST):
+    """How close each artist is to the large artists over the whole similarity network, beside its growth."""
+    m = models(spark, tables_dir, pattern)
+    return network.network_proximity(m.symmetric_edges, m.artist_core, m.profile_core)
+
+
+def growth_drivers(spark, tables_dir, pattern: str = DENYLIST):
+    """Do starting size, genre and larger neighbours each go with growth once the others are held equal?"""
+    m = models(spark, tables_dir, pattern)
+    return network.growth_drivers(m.symmetric_edges, m.artist_core, m.profile_core)
+
+
 def approx_listener_percentile(spark, tables_dir):
     """Global listener percentile from one quantile sketch (error under 0.001)."""
     return analyses.approx_listener_percentile(models(spark, tables_dir).panel)
@@ -602,6 +614,12 @@ def stream_request_rate(spark, tables_dir, salt: str = CLIENT_SALT, out_dir: str
     return run_rate_stream(spark, stream_path(tables_dir, "request_log"), out_dir or scratch_dir(spark, "rate"), salt)
 
 
+def client_sessions(spark, tables_dir, state_dir: str | None = None):
+    """Visits of each web client, kept up to date as the request log lands, without addresses."""
+    from .streaming.sessions import run_session_stream
+    return run_session_stream(spark, stream_path(tables_dir, "request_log"), state_dir or scratch_dir(spark, "sessions"))
+
+
 def stream_snapshot_ingest(spark, tables_dir, state_dir: str | None = None):
     """Snapshot ingestion from response files as they land."""
     from .streaming.snapshots import stream_snapshot_ingest as run
@@ -630,6 +648,18 @@ def weekly_refresh(spark, tables_dir, pattern: str = DENYLIST, run_date: dt.date
     return run(spark, Tables(spark, tables_dir), pattern, run_date, state_dir or scratch_dir(spark, "refresh"))
 
 
+def incremental_refresh(spark, tables_dir, pattern: str = DENYLIST, state_dir: str | None = None):
+    """Two weekly loads: the serving tables are built after the first and brought up to date after the second.
+    Returns the rows that the update inserted, changed and deleted per table."""
+    from .plans.ingest import run_weekly_load
+    from .plans.refresh import refresh_serving_tables
+    t, state_dir = Tables(spark, tables_dir), state_dir or scratch_dir(spark, "serving")
+    for run_date, responses in ((RUN_DATE, t.api_responses), (NEXT_RUN_DATE, t.next_responses)):
+        run_weekly_load(spark, t, run_date, state_dir, responses)
+        report = refresh_serving_tables(t, state_dir, pattern, f"refresh-{run_date}")
+    return report
+
+
 def artist_page_bundle(spark, tables_dir, pattern: str = DENYLIST, rebuild_dir: str | None = None):
     """Everything an artist page needs, for a batch of slugs (from a finished rebuild if given)."""
     from .plans.rebuild import RebuiltModels, artist_page_bundle as build
