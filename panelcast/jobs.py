@@ -368,6 +368,19 @@ def suggest_artists(spark, tables_dir, pattern: str = DENYLIST):
     return search.suggest_artists(_requests(spark, tables_dir), _searchable(models(spark, tables_dir, pattern)))
 
 
+def search_index_refresh(spark, tables_dir, pattern: str = DENYLIST, state_dir: str | None = None):
+    """A stored search index, built and then brought up to date after a weekly load; artists listed and added
+    per trigram."""
+    from .plans.ingest import run_weekly_load
+    from .plans.search_index import index_report, update_search_index
+    from .plans.state import TableState
+    t, state_dir = Tables(spark, tables_dir), state_dir or scratch_dir(spark, "search")
+    update_search_index(t, state_dir, _searchable(Models(t, pattern)), "index")
+    run_weekly_load(spark, t, RUN_DATE, state_dir)
+    update_search_index(t, state_dir, _searchable(Models(TableState(t, state_dir), pattern)), f"index-{RUN_DATE}")
+    return index_report(t, state_dir)
+
+
 def lookup_leaderboard(spark, tables_dir, pattern: str = DENYLIST):
     """Answers a batch of leaderboard requests, one slice each."""
     return lookups.lookup_leaderboard(_requests(spark, tables_dir), models(spark, tables_dir, pattern).leaderboards)
