@@ -53,6 +53,18 @@ def test_lookup_timeseries_points_in_date_order(spark, model):
         assert [(p.snapshot_date, p.listeners_indexed) for p in r.points] == want
 
 
+def test_lookup_neighbors_in_rank_order(spark, model):
+    out = lookups.lookup_neighbors(model.t.api_requests, model.artist_profile, model.top_neighbors).collect()
+    near = {}
+    for r in model.top_neighbors.collect():
+        near.setdefault(r.artist_id, []).append(
+            (r.rank, r.similar_artist_id, r.slug, r.display_name, r.similarity_score, r.latest_listeners))
+    assert len(out) == model.t.api_requests.where("endpoint = 'similar'").count()
+    for r in out:
+        assert r.neighbors is None if r.status != "ok" else [tuple(n) for n in r.neighbors] == sorted(near.get(r.artist_id, []))
+    assert any(r.neighbors for r in out) and {r.status for r in out} == {"ok", "invalid", "not_found"}
+
+
 def _q(vals, q):
     vals = sorted(Decimal(str(v)) for v in vals)
     if not vals:

@@ -53,6 +53,28 @@ def test_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_matches_rank_by_exactness_prefix_score_and_size(spark):
+    # Made-up names; listeners fall with the id, and equal names tie but for them.  A capital keeps a text from being a prefix.
+    st = _search_table(spark, ["new radio", "radio", "radio head", "radio", "radios"])
+    r = _requests(spark, [(1, " Radio ", "4"), (2, "radio", "25")])
+    got = search.search_artists(r, st).orderBy("request_id", "rank").collect()
+    assert [(x.request_id, x.rank, x.artist_id) for x in got] == [
+        (1, 1, 2), (1, 2, 4), (1, 3, 5), (1, 4, 1), (2, 1, 2), (2, 2, 4), (2, 3, 5), (2, 4, 3), (2, 5, 1)]
+
+
+def test_suggestions_for_searches_without_a_match(spark):
+    # Made-up names that share some trigrams with the misspelt text, but less than three tenths.
+    names = ["garden lights", "gardening tonight", "silver harbor", "gardener", "cold rain"] + [f"garden number {i}" for i in range(5)]
+    st, texts = _search_table(spark, names), ["gardxn of stonework", "silver harbor", "zzqq", "x"]
+    got = search.suggest_artists(_requests(spark, [(i, q, None) for i, q in enumerate(texts, 1)]), st).orderBy("rank").collect()
+    grams = lambda texts: {x.q: set(x.t) for x in spark.createDataFrame([(t,) for t in texts], "q string").select("q", trigrams("q").alias("t")).collect()}
+    of, asked = grams(names), grams(texts)[texts[0]]
+    score = {n: len(asked & of[n]) / len(asked | of[n]) for n in names}
+    assert max(score.values()) < 0.3 and sum(s >= 0.15 for s in score.values()) > 1
+    want = sorted((-s, i) for i, n in enumerate(names, 1) if (s := score[n]) >= 0.15)[:5]
+    assert [(x.request_id, x.rank, x.artist_id) for x in got] == [(1, k, i) for k, (_, i) in enumerate(want, 1)]
+
+
 def test_rate_limit_window(spark):
     base = dt.datetime(2026, 7, 20, 0, 0, 0)
     rows = [(i, base + dt.timedelta(seconds=i), "10.0.0.1", None) for i in range(1, 32)]
