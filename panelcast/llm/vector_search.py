@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ranking import repeated
 from .shared import materialized
 
 BLOCK = 4096
@@ -118,8 +119,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = BLOCK
 
     # Each query group is sent once to each of the slots that the index blocks are dealt to.
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asked = (queries.repartition(max(1, slots // 12)).mapInArrow(grouped, "queries binary")
-             .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))))
+    asked = repeated(queries.repartition(max(1, slots // 12)).mapInArrow(grouped, "queries binary"), "slot", slots)
     dealt = index.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -155,6 +155,19 @@ def test_vector_search_equals_brute_force(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_vector_search_sends_no_repeated_queries_through_the_driver(spark):
+    components = F.array(*[F.xxhash64("id", F.lit(i)) % 256 for i in range(8)]).alias("v")
+    vectors, queries = (spark.range(n).select(F.col("id").alias("vec_id"), components) for n in (4000, 400))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")  # one copy of the queries fits, one for each slot does not
+        found = vector_search.top_k(vectors, queries, 3)
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 1200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_mixture_meets_targets(spark):
     stock = {"aa": "lumo tari venda".split(), "bb": "krzy schorf wundt".split()}
     rows = [(i, " ".join(words(i, 50, stock["aa" if i % 4 else "bb"])), "aa" if i % 4 else "bb") for i in range(400)]
