@@ -2,8 +2,10 @@
 top-k cut per task before the shuffle, and one shuffle for the per-artist path."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast import jobs
+from panelcast.functions.ranking import salted_join
 
 BATCH = ["growth_by_quintile", "artist_profile", "top_neighbors", "leaderboards", "cohort_weekly",
          "search_artists", "request_rate_audit", "listener_growth", "genre_growth", "band_listener_quantiles"]
@@ -35,3 +37,16 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.listener_growth(spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("playcount" not in s for s in scans)
+
+
+def test_repeated_lookup_counts_in_full_before_it_is_broadcast(spark):
+    lookup = spark.range(1000).select("id", F.col("id").alias("value"))
+    big = spark.range(10_000).select((F.col("id") % 1000).alias("id"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")  # one copy of the lookup fits, all do not
+        joined = salted_join(big, lookup, ["id"])
+        assert "BroadcastHashJoin" not in _plan(joined) and "SortMergeJoin" in _plan(joined)
+        assert joined.where("value = id").count() == 10_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
