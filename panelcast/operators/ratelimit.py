@@ -33,7 +33,9 @@ def request_rate_audit(log: DataFrame, salt: str, window_s: int = config.RATE_WI
     nxt = F.struct((F.col("_b") + 1).alias("bk"), F.lit(True).alias("carry"))
     spread = base.select("*", F.explode(F.when(tail, F.array(own, nxt)).otherwise(F.array(own))).alias("_x")).select(
         "request_id", "ts", "client_key", "_t", F.col("_x.bk").alias("_bk"), F.col("_x.carry").alias("_carry"))
-    spread = spread.repartition("client_key", "_bk").dropDuplicates(["client_key", "_bk", "request_id", "_carry"])
+    # A stated number of partitions: a client's rows compress so well that they would be gathered into few, huge tasks.
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = spread.repartition(tasks, "client_key", "_bk").dropDuplicates(["client_key", "_bk", "request_id", "_carry"])
     earlier = F.count(F.lit(1)).over(
         Window.partitionBy("client_key", "_bk").orderBy("_t").rangeBetween(-(w_us - 1), -1))
     same_instant = F.row_number().over(Window.partitionBy("client_key", "_bk", "_t").orderBy("request_id"))

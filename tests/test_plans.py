@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelcast import jobs
 from panelcast.functions.ranking import salted_join
+from panelcast.operators.ratelimit import request_rate_audit
 
 BATCH = ["growth_by_quintile", "artist_profile", "top_neighbors", "leaderboards", "cohort_weekly",
          "search_artists", "request_rate_audit", "listener_growth", "genre_growth", "band_listener_quantiles"]
@@ -50,3 +51,11 @@ def test_repeated_lookup_counts_in_full_before_it_is_broadcast(spark):
         assert joined.where("value = id").count() == 10_000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_request_counts_are_not_gathered_into_few_tasks(spark):
+    # Made-up requests of two clients.
+    log = spark.range(5000).select(F.col("id").alias("request_id"), F.timestamp_seconds(F.col("id") * 60).alias("ts"),
+                                   F.concat(F.lit("10.0.0."), F.col("id") % 2).alias("forwarded_for"), F.lit(None).cast("string").alias("real_ip"))
+    counted = request_rate_audit(log, "salt")
+    assert counted.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
