@@ -244,3 +244,19 @@ def test_dedupe_and_prune_write_consistent_tables(spark, sf001):
     removed = pr["orphans"].agg(F.sum("edges_removed")).first()[0]
     deleted = t.artist_similarities.count() - kept.count()
     assert 0 < deleted <= removed
+
+
+def test_prune_finds_orphans_once_and_counts_their_edges(spark):
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+    artists = table([(i,) for i in range(1, 7)], "id long")
+    used = [table([(i,)], "artist_id long") for i in (1, 2, 3)]
+    none = table([], "artist_id long")
+    # 4, 5 and 6 are orphans.  One edge joins two of them, one is a loop, one has no known target.
+    edges = table([(1, 1, 2), (2, 1, 4), (3, 4, 5), (4, 5, 5), (5, 3, None), (6, 4, None)], "id long, artist_id long, similar_artist_id long")
+    new = loads.prune_orphan_artists(artists, used[0], used[1], used[2], none, edges)
+    assert {r.id: r.edges_removed for r in new["orphans"].collect()} == {4: 3, 5: 2, 6: 0}
+    assert sorted(r.id for r in new["artist_similarities"].collect()) == [1, 5]
+    assert sorted(r.id for r in new["artists"].collect()) == [1, 2, 3]
+    # One join from the orphans to their edges; the used artists aren't looked for again.
+    assert new["orphans"]._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
