@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from panelcast.sources.tables import SCHEMAS, Tables, conform_schema, scan_table, stage_tables
 
 
@@ -34,3 +36,18 @@ def test_conform_schema_adds_missing_columns(spark):
 def test_stage_tables_renames(spark):
     staged = stage_tables({"artists": _artists(spark)})
     assert staged["artists"].columns == ["artist_id", "artist_name", "mbid", "created_at"]
+
+
+def test_compressed_tables_are_not_taken_for_small_ones(spark, tmp_path):
+    rows = spark.range(100_000).select("id", F.col("id").alias("genre_id"), F.col("id").alias("artist_id"), F.lit(1).alias("rank_in_genre"),
+                                       F.current_date().alias("fetched_at"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "genre_artists"))
+    size = sum(f.stat().st_size for f in (tmp_path / "genre_artists").glob("*.parquet"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(2 * size))
+    try:
+        members = Tables(spark, str(tmp_path)).genre_artists
+        plan = members.join(members.withColumnRenamed("artist_id", "other"), "id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
