@@ -1,8 +1,10 @@
 """The request rate limit on a stream, with per-client state evicted when idle.
 
-Time is cut into buckets per client, and the last ``window`` of each bucket is copied into
-the next one, so a client sending a large share of all traffic is spread over many tasks.
-The state of a client's bucket holds its recent hits (time, request id, hits emitted so far).
+Time is cut into buckets, and the last ``window`` of each bucket is copied into the next one,
+so a client sending a large share of all traffic is spread over many tasks.  The clients of a
+bucket are dealt to a fixed number of groups: most clients send only a few requests, and each
+group costs much more than a row.  The state of a group's bucket holds the recent hits of its
+active clients (time, request id, hits emitted so far).
 Every micro-batch merges the new hits in event-time order and emits each new hit's
 count; a hit that arrives late (within the lateness allowance) also re-emits the
 corrected counts of the later hits it precedes, so the sink, which keeps the last
@@ -28,7 +30,10 @@ from ..functions.text import client_key
 from ..sources.tables import SCHEMAS
 
 OUTPUT_SCHEMA = "request_id long, ts_us long, client_key string, hits long"
-STATE_SCHEMA = "t array<long>, rid array<long>, hits array<long>"
+# Each binary holds 64-bit integers, one per hit: arrays would be converted number by number.
+STATE_SCHEMA = "clients array<string>, client binary, t binary, rid binary, hits binary"
+# Groups that the clients of each bucket are dealt to.  A checkpoint holds state by group, so it needs the same number.
+CLIENT_GROUPS = 8
 
 
 def _count_hits(t: np.ndarray, window_us: int) -> np.ndarray:
@@ -39,37 +44,39 @@ def _count_hits(t: np.ndarray, window_us: int) -> np.ndarray:
 
 def make_state_function(window_us: int, bucket_us: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ckey, bucket = key
+        _, bucket = key
         if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            t0, r0, h0 = state.get
-            old = pd.DataFrame({"t": np.asarray(t0, dtype="int64"), "rid": np.asarray(r0, dtype="int64"),
-                                "old": np.asarray(h0, dtype="int64")})
-        else:
-            old = pd.DataFrame({"t": np.empty(0, "int64"), "rid": np.empty(0, "int64"), "old": np.empty(0, "int64")})
-        new = pd.concat([b[["ts_us", "request_id"]] for b in batches], ignore_index=True)
-        new = new.rename(columns={"ts_us": "t", "request_id": "rid"}).drop_duplicates("rid")
-        new = new[~new["rid"].isin(old["rid"])]
         wm = state.getCurrentWatermarkMs() * 1000
-        new = new[new["t"] >= wm - window_us] if wm > 0 else new
-        allrows = pd.concat([old, new.assign(old=-1)], ignore_index=True).sort_values(["t", "rid"], kind="mergesort")
-        t = allrows["t"].to_numpy(dtype="int64")
-        hits = _count_hits(t, window_us)
+        rows = pd.concat([b[["client_key", "ts_us", "request_id"]] for b in batches], ignore_index=True)
+        rows = rows.set_axis(["client", "t", "rid"], axis=1).assign(old=-1)
+        rows = rows[rows["t"] >= wm - window_us] if wm > 0 else rows
+        if state.exists:
+            clients, *packed = state.get
+            client, t, rid, hits = (np.frombuffer(x, dtype="int64") for x in packed)
+            old = pd.DataFrame({"client": np.asarray(clients, dtype=object)[client], "t": t, "rid": rid, "old": hits})
+            rows = pd.concat([old, rows], ignore_index=True)
+        rows = rows.drop_duplicates(["client", "rid"])  # replayed rows come after those in the state
+        codes, clients = pd.factorize(rows["client"])
+        rows = rows.assign(code=codes).sort_values(["code", "t", "rid"], kind="mergesort")
+        t, code = rows["t"].to_numpy(dtype="int64"), rows["code"].to_numpy(dtype="int64")
+        # Clients are set one behind the other, more than a window apart, and so counted in one pass.
+        hits = _count_hits(t - bucket * bucket_us + code * (bucket_us + 2 * window_us), window_us)
         # Hits copied from the bucket before are counted here but emitted there.
-        changed = (hits != allrows["old"].to_numpy()) & (t >= bucket * bucket_us)
-        out = allrows.loc[changed, ["rid", "t"]].assign(hits=hits[changed])
+        changed = (hits != rows["old"].to_numpy()) & (t >= bucket * bucket_us)
         keep = t >= (wm - window_us) if wm > 0 else np.ones(len(t), bool)
         idle_at = int((t.max() + window_us) // 1000) + 1 if keep.any() else 0
         if idle_at > state.getCurrentWatermarkMs():
-            state.update((t[keep].tolist(), allrows["rid"].to_numpy()[keep].tolist(), hits[keep].tolist()))
+            code_kept, active = pd.factorize(code[keep])  # clients without recent hits leave the state
+            kept = code_kept, t[keep], rows["rid"].to_numpy()[keep], hits[keep]
+            state.update((clients[active].tolist(), *(x.astype("int64").tobytes() for x in kept)))
             state.setTimeoutTimestamp(idle_at)
         elif state.exists:  # a late hit reached a bucket that is idle already but not yet dropped
             state.remove()
-        if len(out):
-            yield pd.DataFrame({"request_id": out["rid"].astype("int64"), "ts_us": out["t"].astype("int64"),
-                                "client_key": ckey, "hits": out["hits"].astype("int64")})
+        if changed.any():
+            yield pd.DataFrame({"request_id": rows["rid"].to_numpy()[changed].astype("int64"), "ts_us": t[changed],
+                                "client_key": clients[code[changed]], "hits": hits[changed]})
     return update
 
 
@@ -87,13 +94,14 @@ def rate_stream(log_stream: DataFrame, salt: str, window_s: int = config.RATE_WI
     tail = F.col("ts_us") > (own + 1) * F.lit(bucket_us) - F.lit(window_us)
     spread = s.withWatermark("ts", lateness).select(
         "*", F.explode(F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))).alias("bucket"))
-    return spread.groupBy("client_key", "bucket").applyInPandasWithState(
+    grouped = spread.withColumn("client_group", F.pmod(F.xxhash64("client_key"), F.lit(CLIENT_GROUPS)))
+    return grouped.groupBy("client_group", "bucket").applyInPandasWithState(
         make_state_function(window_us, bucket_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)
 
 
 def final_counts(emitted: DataFrame, max_hits: int = config.RATE_MAX_HITS) -> DataFrame:
-    """The last emission per request (highest batch) as request_id, ts, client_key, hits,
+    """The last emission per request (highest batch; a repeated write of a batch has equal rows) as request_id, ts, client_key, hits,
     allowed, remaining."""
     last = emitted.groupBy("request_id").agg(F.max_by(F.struct("ts_us", "client_key", "hits"), "batch_id").alias("e"))
     hits = F.col("e.hits")
@@ -119,5 +127,4 @@ def run_rate_stream(spark: SparkSession, source_path: str, out_dir: str, salt: s
          .option("checkpointLocation", f"{out_dir}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    emitted = spark.read.parquet(f"{out_dir}/emitted").dropDuplicates(["request_id", "batch_id"])
-    return final_counts(emitted)
+    return final_counts(spark.read.parquet(f"{out_dir}/emitted"))

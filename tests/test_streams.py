@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import shutil
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,23 @@ def test_dead_flags_do_not_depend_on_batches(spark, tmp_path):
         assert [r.artist_id for r in dead_artists(spark, str(tmp_path / f"{name}-state")).collect()] == [2]
         newest = max((tmp_path / f"{name}-state" / "artists").iterdir(), key=os.path.getmtime)
         assert [r.id for r in spark.read.parquet(str(newest)).where("last_error_code = 6").collect()] == [2]
+
+
+def test_rate_stream_counts_many_clients_in_few_groups(spark, tmp_path, monkeypatch):
+    calls, count_hits = tmp_path / "calls", rate_streaming._count_hits
+    calls.mkdir()
+
+    def count_call(t, window_us):
+        (calls / uuid.uuid4().hex).touch()
+        return count_hits(t, window_us)
+
+    monkeypatch.setattr(rate_streaming, "_count_hits", count_call)
+    # Two thousand clients with three hits each within one bucket; some requests are there twice.
+    hits = spark.range(6000).unionByName(spark.range(100)).select(
+        F.col("id").alias("request_id"), F.timestamp_seconds(1_785_546_000 + F.floor(F.col("id") / 2000) * 40).alias("ts"),
+        F.concat(F.lit("client-"), F.col("id") % 2000).alias("forwarded_for"), F.lit(None).cast("string").alias("real_ip"))
+    hits.write.parquet(str(tmp_path / "log"))
+    got = run_rate_stream(spark, str(tmp_path / "log"), str(tmp_path / "out"), "s")
+    want = ratelimit.request_rate_audit(hits, "s")
+    assert got.count() == 6000 and got.select(want.columns).exceptAll(want).count() == 0
+    assert len(list(calls.iterdir())) <= rate_streaming.CLIENT_GROUPS
