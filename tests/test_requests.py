@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 
+import pandas as pd
 
 from panelcast.functions.text import trigrams
 from panelcast.operators import ratelimit, search
@@ -96,3 +97,23 @@ def test_rate_limit_client_key(spark):
     import hashlib
     assert keys[1] == keys[2] == hashlib.sha256(b"salt:10.0.0.9").hexdigest()
     assert keys[3] == hashlib.sha256(b"salt:unknown").hexdigest()
+
+
+def test_search_over_several_blocks_keeps_the_best_of_each(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_NAMES", 8)
+    names = [(i, f"{i}", f"ab{'c' * (i % 7)} {i % 3}", f"ab{'c' * (i % 7)} {i % 3}", i % 5 or None) for i in range(1, 41)]
+    table = spark.createDataFrame(names, "artist_id long, slug string, name_norm string, display_name string, latest_listeners long")
+    texts = spark.createDataFrame([("ab",), ("abcc 1",), ("zz",)], "q string")
+
+    def grams(text):
+        return {p[i:i + 3] for w in text.split() for p in [f"  {w} "] for i in range(len(p) - 2)}
+
+    def best(q):
+        scored = [(n[2] != q, not n[2].startswith(q), -len(grams(q) & grams(n[2])) / len(grams(q) | grams(n[2])), -(n[4] or -1), n[0]) for n in names]
+        return [x[-1] for x in sorted(x for x in scored if not x[1] or -x[2] >= 0.3)[:4]]
+    got = search.best_matches(texts, table, search.name_entries(table), (3, 10), 4).orderBy("q", "rank").collect()
+    assert {q: [r.artist_id for r in got if r.q == q] for q in ("ab", "abcc 1", "zz")} == {q: best(q) for q in ("ab", "abcc 1", "zz")}
+    # Of many matches in a block, only the best leave its task.
+    block = pd.DataFrame({"artist_id": range(9), "name_norm": "ab", "listeners": 1.0, "size": 3, "tokens": [["  a", " ab", "ab "]] * 9})
+    asked = pd.DataFrame({"q": ["ab"], "grams": [["  a", " ab", "ab "]]})
+    assert search._block_search((3, 10), 4)(block, asked)["artist_id"].tolist() == [0, 1, 2, 3]
