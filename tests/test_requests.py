@@ -76,6 +76,18 @@ def test_suggestions_for_searches_without_a_match(spark):
     assert [(x.request_id, x.rank, x.artist_id) for x in got] == [(1, k, i) for k, (_, i) in enumerate(want, 1)]
 
 
+def test_suggestions_search_the_names_once_and_in_any_block(spark, monkeypatch):
+    # Made-up names; each is in a block of its own or with few others, so a text's match is mostly elsewhere.
+    names = ["silver harbor", "silver hammer", "silver hat", "gold hat", "!!", "cold rain"] + [f"silver river {i}" for i in range(9)]
+    st, r = _search_table(spark, names), _requests(spark, [(1, "silver harbour", None), (2, "sylver hut", None), (3, "??", None)])
+    whole = search.suggest_artists(r, st).orderBy("request_id", "rank").collect()
+    monkeypatch.setattr(search, "BLOCK_NAMES", 3)
+    calls, best_matches = [], search.best_matches
+    monkeypatch.setattr(search, "best_matches", lambda *a, **kw: calls.append(a) or best_matches(*a, **kw))
+    assert search.suggest_artists(r, st).orderBy("request_id", "rank").collect() == whole
+    assert {x.request_id for x in whole} == {2} and len(calls) == 1
+
+
 def test_rate_limit_window(spark):
     base = dt.datetime(2026, 7, 20, 0, 0, 0)
     rows = [(i, base + dt.timedelta(seconds=i), "10.0.0.1", None) for i in range(1, 32)]
