@@ -151,7 +151,7 @@ def _rivals(led: DataFrame, parts: DataFrame, new: DataFrame, percent: int) -> D
 
     def meeting(held: DataFrame, key: str) -> DataFrame:
         contested = held.groupBy("leader", key).count().where("count > 1").drop("count")
-        held = held.join(contested, ["leader", key]).join(parts, ["leader", "root"])
+        held = materialized(held.join(contested, ["leader", key]).join(parts, ["leader", "root"]))
         a, b = (held.select("leader", key, *[F.col(c).alias(f"{c}_{side}") for c in facts]) for side in "ab")
         return a.join(b, ["leader", key]).where(possible)
 
@@ -237,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
         roots = connected_components(links)
 
     new = to_leader.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), "new")
-    led = _rooted(first.where("near < 1"), roots)
+    led = materialized(_rooted(first.where("near < 1"), roots))
     parts = materialized(_components_led(led))
     rivals = materialized(_rivals(led, parts, new, percent))
     if has_rows(rivals):

@@ -71,16 +71,24 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000, s
                      dictionary_bytes: int = 1 << 16) -> bytes:
     """A dictionary from the ids of ``sample_docs`` whole documents of up to ``sample_chars``
     characters (longer ones compress well without), picked by a hash of their id.  Too little
-    text gives an empty dictionary, which means plain frames."""
-    import zstandard
+    text gives an empty dictionary, which means plain frames.
+
+    One task trains it: a tokenizer loaded by the driver would stay in its memory as long as the session."""
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_docs)
-    rows = (id_and_text(docs).join(F.broadcast(picked), "doc_id", "left_semi")
-            .where(F.length("text").between(1, sample_chars)).select("text").limit(sample_docs).collect())
-    samples = _encoder(tokenizer)([r.text for r in rows])
-    try:
-        return zstandard.train_dictionary(dictionary_bytes, samples).as_bytes()
-    except zstandard.ZstdError:
-        return b""
+    sample = (id_and_text(docs).join(F.broadcast(picked), "doc_id", "left_semi")
+              .where(F.length("text").between(1, sample_chars)).select("text").limit(sample_docs))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+        samples = _encoder(tokenizer)([t for batch in batches for t in batch.column("text").to_pylist()])
+        try:
+            trained = zstandard.train_dictionary(dictionary_bytes, samples).as_bytes()
+        except zstandard.ZstdError:
+            trained = b""
+        yield pa.RecordBatch.from_arrays([pa.array([trained], pa.binary())], ["dictionary"])
+
+    row = sample.repartition(1).mapInArrow(train, "dictionary binary").first()
+    return bytes(row.dictionary) if row else b""
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, level: int = 1) -> None:

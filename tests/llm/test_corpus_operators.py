@@ -48,6 +48,11 @@ def test_token_files_round_trip(spark, odd_texts, encoder, tmp_path):
     assert token_files.read_token_digests(spark, empty).count() == 0
 
 
+def test_driver_keeps_no_tokenizer(spark, odd_texts, tmp_path):
+    token_files.write_token_files(docs(spark, odd_texts), str(tmp_path / "tokens"), jobs.byte_vocabulary(), end_id=2)
+    assert not token_files._encoders
+
+
 def test_token_counts_equal_the_library(spark, odd_texts, encoder):
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in
            token_counts.token_counts(docs(spark, odd_texts), jobs.byte_vocabulary(), 512).collect()}
