@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panelcast import jobs
 from panelcast.functions.ranking import salted_join
 from panelcast.operators.ratelimit import request_rate_audit
+from panelcast.sources.tables import Tables
 
 BATCH = ["growth_by_quintile", "artist_profile", "top_neighbors", "leaderboards", "cohort_weekly",
          "search_artists", "request_rate_audit", "listener_growth", "genre_growth", "band_listener_quantiles"]
@@ -53,6 +54,14 @@ def test_repeated_lookup_counts_in_full_before_it_is_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_only_small_tables_are_broadcast_at_run_time(spark, sf001):
+    Tables(spark, sf001)
+    for rows, broadcast in ((1_000, True), (200_000, False)):
+        one, other = (spark.range(3_000_000).where(F.col("id") % (3_000_000 // rows) == 0).groupBy("id").agg(F.count("*").alias(n)) for n in "ab")
+        joined = one.join(other, "id").agg(F.count("*").alias("n"))
+        assert joined.collect()[0].n == rows and ("BroadcastHashJoin" in _plan(joined)) == broadcast
+
+
 def test_request_counts_are_not_gathered_into_few_tasks(spark):
     # Made-up requests of two clients.
     log = spark.range(5000).select(F.col("id").alias("request_id"), F.timestamp_seconds(F.col("id") * 60).alias("ts"),
