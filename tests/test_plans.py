@@ -2,6 +2,7 @@
 top-k cut per task before the shuffle, and one shuffle for the per-artist path."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast import jobs
@@ -62,6 +63,14 @@ def test_only_small_tables_are_broadcast_at_run_time(spark, sf001):
         assert joined.collect()[0].n == rows and ("BroadcastHashJoin" in _plan(joined)) == broadcast
 
 
+def test_larger_sides_computed_after_a_shuffle_are_not_broadcast(spark, sf001):
+    Tables(spark, sf001)
+    one, other = (spark.range(3_000_000).where(F.col("id") % 30 == 0).groupBy("id").agg(F.count("*").alias(n))
+                  .withColumn(f"{n}_before", F.sum(n).over(Window.partitionBy("id").orderBy(n))) for n in "ab")
+    joined = one.join(other, "id").agg(F.count("*").alias("n"), F.sum("a_before"), F.sum("b_before"))
+    assert joined.collect()[0].n == 100_000 and "BroadcastHashJoin" not in _plan(joined)
+
+
 def test_request_counts_are_not_gathered_into_few_tasks(spark):
     # Made-up requests of two clients.
     log = spark.range(5000).select(F.col("id").alias("request_id"), F.timestamp_seconds(F.col("id") * 60).alias("ts"),
