@@ -65,9 +65,10 @@ def test_only_small_tables_are_broadcast_at_run_time(spark, sf001):
 
 def test_larger_sides_computed_after_a_shuffle_are_not_broadcast(spark, sf001):
     Tables(spark, sf001)
-    one, other = (spark.range(3_000_000).where(F.col("id") % 30 == 0).groupBy("id").agg(F.count("*").alias(n))
-                  .withColumn(f"{n}_before", F.sum(n).over(Window.partitionBy("id").orderBy(n))) for n in "ab")
-    joined = one.join(other, "id").agg(F.count("*").alias("n"), F.sum("a_before"), F.sum("b_before"))
+    places = Window.partitionBy("group").orderBy("id")
+    one, other = (spark.range(3_000_000).where(F.col("id") % 30 == 0).select("id", (F.col("id") % 1000).alias("group"))
+                  .select("id", F.row_number().over(places).alias(n)) for n in "ab")
+    joined = one.join(other, "id").agg(F.count("*").alias("n"), F.sum("a"), F.sum("b"))
     assert joined.collect()[0].n == 100_000 and "BroadcastHashJoin" not in _plan(joined)
 
 
